@@ -189,3 +189,16 @@ def table_docs(store: TableStore) -> DataFrame:
             rows.append((name, pos, col.name, quality.type_name(fields[col.name].dataType), col.description))
     schema = "table_name string, position int, column_name string, data_type string, description string"
     return store.spark.createDataFrame(rows, schema)
+
+
+def split_feeds(store: TableStore, schedule_feed: DataFrame, pbp_feed: DataFrame) -> DataFrame:
+    """Write usable responses of both feeds to their own tables and the rest
+    to a quarantine table with one reason each; returns the quarantine."""
+    from rinkflow.plans import feed_audits
+
+    sched = feed_audits.classify_schedule(schedule_feed)
+    pbp = feed_audits.classify_pbp(pbp_feed)
+    raw_cols = ["fetched_at", "status", "body"]
+    store.write("usable_schedule_feed", sched.filter(F.col("reason").isNull()).select("request_date", *raw_cols))
+    store.write("usable_pbp_feed", pbp.filter(F.col("reason").isNull()).select("game_id", *raw_cols))
+    return store.write("feed_quarantine", feed_audits.quarantine(schedule_feed, pbp_feed))

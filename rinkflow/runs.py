@@ -18,8 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow import jobs
-from rinkflow.operators import quality
+from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
+from rinkflow.operators import ingest, quality
+from rinkflow.plans import feed_audits as FA
 from rinkflow.plans import models as M
+from rinkflow.plans import raw_audits as RA
 from rinkflow.plans.columns import MODELS, PRIMARY_KEYS
 from rinkflow.session import configure, scratch_path
 from rinkflow.sinks.tables import TableStore
@@ -141,3 +144,81 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         _raw(spark, data_dir, "schedule_feed"),
         _raw(spark, data_dir, "pbp_feed"),
     )
+
+
+# Feed summaries and audits.
+
+def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _raw(spark, data_dir, "schedule_feed"), _raw(spark, data_dir, "pbp_feed")
+
+
+def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.schedule_games(_raw(spark, data_dir, "schedule_feed"))
+
+
+def _load(spark: SparkSession, data_dir: str, lag_days: int) -> ingest.DailyLoad:
+    dates = ingest.trigger_target_dates(_raw(spark, data_dir, "trigger_log"), lag_days)
+    return ingest.DailyLoad(dates, *_feeds(spark, data_dir))
+
+
+def game_enrichment(spark: SparkSession, data_dir: str, lag_days: int = RAW_TABLE_LAG_DAYS) -> DataFrame:
+    return FA.game_enrichment(_load(spark, data_dir, lag_days))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str, lag_days: int = RAW_TABLE_LAG_DAYS) -> DataFrame:
+    return _load(spark, data_dir, lag_days).status
+
+
+def lake_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.lake_readback(ingest_to_lake(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, "feeds")
+    return jobs.split_feeds(store, *_feeds(spark, data_dir))
+
+
+def latest_game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.latest_game_documents(_raw(spark, data_dir, "pbp_feed"))
+
+
+def missing_play_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.missing_play_by_play(*_feeds(spark, data_dir))
+
+
+def orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.orphan_documents(*_feeds(spark, data_dir))
+
+
+def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.schedule_changes(_raw(spark, data_dir, "schedule_feed"))
+
+
+def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.daily_feed_health(*_feeds(spark, data_dir))
+
+
+def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.late_fetches(_raw(spark, data_dir, "pbp_feed"))
+
+
+def stale_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.stale_raw_documents(_raw(spark, data_dir, "game_data"), _raw(spark, data_dir, "pbp_feed"))
+
+
+# Raw-table audits.
+
+def game_date_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RA.game_date_moves(_raw(spark, data_dir, "game_data"))
+
+
+def layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RA.layout_census(_raw(spark, data_dir, "game_data"))
+
+
+def document_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    from rinkflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return RA.document_key_inventory(_raw(spark, data_dir, "game_data"))
