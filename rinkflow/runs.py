@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow import jobs
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest, quality
+from rinkflow.plans import analytics as AN
 from rinkflow.plans import feed_audits as FA
 from rinkflow.plans import models as M
 from rinkflow.plans import raw_audits as RA
@@ -222,3 +223,128 @@ def document_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     return RA.document_key_inventory(_raw(spark, data_dir, "game_data"))
+
+
+# Game, team and player analytics.
+
+def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return M.build_all(_raw(spark, data_dir, "game_data"))
+
+
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.game_results(_raw(spark, data_dir, "game_data"))
+
+
+def _player_log(m: dict[str, DataFrame]) -> DataFrame:
+    return AN.player_game_log(m["roster"], m["plays"])
+
+
+def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir)
+
+
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.team_standings(_results(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.head_to_head(_results(spark, data_dir))
+
+
+def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.team_game_stats(m["games"], m["plays"])
+
+
+def player_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _player_log(_models(spark, data_dir))
+
+
+def player_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.player_scoring_leaders(_player_log(m), m["games"], m["roster"])
+
+
+def goalie_save_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.goalie_save_pct(_models(spark, data_dir)["plays"])
+
+
+def faceoff_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.faceoff_win_rates(_models(spark, data_dir)["plays"])
+
+
+def penalty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.penalty_summary(_models(spark, data_dir)["plays"])
+
+
+def strength_state_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.strength_state_goals(m["games"], m["plays"])
+
+
+def season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.season_rollup(m["games"], m["plays"])
+
+
+def venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.venue_usage(_stg(spark, data_dir))
+
+
+def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.score_audit(m["games"], m["plays"])
+
+
+def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.comeback_wins(_results(spark, data_dir), score_audit(spark, data_dir))
+
+
+def season_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.season_total_audit(m["games"], m["plays"])
+
+
+def shot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.shot_gaps(m["games"], m["plays"])
+
+
+def point_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.point_streaks(_player_log(m), m["games"])
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.player_directory(m["roster"], m["games"])
+
+
+def player_team_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.player_team_moves(m["roster"], m["games"])
+
+
+def team_rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.team_rest_days(_models(spark, data_dir)["games"])
+
+
+def roster_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.roster_integrity(m["roster"], m["plays"])
+
+
+def sweater_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.sweater_number_conflicts(_models(spark, data_dir)["roster"])
+
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.approx_distinct_players(_models(spark, data_dir)["roster"])
+
+
+def shot_location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.shot_location_grid(_models(spark, data_dir)["plays"])
+
+
+def shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AN.shot_distance_quantiles(_models(spark, data_dir)["plays"])
