@@ -612,5 +612,51 @@ def shot_distance_quantiles(plays: DataFrame, accuracy: int = 10000) -> DataFram
     return out.select("shot_type", "shots", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+# Penalty lengths, in minutes, that put the other team on a power play.
+POWER_PLAY_PENALTY_MINUTES = [2, 4, 5]
+
+
+def power_play_conversion(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Power-play opportunities, goals and conversion per team, with the
+    matching penalty-kill record.
+
+    An opportunity is a minor, double-minor or major penalty taken by the
+    opponent (the penalty's event owner); a power-play goal is a goal scored
+    while the scoring side has more skaters on the ice (situation code).
+    """
+    g = games.select("game_id", "home_team_id", "away_team_id")
+    p = plays.join(g, "game_id")
+    owner = F.col("event_owner_team_id")
+    opponent = F.when(owner == F.col("home_team_id"), F.col("away_team_id")).when(
+        owner == F.col("away_team_id"), F.col("home_team_id")
+    )
+    penalties = p.filter(
+        (F.col("type_desc_key") == "penalty") & F.col("duration").isin(POWER_PLAY_PENALTY_MINUTES)
+    ).select(owner.alias("penalized"), opponent.alias("advantaged"))
+    side = scoring_side(owner, F.col("home_team_id"), F.col("away_team_id"))
+    strength, _ = strength_columns(side, F.col("situation_code"))
+    pp_goals = p.filter((F.col("type_desc_key") == "goal") & (strength == "power_play")).select(
+        owner.alias("scorer"), opponent.alias("conceder")
+    )
+    opp = penalties.groupBy(F.col("advantaged").alias("team_id")).agg(F.count(F.lit(1)).alias("pp_opportunities"))
+    short = penalties.groupBy(F.col("penalized").alias("team_id")).agg(F.count(F.lit(1)).alias("times_shorthanded"))
+    scored = pp_goals.groupBy(F.col("scorer").alias("team_id")).agg(F.count(F.lit(1)).alias("pp_goals"))
+    allowed = pp_goals.groupBy(F.col("conceder").alias("team_id")).agg(F.count(F.lit(1)).alias("pk_goals_against"))
+    teams = game_sides(games).groupBy("team_id").agg(F.countDistinct("game_id").alias("games"))
+    out = teams
+    for part in (opp, scored, short, allowed):
+        out = out.join(part, "team_id", "left")
+    out = out.select(
+        "team_id", F.col("games").cast("bigint"),
+        *[_zero(c) for c in ["pp_opportunities", "pp_goals", "times_shorthanded", "pk_goals_against"]],
+    )
+    return out.select(
+        "team_id", "games", "pp_opportunities", "pp_goals",
+        F.try_divide(F.col("pp_goals"), F.col("pp_opportunities")).alias("pp_pct"),
+        "times_shorthanded", "pk_goals_against",
+        (1 - F.try_divide(F.col("pk_goals_against"), F.col("times_shorthanded"))).alias("pk_pct"),
+    )
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -22,12 +22,16 @@ from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest, quality
 from rinkflow.plans import analytics as AN
 from rinkflow.plans import feed_audits as FA
+from rinkflow.plans import graph as GR
+from rinkflow.plans import learning as ML
 from rinkflow.plans import models as M
+from rinkflow.plans import ratings as RT
 from rinkflow.plans import raw_audits as RA
 from rinkflow.plans.columns import MODELS, PRIMARY_KEYS
 from rinkflow.session import configure, scratch_path
 from rinkflow.sinks.tables import TableStore
 from rinkflow.sources import tables as T
+from rinkflow.streaming import feeds as ST
 
 # Default range of the backfill: the whole 2024-25 season.
 BACKFILL_START = "2024-09-21"
@@ -348,3 +352,75 @@ def shot_location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.shot_distance_quantiles(_models(spark, data_dir)["plays"])
+
+
+def power_play_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.power_play_conversion(m["games"], m["plays"])
+
+
+# Sequential ratings, networks and learned models.
+
+def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.team_elo_ratings(_results(spark, data_dir))
+
+
+def assist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GR.assist_network_rank(_models(spark, data_dir)["plays"])
+
+
+def assist_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GR.assist_components(_models(spark, data_dir)["plays"])
+
+
+def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return ML.expected_goals_model(m["games"], m["plays"])
+
+
+def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return ML.game_outcome_model(_results(spark, data_dir), AN.team_game_stats(m["games"], m["plays"]))
+
+
+def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return ML.player_style_clusters(_player_log(m), m["roster"])
+
+
+# Streams. Each reads its raw table from data_dir as a file stream and runs
+# until the available files are consumed.
+
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    return ST.read_stream(spark, data_dir, name, f"{name}.parquet")
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, "stream-ingest")
+    ST.incremental_ingest(
+        store,
+        _stream_source(spark, data_dir, "trigger_log"),
+        *_feeds(spark, data_dir),
+        seed=_raw(spark, data_dir, "game_data"),
+        checkpoint=f"{store.root}/_checkpoint",
+    )
+    return store.read(ST.RAW_TABLE)
+
+
+def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, "stream-scores")
+    ST.live_score_stream(store, _stream_source(spark, data_dir, "pbp_feed"), f"{store.root}/_checkpoint")
+    return store.read("scoreboard")
+
+
+def fetch_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "stream-dedup")
+    ST.fetch_dedup_stream(f"{out}/table", _stream_source(spark, data_dir, "pbp_feed"), f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/table").select("game_id", "fetched_at", "status", "body_md5")
+
+
+def hourly_fetch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, "stream-hourly")
+    ST.hourly_fetch_counts_stream(store, _stream_source(spark, data_dir, "pbp_feed"), f"{store.root}/_checkpoint")
+    return store.read("hourly_fetch_counts")

@@ -28,9 +28,20 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _ship_by_value()
     return spark
 
 
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value for Python workers, so
+    executors need not have rinkflow installed."""
+    import rinkflow
+    from pyspark import cloudpickle
+
+    if "rinkflow" not in getattr(cloudpickle.cloudpickle, "_PICKLE_BY_VALUE_MODULES", set()):
+        cloudpickle.register_pickle_by_value(rinkflow)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
