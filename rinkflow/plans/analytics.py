@@ -658,5 +658,38 @@ def power_play_conversion(games: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+TEAM_ATTRIBUTES = ["common_name", "abbrev", "logo", "dark_logo", "place_name", "place_name_with_preposition"]
+
+
+def team_attribute_history(stg: DataFrame) -> DataFrame:
+    """Versions of each team's attributes: one row per maximal run of
+    consecutive appearances (in start-time order) with equal attributes."""
+    from rinkflow.plans.models import team_columns, team_sides
+
+    a = team_sides(stg, "game_id", "start_time_utc").select(
+        "game_id", "start_time_utc", "home", *team_columns(F.col("team"))
+    ).filter(F.col("team_id").isNotNull() & F.col("start_time_utc").isNotNull())
+    order = Window.partitionBy("team_id").orderBy("start_time_utc", "game_id", "home")
+    same = reduce(
+        lambda x, y: x & y, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in TEAM_ATTRIBUTES]
+    )
+    first = F.row_number().over(order) == 1
+    changed = F.when(first | ~same, 1).otherwise(0)
+    a = a.withColumn("_new", changed).withColumn(
+        "_version", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    versions = a.groupBy("team_id", "_version").agg(
+        *[F.first(c, ignorenulls=False).alias(c) for c in TEAM_ATTRIBUTES],
+        F.min("start_time_utc").alias("valid_from"),
+        F.count(F.lit(1)).alias("games"),
+    )
+    nxt = Window.partitionBy("team_id").orderBy("_version")
+    return versions.select(
+        "team_id", *TEAM_ATTRIBUTES, "valid_from",
+        F.lead("valid_from").over(nxt).alias("valid_to"),
+        F.col("games").cast("bigint"),
+    )
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -424,3 +424,9 @@ def hourly_fetch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_store(spark, "stream-hourly")
     ST.hourly_fetch_counts_stream(store, _stream_source(spark, data_dir, "pbp_feed"), f"{store.root}/_checkpoint")
     return store.read("hourly_fetch_counts")
+
+
+def team_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the history and replaces the stored history table in full."""
+    store = fresh_store(spark, "history")
+    return store.write("team_attribute_history", AN.team_attribute_history(_stg(spark, data_dir)))
