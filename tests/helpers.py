@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 
 import pyarrow.parquet as pq
 
 
+def _naive_utc(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
 def rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    """Rows of a raw table; timestamps as naive UTC, as Spark returns them
+    in a UTC process."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return [{k: _naive_utc(v) for k, v in r.items()} for r in table]
 
 
 def loads(text):
