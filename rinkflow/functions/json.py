@@ -39,6 +39,15 @@ def is_json_object(text: Column | str, doc: Column | str) -> Column:
     return _c(doc).isNotNull() & _c(text).rlike(r"^\s*\{")
 
 
+def is_object_at(doc: Column | str, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object.
+
+    Casting to a one-field struct only looks that field up, so the test does
+    not copy the object's other values.
+    """
+    return F.try_variant_get(_c(doc), path, "struct<id:variant>").isNotNull()
+
+
 def sub(doc: Column | str, path: str) -> Column:
     """The JSON value at ``path`` as VARIANT (JSON null stays JSON null)."""
     return F.variant_get(_c(doc), path, "variant")
@@ -67,6 +76,22 @@ def array_length(doc: Column | str, path: str = "$") -> Column:
     return F.coalesce(F.size(try_array(doc, path)), F.lit(0)).cast("int")
 
 
+def select_parsed(df, *columns: Column, keep: Column | None = None):
+    """Project columns read from parsed documents, once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns
+    it tests, substituting their definitions, so a filter on a parsed field
+    would parse the document again for every condition (and before any
+    repartition meant to spread the parsing). Emitting the projected row
+    through a one-element ``inline`` keeps later filters above it. ``keep``
+    drops rows where it is not true, inside the same step.
+    """
+    packed = F.array(F.struct(*columns))
+    if keep is not None:
+        packed = F.when(keep, packed)
+    return df.select(F.inline(packed))
+
+
 def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(value, F.lit("NULL"))))
 

@@ -33,49 +33,54 @@ def assist_edges(plays: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-10,
-    max_iterations: int = 1000,
+    tolerance: float = 1e-11,
+    steps_per_round: int = 8,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """PageRank of a weighted directed graph (src, dst, w); dangling nodes
-    spread their rank evenly. Iterates until the L1 change of the rank
-    vector falls below ``tolerance``. Returns (node, rank)."""
+    spread their rank evenly over all nodes. Returns (node, rank).
+
+    With even spreading, the rank vector is proportional to the solution of
+    ``y = 1 + damping * M y`` (M: column-normalised edge weights): the
+    dangling mass and the teleport term only add the same amount to every
+    node. That form needs no per-step scalar from the driver, so
+    ``steps_per_round`` steps run as one lazy plan; each round is
+    checkpointed and stops once the L1 change of the normalised vector in
+    the last step is below ``tolerance``.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
+    nodes = nodes.checkpoint(eager=True)
+    if nodes.isEmpty():
         return spark.createDataFrame([], "node int, rank double")
     shares = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
     shares = shares.checkpoint(eager=True)
-    ranks = nodes.select("node", "out_w", F.lit(1.0 / n).alias("rank"))
-    dangling = ranks.filter(F.col("out_w").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        incoming = (
-            shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(incoming, "node", "left")
-            .select(
-                "node", "out_w",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
-            .checkpoint(eager=True)
+
+    teleport = nodes.select("node", F.lit(1.0).alias("part"))
+
+    def step(y: DataFrame) -> DataFrame:
+        # y appears once per step, so an unrolled round stays a linear plan.
+        flow = shares.join(y.select(F.col("node").alias("src"), "y"), "src").select(
+            F.col("dst").alias("node"), (F.lit(damping) * F.col("y") * F.col("share")).alias("part")
         )
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("out_w").isNull(), F.col("rank"))).alias("dangling"),
-        ).first()
-        ranks = new.select("node", "out_w", "rank")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+        return flow.unionByName(teleport).groupBy("node").agg(F.sum("part").alias("y"))
+
+    y = teleport.withColumnRenamed("part", "y")
+    for _ in range(max_rounds):
+        for _ in range(steps_per_round - 1):
+            y = step(y)
+        prev = y.checkpoint(eager=True)
+        y = step(prev).join(prev.withColumnRenamed("y", "prev"), "node").checkpoint(eager=True)
+        # Relative L1 change of the last step; the normalised vector changes
+        # by at most twice this much.
+        row = y.agg(F.sum(F.abs(F.col("y") - F.col("prev"))).alias("d"), F.sum("y").alias("t")).first()
+        y = y.select("node", "y")
+        if row["d"] / row["t"] < tolerance / 2:
             break
-    return ranks.select("node", "rank")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
 
 def assist_network_rank(plays: DataFrame) -> DataFrame:
@@ -98,12 +103,14 @@ def undirected_assist_edges(plays: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 10000) -> DataFrame:
+def connected_components(edges: DataFrame, steps_per_round: int = 4, max_rounds: int = 10000) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation.
 
     ``edges`` holds (a, b) in both directions. Each step gives every node the
     smallest label among itself and its neighbours; it stops when no label
-    changes, which takes as many steps as the longest shortest path.
+    changes, which takes as many steps as the longest shortest path. Steps
+    run ``steps_per_round`` at a time in one plan, then the labels are
+    checkpointed; a round whose last step changed nothing ends the loop.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -112,18 +119,21 @@ def connected_components(edges: DataFrame, max_iterations: int = 10000) -> DataF
         "node", F.least("node", "nb").alias("label")
     )
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
+
+    def step(labels: DataFrame) -> DataFrame:
         offers = edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("offer").alias("offer"))
-        new = (
-            labels.join(offers, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint(eager=True)
+        return labels.join(offers, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
+
+    for _ in range(max_rounds):
+        for _ in range(steps_per_round - 1):
+            labels = step(labels).select("node", "label")
+        new = step(labels).checkpoint(eager=True)
         labels = new.select("node", "label")
-        if changed == 0:
+        if new.filter(F.col("label") != F.col("old")).isEmpty():
             break
     return labels
 

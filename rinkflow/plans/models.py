@@ -24,8 +24,7 @@ def document_key(doc: Column, key: str) -> Column:
 def game_document(doc: Column) -> Column:
     """The game document: the object under ``event`` when the root has one,
     else the root itself."""
-    wrapped = F.try_variant_get(doc, "$.event", "map<string,variant>")
-    return F.when(wrapped.isNotNull(), J.sub(doc, "$.event")).otherwise(doc)
+    return F.when(J.is_object_at(doc, "$.event"), J.sub(doc, "$.event")).otherwise(doc)
 
 
 def _field(doc: Column, col: Col) -> Column:
@@ -54,9 +53,8 @@ def stg_games(game_data: DataFrame) -> DataFrame:
     ]
     # The label reads the cast code, so it is added in a second projection.
     label = J.game_type_label(F.col("game_type_id")).alias("game_type")
-    return parsed.select(*fields).select(
-        *[label if c.name == "game_type" else F.col(c.name) for c in STG_GAMES]
-    )
+    staged = J.select_parsed(parsed, *fields)
+    return staged.select(*[label if c.name == "game_type" else F.col(c.name) for c in STG_GAMES])
 
 
 def games(stg: DataFrame) -> DataFrame:

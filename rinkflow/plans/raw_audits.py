@@ -15,7 +15,7 @@ def game_date_moves(game_data: DataFrame) -> DataFrame:
     doc = J.parse_document("event")
     game_date = J.text(document_key(doc, "gameDate"), "$").try_cast("date")
     return (
-        game_data.select("game_id", "partition_date", game_date.alias("game_date"))
+        J.select_parsed(game_data, F.col("game_id"), F.col("partition_date"), game_date.alias("game_date"))
         .filter(F.col("game_date").isNotNull() & (F.col("partition_date") != F.col("game_date")))
         .select(
             "game_id",
@@ -31,7 +31,7 @@ def layout_census(game_data: DataFrame) -> DataFrame:
     doc = J.parse_document("event")
     parsed = game_data.select("partition_date", "event", doc.alias("doc"))
     readable = F.coalesce(J.is_json_object("event", "doc"), F.lit(False))
-    wrapped = readable & F.try_variant_get("doc", "$.event", "map<string,variant>").isNotNull()
+    wrapped = readable & J.is_object_at("doc", "$.event")
     plays = J.try_array(document_key(F.col("doc"), "plays"), "$")
     with_plays = F.coalesce(F.size(plays), F.lit(0)) > 0
     return parsed.groupBy("partition_date").agg(
@@ -69,12 +69,16 @@ def document_key_inventory(game_data: DataFrame) -> DataFrame:
     """
     spark = game_data.sparkSession
     doc = J.parse_document("event")
-    docs = game_data.select(
-        F.xxhash64("game_id", "partition_date", "event").alias("row_key"),
-        "event",
-        doc.alias("doc"),
-    ).filter(J.is_json_object("event", "doc"))
-    frontier = docs.select("row_key", F.lit("$").alias("path"), game_document(F.col("doc")).alias("v"))
+    parsed = game_data.select(
+        F.xxhash64("game_id", "partition_date", "event").alias("row_key"), "event", doc.alias("doc")
+    )
+    frontier = J.select_parsed(
+        parsed,
+        F.col("row_key"),
+        F.lit("$").alias("path"),
+        game_document(F.col("doc")).alias("v"),
+        keep=J.is_json_object("event", "doc"),
+    )
     counts = None
     while True:
         frontier = frontier.checkpoint(eager=True)

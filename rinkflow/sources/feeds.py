@@ -23,23 +23,26 @@ from rinkflow.functions import json as J
 
 def with_document(feed: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body or NULL) and ``usable`` (200 and a JSON object)."""
-    doc = J.parse_document("body")
-    return feed.withColumn("doc", doc).withColumn(
-        "usable", (F.col("status") == 200) & J.is_json_object("body", "doc")
-    )
+    parsed = feed.withColumn("doc", J.parse_document("body"))
+    usable = (F.col("status") == 200) & F.coalesce(J.is_json_object("body", "doc"), F.lit(False))
+    return J.select_parsed(parsed, *[F.col(c) for c in parsed.columns], usable.alias("usable"))
 
 
 def usable_schedules(schedule_feed: DataFrame) -> DataFrame:
-    """Schedule responses with status 200 and a ``gameWeek`` array."""
+    """Schedule responses with status 200 and a ``gameWeek`` array.
+
+    Output: request_date (DATE), request_date_text, fetched_at, body and
+    game_week (``array<variant>``).
+    """
     df = with_document(schedule_feed)
-    usable = F.col("usable") & J.try_array("doc", "$.gameWeek").isNotNull()
-    return df.filter(usable).select(
+    week = J.try_array("doc", "$.gameWeek")
+    return df.select(
         F.col("request_date").try_cast("date").alias("request_date"),
         F.col("request_date").alias("request_date_text"),
         "fetched_at",
         "body",
-        "doc",
-    )
+        F.when(F.col("usable"), week).alias("game_week"),
+    ).filter(F.col("game_week").isNotNull())
 
 
 def schedule_listings(schedule_feed: DataFrame) -> DataFrame:
@@ -49,9 +52,16 @@ def schedule_listings(schedule_feed: DataFrame) -> DataFrame:
     game_day_text, game_day (DATE), game_id (BIGINT), entry (VARIANT).
     Entries without an integer ``id`` are dropped.
     """
-    days = usable_schedules(schedule_feed).select(
-        "request_date", "request_date_text", "fetched_at", "body",
-        F.explode(J.array("doc", "$.gameWeek")).alias("day"),
+    df = with_document(schedule_feed)
+    # Unusable responses give a NULL week, which explodes into no rows; a
+    # filter here would be pushed below the parse and parse bodies twice.
+    week = F.when(F.col("usable"), J.try_array("doc", "$.gameWeek"))
+    days = df.select(
+        F.col("request_date").try_cast("date").alias("request_date"),
+        F.col("request_date").alias("request_date_text"),
+        "fetched_at",
+        "body",
+        F.explode(week).alias("day"),
     )
     entries = days.select(
         "request_date", "request_date_text", "fetched_at", "body",
@@ -98,9 +108,10 @@ def latest_documents(pbp_feed: DataFrame, counts: bool = False) -> DataFrame:
     Output: game_id, fetched_at, body, doc; with ``counts``, also responses
     (all rows of the game) and usable_responses.
     """
+    # No filter on ``usable`` before the aggregate: it would be pushed below
+    # the parse and parse every body twice. Unusable rows carry a NULL
+    # ordering, which ``max_by`` skips.
     df = usable_documents(pbp_feed)
-    if not counts:
-        df = df.filter("usable")
     best = F.max_by(F.struct("fetched_at", "body", "doc"), _usable_only(response_order()))
     aggs = [best.alias("_best")]
     if counts:
