@@ -72,9 +72,10 @@ def load_dates_into_table(
 
     Returns (published raw table, per-date status).
     """
-    load = ingest.DailyLoad(dates, schedule_feed, pbp_feed)
-    log_date_status(load.status, name)
-    return upsert_raw_table(store, seed, load.raw_rows()), load.status
+    with ingest.DailyLoad(dates, schedule_feed, pbp_feed) as load:
+        log_date_status(load.status, name)
+        table = upsert_raw_table(store, seed, load.raw_rows())
+    return table, load.status
 
 
 def ingest_to_table(
@@ -118,15 +119,15 @@ def ingest_to_lake(
     game_id, body).
     """
     dates = ingest.trigger_target_dates(trigger_log, lag_days)
-    load = ingest.DailyLoad(dates, schedule_feed, pbp_feed)
-    log_date_status(load.status, "lake load")
-    objects = load.written().select(
-        lake_object_path(F.col("partition_date"), F.col("game_id")).alias("object_path"),
-        F.col("event").alias("body"),
-    )
-    # Deduplicate on the path so each object is written once per run.
-    objects = objects.dropDuplicates(["object_path"])
-    written = lake.write_objects(objects, lake_root).agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+    with ingest.DailyLoad(dates, schedule_feed, pbp_feed) as load:
+        log_date_status(load.status, "lake load")
+        objects = load.written().select(
+            lake_object_path(F.col("partition_date"), F.col("game_id")).alias("object_path"),
+            F.col("event").alias("body"),
+        )
+        # Deduplicate on the path so each object is written once per run.
+        objects = objects.dropDuplicates(["object_path"])
+        written = lake.write_objects(objects, lake_root).agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     log.info("lake load wrote %d objects", written)
     return lake.read_objects(pbp_feed.sparkSession, lake_root)
 

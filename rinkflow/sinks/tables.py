@@ -36,7 +36,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
