@@ -351,6 +351,30 @@ def season_rollup(games: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for venue usage over the raw documents: each
+# top-level key at the root first, then under the wrapped game document.
+VENUE_USAGE_SQL = """
+WITH d AS (
+  SELECT event, json_type(event, '$.event') = 'OBJECT' AS wrapped FROM game_data
+), t AS (
+  SELECT
+    CASE WHEN json_extract(event, '$.venue') IS NOT NULL THEN json_extract_string(event, '$.venue.default')
+         WHEN wrapped THEN json_extract_string(event, '$.event.venue.default') END AS venue_name,
+    CAST(regexp_replace(
+      CASE WHEN json_extract(event, '$.startTimeUTC') IS NOT NULL THEN json_extract_string(event, '$.startTimeUTC')
+           WHEN wrapped THEN json_extract_string(event, '$.event.startTimeUTC') END,
+      '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS start_time_utc,
+    CAST(trim(CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract_string(event, '$.homeTeam.id')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.homeTeam.id') END) AS INTEGER) AS home_team_id
+  FROM d
+)
+SELECT venue_name, count(*) AS games, min(start_time_utc) AS first_start, max(start_time_utc) AS last_start,
+       count(DISTINCT home_team_id) AS home_teams
+FROM t
+GROUP BY venue_name
+"""
+
+
 def venue_usage(stg: DataFrame) -> DataFrame:
     """Games, date range and distinct home teams per venue."""
     v = stg.select("venue_name", "start_time_utc", J.int_at("home_team", "$.id").alias("home_team_id"))

@@ -10,6 +10,48 @@ from rinkflow.functions import json as J
 from rinkflow.plans.models import document_key, game_document
 
 
+# Reference SQL (DuckDB) for the layout census: the same counts stated with
+# DuckDB's JSON functions over the raw table, used to test the Spark query.
+LAYOUT_CENSUS_SQL = """
+WITH r AS (
+  SELECT partition_date, event,
+         coalesce(json_valid(event), false) AND json_type(event) = 'OBJECT' AS readable
+  FROM game_data
+), t AS (
+  SELECT partition_date, readable,
+         readable AND coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped,
+         readable AND coalesce(json_array_length(
+           CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+                WHEN json_type(event, '$.event') = 'OBJECT' THEN json_extract(event, '$.event.plays') END
+         ) > 0, false) AS with_plays
+  FROM r
+)
+SELECT partition_date,
+       count(*) AS rows,
+       count(*) FILTER (WHERE readable AND NOT wrapped) AS root_layout,
+       count(*) FILTER (WHERE wrapped) AS wrapped,
+       count(*) FILTER (WHERE NOT readable) AS unreadable,
+       count(*) FILTER (WHERE with_plays) AS with_plays
+FROM t
+GROUP BY partition_date
+"""
+
+# Reference SQL (DuckDB) for rows stored under another date than their game date.
+GAME_DATE_MOVES_SQL = """
+WITH t AS (
+  SELECT game_id, partition_date,
+         TRY_CAST(CASE WHEN json_extract(event, '$.gameDate') IS NOT NULL THEN json_extract_string(event, '$.gameDate')
+                       WHEN json_type(event, '$.event') = 'OBJECT' THEN json_extract_string(event, '$.event.gameDate') END
+                  AS DATE) AS game_date
+  FROM game_data
+  WHERE coalesce(json_valid(event), false)
+)
+SELECT game_id, partition_date, game_date, CAST(date_diff('day', partition_date, game_date) AS INTEGER) AS days_moved
+FROM t
+WHERE game_date IS NOT NULL AND partition_date <> game_date
+"""
+
+
 def game_date_moves(game_data: DataFrame) -> DataFrame:
     """Rows stored under a partition date other than their document's game date."""
     doc = J.parse_document("event")
