@@ -203,3 +203,28 @@ def split_feeds(store: TableStore, schedule_feed: DataFrame, pbp_feed: DataFrame
     store.write("usable_schedule_feed", sched.filter(F.col("reason").isNull()).select("request_date", *raw_cols))
     store.write("usable_pbp_feed", pbp.filter(F.col("reason").isNull()).select("game_id", *raw_cols))
     return store.write("feed_quarantine", feed_audits.quarantine(schedule_feed, pbp_feed))
+
+
+def fetch_feeds(store: TableStore, dates: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Fetch the schedules of ``dates`` and the play-by-play of every game
+    they list, and stage both as feed tables before anything reads them, so
+    a second action never fetches again and a failed fetch writes nothing."""
+    from rinkflow.sources import http
+
+    sched = store.read_staged(store.stage("fetched_schedule_feed", http.fetch_schedules(dates, base)))
+    games = ingest.scheduled_games(dates, sched).select("game_id")
+    pbp = store.read_staged(store.stage("fetched_pbp_feed", http.fetch_play_by_play(games, base)))
+    return sched, pbp
+
+
+def fetch_and_load(
+    store: TableStore,
+    dates: DataFrame,
+    base: str,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """The daily raw-table load against the live feeds (or a folder of
+    recorded responses): fetch, stage, then load as from the feed tables."""
+    sched, pbp = fetch_feeds(store, dates, base)
+    table, _ = load_dates_into_table(store, dates, sched, pbp, seed, "fetched load")
+    return table
