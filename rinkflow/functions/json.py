@@ -104,14 +104,6 @@ def to_int(value: Column) -> Column:
     ).otherwise(_fail("invalid integer text: ", value).cast("int"))
 
 
-def to_bigint(value: Column) -> Column:
-    """Like :func:`to_int` for 64-bit integers."""
-    cast = value.try_cast("bigint")
-    return F.when(value.isNull(), F.lit(None).cast("bigint")).when(
-        cast.isNotNull(), cast
-    ).otherwise(_fail("invalid integer text: ", value).cast("bigint"))
-
-
 def to_bool(value: Column) -> Column:
     """Boolean cast accepting true/false, t/f, yes/no, on/off and 1/0."""
     v = F.lower(F.trim(value))
@@ -136,10 +128,6 @@ def int_at(doc: Column | str, path: str) -> Column:
     return to_int(text(doc, path))
 
 
-def bool_at(doc: Column | str, path: str) -> Column:
-    return to_bool(text(doc, path))
-
-
 def game_type_label(game_type_id: Column) -> Column:
     out = F.when(game_type_id == 3, GAME_TYPE_LABELS[3])
     out = out.when(game_type_id == 2, GAME_TYPE_LABELS[2])

@@ -125,8 +125,6 @@ def ingest_to_lake(
             lake_object_path(F.col("partition_date"), F.col("game_id")).alias("object_path"),
             F.col("event").alias("body"),
         )
-        # Deduplicate on the path so each object is written once per run.
-        objects = objects.dropDuplicates(["object_path"])
         written = lake.write_objects(objects, lake_root).agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     log.info("lake load wrote %d objects", written)
     return lake.read_objects(pbp_feed.sparkSession, lake_root)

@@ -715,7 +715,3 @@ def team_attribute_history(stg: DataFrame) -> DataFrame:
         F.lead("valid_from").over(nxt).alias("valid_to"),
         F.col("games").cast("bigint"),
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

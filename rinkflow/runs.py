@@ -222,10 +222,6 @@ def layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    configure(spark)
-    from rinkflow.session import checkpoint_root
-
-    checkpoint_root(spark)
     return RA.document_key_inventory(_raw(spark, data_dir, "game_data"))
 
 
