@@ -77,14 +77,16 @@ def array_length(doc: Column | str, path: str = "$") -> Column:
 
 
 def select_parsed(df, *columns: Column, keep: Column | None = None):
-    """Project columns read from parsed documents, once per row.
+    """Project columns that hold a freshly parsed document, once per row.
 
     Catalyst pushes a filter below the projection that defines the columns
-    it tests, substituting their definitions, so a filter on a parsed field
-    would parse the document again for every condition (and before any
-    repartition meant to spread the parsing). Emitting the projected row
-    through a one-element ``inline`` keeps later filters above it. ``keep``
-    drops rows where it is not true, inside the same step.
+    it tests, substituting their definitions, so a filter on any field read
+    from a document would parse the document again for every condition (and
+    before any repartition meant to spread the parsing). Emitting the parse
+    result through a one-element ``inline`` keeps later filters above it;
+    projections above it still prune unused fields. Keep ``columns`` to the
+    parsed document and the plain columns beside it. ``keep`` drops rows
+    where it is not true, inside the same step.
     """
     packed = F.array(F.struct(*columns))
     if keep is not None:

@@ -38,11 +38,10 @@ def play_order(*extra: Column) -> list[Column]:
 
 def game_results(game_data: DataFrame) -> DataFrame:
     """Final score, deciding period and winner of every finished raw game."""
-    g = game_document(J.parse_document("event"))
-    docs = game_data.select("game_id", g.alias("g"))
+    parsed = J.select_parsed(game_data, F.col("game_id"), J.parse_document("event").alias("_doc"))
+    docs = parsed.select("game_id", game_document(F.col("_doc")).alias("g"))
     away, home = J.int_at("g", "$.awayTeam.score"), J.int_at("g", "$.homeTeam.score")
-    out = J.select_parsed(
-        docs,
+    out = docs.filter(J.text("g", "$.gameState").isin(FINAL_STATES)).select(
         "game_id",
         J.text("g", "$.season").alias("season_id"),
         J.int_at("g", "$.gameType").alias("game_type_id"),
@@ -52,7 +51,6 @@ def game_results(game_data: DataFrame) -> DataFrame:
         away.alias("away_goals"),
         home.alias("home_goals"),
         J.text("g", "$.gameOutcome.lastPeriodType").alias("last_period_type"),
-        keep=J.text("g", "$.gameState").isin(FINAL_STATES),
     )
     winner = (
         F.when(F.col("away_goals") > F.col("home_goals"), F.col("away_team_id"))

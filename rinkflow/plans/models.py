@@ -44,7 +44,9 @@ def _field(doc: Column, col: Col) -> Column:
 
 def stg_games(game_data: DataFrame) -> DataFrame:
     """Stage raw rows: one row out per row in, 27 typed columns."""
-    parsed = game_data.select("game_id", "partition_date", J.parse_document("event").alias("_doc"))
+    parsed = J.select_parsed(
+        game_data, F.col("game_id"), F.col("partition_date"), J.parse_document("event").alias("_doc")
+    )
     doc = F.col("_doc")
     fields = [
         F.col(c.name) if c.source is None else _field(doc, c).alias(c.name)
@@ -53,7 +55,7 @@ def stg_games(game_data: DataFrame) -> DataFrame:
     ]
     # The label reads the cast code, so it is added in a second projection.
     label = J.game_type_label(F.col("game_type_id")).alias("game_type")
-    staged = J.select_parsed(parsed, *fields)
+    staged = parsed.select(*fields)
     return staged.select(*[label if c.name == "game_type" else F.col(c.name) for c in STG_GAMES])
 
 

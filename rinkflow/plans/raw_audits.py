@@ -55,10 +55,12 @@ WHERE game_date IS NOT NULL AND partition_date <> game_date
 
 def game_date_moves(game_data: DataFrame) -> DataFrame:
     """Rows stored under a partition date other than their document's game date."""
-    doc = J.parse_document("event")
-    game_date = J.text(document_key(doc, "gameDate"), "$").try_cast("date")
+    parsed = J.select_parsed(
+        game_data, F.col("game_id"), F.col("partition_date"), J.parse_document("event").alias("_doc")
+    )
+    game_date = J.text(document_key(F.col("_doc"), "gameDate"), "$").try_cast("date")
     return (
-        J.select_parsed(game_data, F.col("game_id"), F.col("partition_date"), game_date.alias("game_date"))
+        parsed.select("game_id", "partition_date", game_date.alias("game_date"))
         .filter(F.col("game_date").isNotNull() & (F.col("partition_date") != F.col("game_date")))
         .select(
             "game_id",

@@ -23,9 +23,9 @@ from rinkflow.functions import json as J
 
 def with_document(feed: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body or NULL) and ``usable`` (200 and a JSON object)."""
-    parsed = feed.withColumn("doc", J.parse_document("body"))
+    parsed = J.select_parsed(feed, *[F.col(c) for c in feed.columns], J.parse_document("body").alias("doc"))
     usable = (F.col("status") == 200) & F.coalesce(J.is_json_object("body", "doc"), F.lit(False))
-    return J.select_parsed(parsed, *[F.col(c) for c in parsed.columns], usable.alias("usable"))
+    return parsed.withColumn("usable", usable)
 
 
 def usable_schedules(schedule_feed: DataFrame) -> DataFrame:
@@ -111,8 +111,10 @@ def latest_documents(pbp_feed: DataFrame, counts: bool = False) -> DataFrame:
     # No filter on ``usable`` before the aggregate: it would be pushed below
     # the parse and parse every body twice. Unusable rows carry a NULL
     # ordering, which ``max_by`` skips.
+    # The parsed document stays out of the aggregation buffer (which sorts
+    # its rows); only the chosen body is parsed again afterwards.
     df = usable_documents(pbp_feed)
-    best = F.max_by(F.struct("fetched_at", "body", "doc"), _usable_only(response_order()))
+    best = F.max(_usable_only(response_order()))
     aggs = [best.alias("_best")]
     if counts:
         aggs += [
@@ -121,4 +123,7 @@ def latest_documents(pbp_feed: DataFrame, counts: bool = False) -> DataFrame:
         ]
     out = df.groupBy("game_id").agg(*aggs).filter(F.col("_best").isNotNull())
     extra = ["responses", "usable_responses"] if counts else []
-    return out.select("game_id", "_best.fetched_at", "_best.body", "_best.doc", *extra)
+    chosen = out.select("game_id", "_best.fetched_at", "_best.body", *extra)
+    return J.select_parsed(
+        chosen, *[F.col(c) for c in chosen.columns], J.parse_document("body").alias("doc")
+    )
