@@ -3,12 +3,11 @@ path inventory used to detect schema drift."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.functions import json as J
-from rinkflow.plans.models import document_key, game_document
-from rinkflow.session import checkpoint_root
+from rinkflow.plans.models import document_key
 
 
 # Reference SQL (DuckDB) for the layout census: the same counts stated with
@@ -88,70 +87,68 @@ def layout_census(game_data: DataFrame) -> DataFrame:
     )
 
 
-def _json_type(v: Column) -> Column:
-    """JSON type name of a scalar or empty container VARIANT value."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .otherwise("number")
-    )
+INVENTORY_SCHEMA = "path string, json_type string, occurrences bigint, documents bigint"
+
+
+def _inventory_partition(batches):
+    """Walk each game document of a partition once; yield per (path, type)
+    the values seen and the documents containing it, summed per partition."""
+    import json
+
+    import pandas as pd
+
+    def kind(v):
+        if isinstance(v, dict):
+            return "object"
+        if isinstance(v, list):
+            return "array"
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, str):
+            return "string"
+        return "number"
+
+    occurrences, documents = {}, {}
+    for pdf in batches:
+        for text in pdf["event"]:
+            try:
+                doc = json.loads(text) if text is not None else None
+            except ValueError:
+                continue
+            if not isinstance(doc, dict):
+                continue
+            if isinstance(doc.get("event"), dict):
+                doc = doc["event"]
+            seen = set()
+            stack = [("$", doc)]
+            while stack:
+                path, value = stack.pop()
+                key = (path, kind(value))
+                occurrences[key] = occurrences.get(key, 0) + 1
+                seen.add(key)
+                if isinstance(value, dict):
+                    stack.extend((f"{path}.{k}", v) for k, v in value.items())
+                elif isinstance(value, list):
+                    stack.extend((f"{path}[*]", v) for v in value)
+            for key in seen:
+                documents[key] = documents.get(key, 0) + 1
+    rows = [(p, t, n, documents[(p, t)]) for (p, t), n in occurrences.items()]
+    yield pd.DataFrame(rows, columns=["path", "json_type", "occurrences", "documents"])
 
 
 def document_key_inventory(game_data: DataFrame) -> DataFrame:
     """Every JSON path and value type found in the stored game documents.
 
-    The documents are walked one level per step with ``variant_explode_outer``:
-    the first child of a value says whether it is an object (keyed children)
-    or an array (unkeyed children); a value without children is a scalar or
-    an empty container, whose type ``schema_of_variant`` gives cheaply. The
-    frontier of each level is checkpointed to the session's checkpoint
-    folder so each step reads the previous one instead of re-parsing.
-    Per-level counts are pre-aggregated before they are combined.
+    Each task walks its documents once (the object under ``event`` when the
+    root has one, else the root; rows that are not a JSON object are
+    skipped) and emits one pre-aggregated row per (path, type) it saw, so
+    the shuffle carries a few hundred rows per task however large the input.
+    Repeated keys keep their last value, as in the models.
     """
-    spark = game_data.sparkSession
-    checkpoint_root(spark)
-    doc = J.parse_document("event")
-    parsed = game_data.select(
-        F.xxhash64("game_id", "partition_date", "event").alias("row_key"), "event", doc.alias("doc")
-    )
-    frontier = J.select_parsed(
-        parsed,
-        F.col("row_key"),
-        F.lit("$").alias("path"),
-        game_document(F.col("doc")).alias("v"),
-        keep=J.is_json_object("event", "doc"),
-    )
-    counts = None
-    while True:
-        frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
-        children = frontier.lateralJoin(
-            spark.tvf.variant_explode_outer(F.col("v").outer()), how="left"
-        )
-        # One type record per value: its first child, or its only outer row.
-        typed = children.filter(F.col("pos").isNull() | (F.col("pos") == 0)).select(
-            "row_key",
-            "path",
-            F.when(F.col("pos").isNull(), _json_type(F.col("v")))
-            .when(F.col("key").isNull(), F.lit("array"))
-            .otherwise(F.lit("object"))
-            .alias("json_type"),
-        )
-        level = typed.groupBy("path", "json_type", "row_key").agg(F.count(F.lit(1)).alias("n"))
-        level = level.checkpoint(eager=True)
-        counts = level if counts is None else counts.unionByName(level)
-        step = F.when(F.col("key").isNull(), F.lit("[*]")).otherwise(F.concat(F.lit("."), F.col("key")))
-        frontier = children.filter(F.col("pos").isNotNull()).select(
-            "row_key", F.concat(F.col("path"), step).alias("path"), F.col("value").alias("v")
-        )
-    if counts is None:
-        return spark.createDataFrame([], "path string, json_type string, occurrences bigint, documents bigint")
-    return counts.groupBy("path", "json_type").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias("documents"),
+    partial = game_data.select("event").mapInPandas(_inventory_partition, INVENTORY_SCHEMA)
+    return partial.groupBy("path", "json_type").agg(
+        F.sum("occurrences").cast("bigint").alias("occurrences"),
+        F.sum("documents").cast("bigint").alias("documents"),
     )

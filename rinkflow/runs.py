@@ -426,3 +426,60 @@ def team_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the history and replaces the stored history table in full."""
     store = fresh_store(spark, "history")
     return store.write("team_attribute_history", AN.team_attribute_history(_stg(spark, data_dir)))
+
+
+# Intermediate operators, exposed for inspection of a load or a model build.
+
+def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table as stored, read with its declared schema."""
+    return _raw(spark, data_dir, "game_data")
+
+
+def model_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table read back through the catalog after a build."""
+    store = fresh_store(spark, "models")
+    jobs.build_models(store, _raw(spark, data_dir, "game_data")).collect()
+    return store.read("stg_games")
+
+
+def schedule_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game entry of every usable schedule response, with its day."""
+    from pyspark.sql import functions as F
+
+    from rinkflow.sources import feeds
+
+    listings = feeds.schedule_listings(_raw(spark, data_dir, "schedule_feed"))
+    return listings.select(
+        "request_date", "fetched_at", "game_day", "game_id", F.to_json("entry").alias("entry")
+    )
+
+
+def raw_envelope(spark: SparkSession, data_dir: str, lag_days: int = RAW_TABLE_LAG_DAYS) -> DataFrame:
+    """The raw-table rows the daily loads of all triggers would upsert."""
+    return _load(spark, data_dir, lag_days).raw_rows()
+
+
+def plays_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of each staged game's plays, as JSON text."""
+    from pyspark.sql import functions as F
+
+    return M.unnest_plays(_stg(spark, data_dir)).select("game_id", F.to_json("_play").alias("play"))
+
+
+def roster_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of each staged game's roster spots, as JSON text."""
+    from pyspark.sql import functions as F
+
+    from rinkflow.functions import json as J
+
+    spots = _stg(spark, data_dir).select("game_id", F.explode(J.array("roster_spots")).alias("_spot"))
+    return spots.select("game_id", F.to_json("_spot").alias("spot"))
+
+
+def team_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven team attributes of both sides of every staged game, before
+    the distinct that makes the teams table."""
+    from pyspark.sql import functions as F
+
+    sides = M.team_sides(_stg(spark, data_dir), "game_id")
+    return sides.select("game_id", "home", *M.team_columns(F.col("team")))

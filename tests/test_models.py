@@ -118,3 +118,13 @@ def test_bad_integer_fails_the_job(spark):
     df = spark.createDataFrame([("1", None, bad)], "game_id string, partition_date date, event string")
     with pytest.raises(Exception):
         M.stg_games(df).collect()
+
+
+def test_intermediate_operators_agree_with_models(spark, medium_dir):
+    from rinkflow import runs
+
+    assert runs.plays_unnest(spark, medium_dir).count() == runs.plays(spark, medium_dir).count()
+    assert runs.roster_unnest(spark, medium_dir).count() == runs.roster(spark, medium_dir).count()
+    sides = runs.team_attributes(spark, medium_dir).drop("game_id", "home").distinct()
+    assert sorted(map(tuple, sides.collect()), key=repr) == sorted(map(tuple, runs.teams(spark, medium_dir).collect()), key=repr)
+    assert runs.raw_scan(spark, medium_dir).count() == runs.stg_games(spark, medium_dir).count()
