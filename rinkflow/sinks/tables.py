@@ -30,7 +30,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database folder sits under the store root, not in the
+        # session's default warehouse folder.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(self.root)}/_catalog'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
