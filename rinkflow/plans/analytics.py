@@ -713,3 +713,102 @@ def team_attribute_history(stg: DataFrame) -> DataFrame:
         F.lead("valid_from").over(nxt).alias("valid_to"),
         F.col("games").cast("bigint"),
     )
+
+
+def even_strength(code: Column) -> Column:
+    """True for a four-digit situation code with both goalies in net and
+    equal skaters on each side."""
+    valid = F.coalesce(code.rlike(r"^\d{4}$"), F.lit(False))
+    d = [F.substring(code, i, 1) for i in (1, 2, 3, 4)]
+    return valid & (d[0] == "1") & (d[3] == "1") & (d[1] == d[2])
+
+
+def team_shot_share(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Even-strength shot attempts for and against per game and team.
+
+    Corsi counts every attempt (shots on goal, misses, blocked shots and
+    goals); Fenwick leaves out blocked shots. A blocked shot is credited to
+    the shooting side, the opponent of the blocking team that owns the event.
+    """
+    g = games.select("game_id", "home_team_id", "away_team_id")
+    p = plays.filter(F.col("type_desc_key").isin(SHOT_ATTEMPT_TYPES) & even_strength(F.col("situation_code")))
+    p = p.join(g, "game_id")
+    owner = F.col("event_owner_team_id")
+    other = F.when(owner == F.col("home_team_id"), F.col("away_team_id")).when(
+        owner == F.col("away_team_id"), F.col("home_team_id")
+    )
+    blocked = F.col("type_desc_key") == "blocked-shot"
+    shooter = F.when(blocked, other).otherwise(owner)
+    home = shooter == F.col("home_team_id")
+    away = shooter == F.col("away_team_id")
+    per_game = p.groupBy("game_id").agg(
+        F.count(F.when(home, 1)).alias("home_cf"), F.count(F.when(away, 1)).alias("away_cf"),
+        F.count(F.when(home & ~blocked, 1)).alias("home_ff"), F.count(F.when(away & ~blocked, 1)).alias("away_ff"),
+    )
+    sides = game_sides(games).select("game_id", "team_id", "home").join(per_game, "game_id", "left")
+
+    def side(mine: str, theirs: str, own: bool) -> Column:
+        c = F.when(F.col("home"), F.col(mine if own else theirs)).otherwise(F.col(theirs if own else mine))
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    cf, ca = side("home_cf", "away_cf", True), side("home_cf", "away_cf", False)
+    ff, fa = side("home_ff", "away_ff", True), side("home_ff", "away_ff", False)
+    return sides.select(
+        "game_id", "team_id",
+        cf.alias("corsi_for"), ca.alias("corsi_against"), F.try_divide(cf, cf + ca).alias("corsi_pct"),
+        ff.alias("fenwick_for"), fa.alias("fenwick_against"), F.try_divide(ff, ff + fa).alias("fenwick_pct"),
+    )
+
+
+def goalie_game_log(plays: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per game and goalie named in net: shots faced, goals, saves and save
+    share, with the team the goalie is listed for in that game."""
+    shots = plays.filter(F.col("type_desc_key").isin("shot-on-goal", "goal") & F.col("goalie_in_net_id").isNotNull())
+    per = shots.groupBy("game_id", F.col("goalie_in_net_id").alias("goalie_id")).agg(
+        F.count(F.lit(1)).alias("shots_against"),
+        F.count(F.when(F.col("type_desc_key") == "goal", 1)).alias("goals_against"),
+    )
+    listed = roster.filter(F.col("player_id").isNotNull()).groupBy(
+        "game_id", F.col("player_id").alias("goalie_id")
+    ).agg(F.min("team_id").alias("team_id"))
+    saves = F.col("shots_against") - F.col("goals_against")
+    return per.join(listed, ["game_id", "goalie_id"], "left").select(
+        "game_id", "goalie_id", "team_id", "shots_against", "goals_against",
+        saves.alias("saves"), (saves / F.col("shots_against")).alias("save_pct"),
+    )
+
+
+def scoring_first_results(results: DataFrame, games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per team: finished games in which it scored first or conceded first,
+    and how many of those it won."""
+    g = games.select("game_id", "home_team_id", "away_team_id")
+    goals = plays.filter(F.col("type_desc_key") == "goal").join(g, "game_id").filter(
+        (F.col("event_owner_team_id") == F.col("home_team_id")) | (F.col("event_owner_team_id") == F.col("away_team_id"))
+    )
+    w = Window.partitionBy("game_id").orderBy(*play_order(F.col("game_play_id")))
+    first = goals.select("game_id", "event_owner_team_id", F.row_number().over(w).alias("_n")).filter("_n = 1")
+    decided = results.filter(F.col("winner_team_id").isNotNull()).select(
+        "game_id", "winner_team_id", "home_team_id", "away_team_id"
+    )
+    f = decided.join(first.select("game_id", F.col("event_owner_team_id").alias("first_team")), "game_id")
+    conceder = F.when(F.col("first_team") == F.col("home_team_id"), F.col("away_team_id")).otherwise(
+        F.col("home_team_id")
+    )
+    sides = F.array(
+        F.struct(F.col("first_team").alias("team_id"), F.lit(True).alias("scored_first")),
+        F.struct(conceder.alias("team_id"), F.lit(False).alias("scored_first")),
+    )
+    s = f.select("winner_team_id", F.inline(sides)).filter(F.col("team_id").isNotNull())
+    won = F.col("winner_team_id") == F.col("team_id")
+    out = s.groupBy("team_id").agg(
+        F.count(F.when(F.col("scored_first"), 1)).alias("games_scored_first"),
+        F.count(F.when(F.col("scored_first") & won, 1)).alias("wins_scoring_first"),
+        F.count(F.when(~F.col("scored_first"), 1)).alias("games_conceded_first"),
+        F.count(F.when(~F.col("scored_first") & won, 1)).alias("wins_conceding_first"),
+    )
+    return out.select(
+        "team_id", "games_scored_first", "wins_scoring_first",
+        F.try_divide(F.col("wins_scoring_first"), F.col("games_scored_first")).alias("win_pct_scoring_first"),
+        "games_conceded_first", "wins_conceding_first",
+        F.try_divide(F.col("wins_conceding_first"), F.col("games_conceded_first")).alias("win_pct_conceding_first"),
+    )

@@ -483,3 +483,18 @@ def team_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sides = M.team_sides(_stg(spark, data_dir), "game_id")
     return sides.select("game_id", "home", *M.team_columns(F.col("team")))
+
+
+def team_shot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.team_shot_share(m["games"], m["plays"])
+
+
+def goalie_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.goalie_game_log(m["plays"], m["roster"])
+
+
+def scoring_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return AN.scoring_first_results(_results(spark, data_dir), m["games"], m["plays"])

@@ -308,3 +308,64 @@ def test_player_counts_and_shots(spark, case):
         exact = len({p for p in listings[r["team_id"]] if p is not None})
         assert r["listings"] == len(listings[r["team_id"]])
         assert abs(r["players_approx"] - exact) <= math.ceil(0.05 * exact)
+
+
+def test_added_team_and_goalie_queries(spark, case):
+    data_dir, games, roster, plays = case
+    expected = {}
+    for g in games.values():
+        cf = Counter()
+        ff = Counter()
+        for p in plays:
+            if p["game_id"] != g["game_id"] or p["type_desc_key"] not in ("shot-on-goal", "missed-shot", "blocked-shot", "goal"):
+                continue
+            code = p["situation_code"] or ""
+            if not (re.fullmatch(r"\d{4}", code) and code[0] == "1" and code[3] == "1" and code[1] == code[2]):
+                continue
+            owner = p["event_owner_team_id"]
+            shooter = owner
+            if p["type_desc_key"] == "blocked-shot":
+                shooter = g["away_team_id"] if owner == g["home_team_id"] else g["home_team_id"] if owner == g["away_team_id"] else None
+            if shooter is None or shooter not in (g["home_team_id"], g["away_team_id"]):
+                continue
+            side = "home" if shooter == g["home_team_id"] else "away"
+            cf[side] += 1
+            ff[side] += p["type_desc_key"] != "blocked-shot"
+        for team, side, other in ((g["away_team_id"], "away", "home"), (g["home_team_id"], "home", "away")):
+            if team is not None:
+                expected[(g["game_id"], team)] = (cf[side], cf[other], ff[side], ff[other])
+    got = {(r["game_id"], r["team_id"]): (r["corsi_for"], r["corsi_against"], r["fenwick_for"], r["fenwick_against"])
+           for r in collect(runs.team_shot_share(spark, data_dir))}
+    assert got == expected
+    faced = Counter()
+    for p in plays:
+        if p["type_desc_key"] in ("shot-on-goal", "goal") and p["goalie_in_net_id"] is not None:
+            faced[(p["game_id"], p["goalie_in_net_id"], p["type_desc_key"] == "goal")] += 1
+    got = {(r["game_id"], r["goalie_id"]): (r["shots_against"], r["goals_against"])
+           for r in collect(runs.goalie_game_log(spark, data_dir))}
+    keys = {(g, k) for g, k, _ in faced}
+    assert got == {k: (faced[(*k, False)] + faced[(*k, True)], faced[(*k, True)]) for k in keys}
+
+
+def test_scoring_first_results(spark, case):
+    data_dir, games, _, plays = case
+    results = {r["game_id"]: r for r in collect(runs.game_results(spark, data_dir))}
+    tally = defaultdict(Counter)
+    for gid, r in results.items():
+        if r["winner_team_id"] is None or gid not in games:
+            continue
+        g = games[gid]
+        goals = [p for p in ordered_plays(plays, gid) if p["type_desc_key"] == "goal"
+                 and p["event_owner_team_id"] is not None and p["event_owner_team_id"] in (g["home_team_id"], g["away_team_id"])]
+        if not goals:
+            continue
+        first = goals[0]["event_owner_team_id"]
+        other = r["away_team_id"] if first == r["home_team_id"] else r["home_team_id"]
+        tally[first]["sf"] += 1
+        tally[first]["wsf"] += r["winner_team_id"] == first
+        if other is not None:
+            tally[other]["cf"] += 1
+            tally[other]["wcf"] += r["winner_team_id"] == other
+    got = {r["team_id"]: (r["games_scored_first"], r["wins_scoring_first"], r["games_conceded_first"], r["wins_conceding_first"])
+           for r in collect(runs.scoring_first_results(spark, data_dir))}
+    assert got == {t: (c["sf"], c["wsf"], c["cf"], c["wcf"]) for t, c in tally.items()}
