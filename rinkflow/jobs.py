@@ -130,15 +130,35 @@ def ingest_to_lake(
     return lake.read_objects(pbp_feed.sparkSession, lake_root)
 
 
+# Models keyed by game are bucketed by game_id so that game-level joins and
+# aggregates over the published tables need no shuffle.
+GAME_BUCKETED = {"stg_games", "games", "roster", "plays"}
+
+
+def model_buckets(store: TableStore) -> int:
+    """Bucket count of the game-keyed models: the session's shuffle width."""
+    return int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stage_models(store: TableStore, game_data: DataFrame) -> dict[str, str]:
-    """Write staging once, then the four base tables read from the written
-    staging; returns each model's unpublished folder."""
-    staged_path = store.stage("stg_games", models.stg_games(game_data))
-    staged = store.read_staged(staged_path)
+    """Write staging once (bucketed by game_id), then the four base tables
+    read from the written staging; returns each model's unpublished folder.
+
+    The base tables are row-wise functions of staging, so reading staging
+    as bucketed files keeps its partitioning and the bucketed writes of
+    games, roster and plays need no further shuffle.
+    """
+    n = model_buckets(store)
+    staged_path = store.stage("stg_games", models.stg_games(game_data), ["game_id"], n)
+    staged, entry = store.read_bucketed(staged_path, "stg_games", ["game_id"], n)
     paths = {"stg_games": staged_path}
     builders = {"games": models.games, "teams": models.teams, "roster": models.roster, "plays": models.plays}
-    for name in MODEL_ORDER[1:]:
-        paths[name] = store.stage(name, builders[name](staged))
+    try:
+        for name in MODEL_ORDER[1:]:
+            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
+            paths[name] = store.stage(name, builders[name](staged), bucket_by, n)
+    finally:
+        store.forget(entry)
     return paths
 
 
@@ -158,7 +178,8 @@ def build_models(store: TableStore, game_data: DataFrame) -> DataFrame:
         rows, key_ok = quality.key_summary(built, PRIMARY_KEYS.get(name))
         published = contract_ok and key_ok
         if published:
-            store.publish(name, paths[name], MODELS[name], MODEL_DOCS[name])
+            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
+            store.publish(name, paths[name], MODELS[name], MODEL_DOCS[name], bucket_by, model_buckets(store))
         else:
             log.warning("model %s not published (contract_ok=%s, key_ok=%s)", name, contract_ok, key_ok)
         results.append((name, rows, contract_ok, key_ok, published))
@@ -174,7 +195,9 @@ def store_descriptions(store: TableStore) -> None:
     for name in MODEL_ORDER:
         if not store.exists(name):
             empty = store.spark.createDataFrame([], schema_of(MODELS[name]))
-            store.write(name, empty, MODELS[name], MODEL_DOCS[name])
+            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
+            n = model_buckets(store)
+            store.publish(name, store.stage(name, empty, bucket_by, n), MODELS[name], MODEL_DOCS[name], bucket_by, n)
 
 
 def table_docs(store: TableStore) -> DataFrame:

@@ -44,23 +44,69 @@ class TableStore:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, unpublished version; returns its folder."""
+    def stage(self, name: str, df: DataFrame, bucket_by: list[str] | None = None, buckets: int = 0) -> str:
+        """Write ``df`` as a new, unpublished version; returns its folder.
+
+        With ``bucket_by``, rows are hash-partitioned into ``buckets`` files
+        by those columns (Spark's bucketing layout), so a table published
+        over the folder with the same bucket spec can be joined or grouped on
+        them without a shuffle. The frame is repartitioned by the same hash
+        first, unless it already is, so each bucket is one file.
+        """
         path = self.new_version_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        if not bucket_by:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+        staged = f"{name}__staged_{uuid.uuid4().hex[:8]}"
+        (
+            df.repartition(buckets, *bucket_by)
+            .write.bucketBy(buckets, *bucket_by)
+            .sortBy(*bucket_by)
+            .option("path", path)
+            .saveAsTable(self.qualified(staged))
+        )
+        # The staging entry is external: dropping it keeps the files.
+        self.spark.sql(f"DROP TABLE {self.qualified(staged)}")
         return path
 
     def read_staged(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
+    def read_bucketed(self, path: str, name: str, bucket_by: list[str], buckets: int) -> tuple[DataFrame, str]:
+        """Read a bucketed, unpublished version with its bucket spec.
+
+        The read goes through an external catalog entry (no data of its
+        own); returns the frame and the entry's name, which the caller drops
+        with :meth:`forget` when it is done with the frame.
+        """
+        entry = self.qualified(f"{name}__read_{uuid.uuid4().hex[:8]}")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read_staged(path).schema)
+        cols = ", ".join(f"`{c}`" for c in bucket_by)
+        self.spark.sql(
+            f"CREATE TABLE {entry} ({schema}) USING parquet CLUSTERED BY ({cols}) SORTED BY ({cols}) "
+            f"INTO {buckets} BUCKETS LOCATION '{_quote(path)}'"
+        )
+        return self.spark.table(entry), entry
+
+    def forget(self, entry: str) -> None:
+        """Drop an external catalog entry made by :meth:`read_bucketed`;
+        its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def publish(
         self,
         name: str,
         path: str,
         columns: list[Col] | None = None,
         comment: str | None = None,
+        bucket_by: list[str] | None = None,
+        buckets: int = 0,
     ) -> None:
-        """Point the catalog table ``name`` at the staged folder ``path``."""
+        """Point the catalog table ``name`` at the staged folder ``path``.
+
+        A bucketed table keeps the bucket spec it was created with; every
+        version published to it must be staged with the same spec.
+        """
         table = self.qualified(name)
         if not self.exists(name):
             schema = ddl_of(columns) if columns else None
@@ -68,8 +114,12 @@ class TableStore:
             if schema is None:
                 schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.schema)
             doc = f" COMMENT '{_quote(comment)}'" if comment else ""
+            spec = ""
+            if bucket_by:
+                cols = ", ".join(f"`{c}`" for c in bucket_by)
+                spec = f" CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {buckets} BUCKETS"
             self.spark.sql(
-                f"CREATE TABLE {table} ({schema}) USING parquet{doc} LOCATION '{_quote(path)}'"
+                f"CREATE TABLE {table} ({schema}) USING parquet{spec}{doc} LOCATION '{_quote(path)}'"
             )
         else:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")

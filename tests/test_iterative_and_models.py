@@ -228,3 +228,18 @@ def test_team_attribute_history(spark, medium_dir):
     got = {(r["team_id"], tuple(r[c.name] for c in TEAMS[1:]), r["valid_from"], r["valid_to"], r["games"])
            for r in collect(runs.team_attribute_history(spark, medium_dir))}
     assert got == expected
+
+
+def test_published_game_tables_join_without_shuffle(spark, small_dir):
+    store = runs.fresh_store(spark, "bucketed")
+    jobs.build_models(store, T.game_data(spark, small_dir)).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = store.read("plays").join(store.read("roster"), "game_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+        expected = T.game_data(spark, small_dir).transform(M.stg_games)
+        assert joined.count() == M.plays(expected).join(M.roster(expected), "game_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
