@@ -18,11 +18,13 @@ from rinkflow.operators import ingest, quality
 from rinkflow.plans import models
 from rinkflow.plans.columns import MODEL_DOCS, MODELS, PRIMARY_KEYS, schema_of
 from rinkflow.sinks import lake
+from rinkflow.sinks.partitioned import PartitionedTable
 from rinkflow.sinks.tables import TableStore
 
 log = logging.getLogger("rinkflow")
 
 RAW_TABLE = "game_data"
+RAW_COLUMNS = ["game_id", "partition_date", "event"]
 MODEL_ORDER = ["stg_games", "games", "teams", "roster", "plays"]
 BUILD_SUMMARY = "table_name string, row_count bigint, contract_ok boolean, key_ok boolean, published boolean"
 
@@ -49,15 +51,22 @@ def log_date_status(status: DataFrame, load_name: str) -> list:
 def upsert_raw_table(store: TableStore, seed: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """Upsert ``new_rows`` into the store's raw table by game_id.
 
-    ``seed`` is the current raw table when the store holds none yet. The
-    merged table is written as a new version and then published, so a
-    replay of the same rows rewrites the same table.
+    ``seed`` is the current raw table when the store holds none yet; the
+    first load writes it merged with the new rows. Each upsert rewrites only the date partitions that gain
+    or lose rows, so a replay of the same rows rewrites the same partitions.
     """
-    current = store.read(RAW_TABLE) if store.exists(RAW_TABLE) else seed
-    if current is None:
+    raw = raw_table(store)
+    if raw.exists():
+        return raw.upsert(new_rows.select(*RAW_COLUMNS))
+    if seed is None:
         raise ValueError("no raw table to upsert into")
-    merged = ingest.upsert(current, new_rows)
-    return store.write(RAW_TABLE, merged.select("game_id", "partition_date", "event"))
+    # First load into this store: merge with the seed and write once.
+    return raw.create(ingest.upsert(seed.select(*RAW_COLUMNS), new_rows.select(*RAW_COLUMNS)))
+
+
+def raw_table(store: TableStore) -> PartitionedTable:
+    """The raw table of a store: keyed by game_id, partitioned by date."""
+    return PartitionedTable(store, RAW_TABLE, "game_id", "partition_date", RAW_COLUMNS)
 
 
 def load_dates_into_table(

@@ -401,7 +401,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         seed=_raw(spark, data_dir, "game_data"),
         checkpoint=f"{store.root}/_checkpoint",
     )
-    return store.read(ST.RAW_TABLE)
+    return jobs.raw_table(store).read()
 
 
 def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest
+from rinkflow.jobs import upsert_raw_table
 from rinkflow.sinks.tables import TableStore
 from rinkflow.sources import feeds
 from rinkflow.sources.tables import SCHEMAS
@@ -86,8 +87,7 @@ def upsert_batch(
     else:
         written = None
     new_rows = store.read_staged(store.stage("stream_batch", new_rows))
-    current = store.read(RAW_TABLE) if store.exists(RAW_TABLE) else seed
-    store.write(RAW_TABLE, ingest.upsert(current, new_rows))
+    upsert_raw_table(store, seed, new_rows)
     applied = new_rows.select("game_id", "partition_date")
     log = applied if written is None else ingest.upsert(written, applied)
     store.write(LOAD_LOG, log)
