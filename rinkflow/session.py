@@ -8,7 +8,6 @@ wins). They are set at run time because the caller owns the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,11 +80,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder (no-op for remote URIs handled by Spark)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path

@@ -3,8 +3,6 @@ models on held-out data; quality checks and publishing."""
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from collections import Counter, defaultdict
 
 import numpy as np
