@@ -83,10 +83,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions as the cluster has cores (the normal case for big inputs),
     the frame is returned unchanged and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
