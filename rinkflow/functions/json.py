@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text substituted for a NULL field before hashing a surrogate key; it must
-# match the widely used dbt_utils convention so keys agree with existing
-# warehouses built by that macro.
+# Text substituted for a NULL field before hashing a surrogate key; it is the
+# widely used convention, kept so keys agree with tables keyed the same way.
 SURROGATE_KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 # Spellings accepted for booleans (compared case-insensitively, spaces trimmed).

@@ -1,4 +1,4 @@
-"""Plain-Python readers and comparisons used as independent references."""
+"""Plain-Python readers and comparisons used as independent expectations."""
 
 from __future__ import annotations
 

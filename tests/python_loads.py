@@ -1,5 +1,5 @@
 """A plain-Python daily load over the raw tables, written independently of
-the Spark code, used as the reference the Spark jobs must match."""
+the Spark code, used as the expected result of the Spark jobs."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from helpers import collect, loads, rows
-from reference_models import expected_models, int_of, text_of
+from python_models import expected_models, int_of, text_of
 from rinkflow import runs
 
 
@@ -49,7 +49,7 @@ def test_team_game_stats(spark, case):
     assert set(got) == expected
 
 
-def reference_player_log(roster, plays):
+def python_player_log(roster, plays):
     listed = defaultdict(list)
     for r in roster:
         if r["player_id"] is not None:
@@ -79,7 +79,7 @@ def reference_player_log(roster, plays):
 
 def test_player_game_log(spark, case):
     data_dir, _, roster, plays = case
-    ref = reference_player_log(roster, plays)
+    ref = python_player_log(roster, plays)
     got = {(r["game_id"], r["player_id"]): r for r in collect(runs.player_game_log(spark, data_dir))}
     assert set(got) == set(ref)
     for k, c in ref.items():
@@ -181,7 +181,7 @@ def test_shot_gaps(spark, case):
 
 def test_point_streaks_and_directory(spark, case):
     data_dir, games, roster, plays = case
-    log = reference_player_log(roster, plays)
+    log = python_player_log(roster, plays)
     per_player = defaultdict(list)
     for (gid, pid), c in log.items():
         start = games[gid]["start_time_utc"]

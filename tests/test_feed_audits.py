@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from helpers import collect, loads, rows
-from reference_loads import latest_documents, usable_schedules
+from python_loads import latest_documents, usable_schedules
 from rinkflow import runs
 
 

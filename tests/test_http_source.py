@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from helpers import rows
-from reference_loads import latest_documents, load_dates, raw_table_after, trigger_dates
+from python_loads import latest_documents, load_dates, raw_table_after, trigger_dates
 from rinkflow import jobs, runs
 from rinkflow.operators import ingest
 from rinkflow.sources import http

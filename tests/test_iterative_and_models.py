@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import collect, loads, rows
-from reference_models import expected_models
+from python_models import expected_models
 from rinkflow import jobs, runs
 from rinkflow.operators import quality
 from rinkflow.plans import learning
@@ -198,7 +198,7 @@ def test_play_by_play_streams(spark, medium_dir):
 
 
 def test_team_attribute_history(spark, medium_dir):
-    from reference_models import path, typed
+    from python_models import path, typed
     from rinkflow.plans.columns import TEAMS
 
     stg, games, *_ = expected_models(medium_dir)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_multiset, collect
-from reference_models import expected_models
+from python_models import expected_models
 from rinkflow.functions.json import SURROGATE_KEY_NULL
 from rinkflow.plans import models as M
 from rinkflow.plans.columns import GAMES, PLAYS, ROSTER, STG_GAMES, TEAMS
