@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest
-from rinkflow.jobs import upsert_raw_table
+from rinkflow.jobs import fetch_feeds, upsert_raw_table
 from rinkflow.sinks.tables import TableStore
 from rinkflow.sources import feeds
 from rinkflow.sources.tables import SCHEMAS
@@ -64,10 +64,11 @@ def _run(writer, available_now: bool = True):
 def upsert_batch(
     store: TableStore,
     triggers: DataFrame,
-    schedule_feed: DataFrame,
-    pbp_feed: DataFrame,
+    schedule_feed: DataFrame | None,
+    pbp_feed: DataFrame | None,
     seed: DataFrame | None,
     lag_days: int = RAW_TABLE_LAG_DAYS,
+    base: str | None = None,
 ) -> None:
     """Load the target dates of one batch of triggers into the raw table.
 
@@ -77,6 +78,10 @@ def upsert_batch(
     in which triggers arrive. Replaying a batch rewrites the same rows.
     """
     dates = ingest.trigger_target_dates(triggers, lag_days)
+    if base is not None:
+        # Fetch this batch's schedules and documents from the feed itself.
+        dates = store.read_staged(store.stage("stream_dates", dates))
+        schedule_feed, pbp_feed = fetch_feeds(store, dates, base)
     new_rows = ingest.DailyLoad(dates, schedule_feed, pbp_feed).raw_rows()
     if store.exists(LOAD_LOG):
         written = store.read(LOAD_LOG)
@@ -96,16 +101,21 @@ def upsert_batch(
 def incremental_ingest(
     store: TableStore,
     triggers: DataFrame,
-    schedule_feed: DataFrame,
-    pbp_feed: DataFrame,
+    schedule_feed: DataFrame | None,
+    pbp_feed: DataFrame | None,
     seed: DataFrame | None,
     checkpoint: str,
     available_now: bool = True,
+    base: str | None = None,
 ):
-    """Stream triggers into the raw table; returns the streaming query."""
+    """Stream triggers into the raw table; returns the streaming query.
+
+    The games and documents come from the feed tables, or, with ``base``
+    (a feed URL or a folder of recorded responses), are fetched per batch.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, batch, schedule_feed, pbp_feed, seed)
+        upsert_batch(store, batch, schedule_feed, pbp_feed, seed, base=base)
 
     writer = triggers.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

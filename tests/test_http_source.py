@@ -69,3 +69,17 @@ def test_missing_responses_are_recorded_not_raised(spark, tmp_path):
     dates = spark.createDataFrame([("2024-10-01",)], "d string").select(F.to_date("d").alias("target_date"))
     got = http.fetch_schedules(dates, str(tmp_path)).collect()
     assert [(r.request_date, r.status, r.body) for r in got] == [("2024-10-01", 404, None)]
+
+
+def test_stream_of_triggers_fetching_its_own_feeds(spark, small_dir, tmp_path):
+    from rinkflow.streaming import feeds as ST
+
+    dates = trigger_dates(rows(small_dir, "trigger_log"), 1)
+    base = recorded_folder(tmp_path, small_dir, dates)
+    store = runs.fresh_store(spark, "fetch-stream")
+    triggers = ST.read_stream(spark, small_dir, "trigger_log", "trigger_log.parquet")
+    ST.incremental_ingest(store, triggers, None, None, T.game_data(spark, small_dir),
+                          f"{store.root}/_checkpoint", base=base)
+    expected, _ = raw_table_after(dates, small_dir)
+    got = jobs.raw_table(store).read()
+    assert {r.game_id: (r.partition_date, json.loads(r.event)) for r in got.collect()} == expected
