@@ -9,6 +9,7 @@ the same tables.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,12 +163,18 @@ def stage_models(store: TableStore, game_data: DataFrame) -> dict[str, str]:
     staged, entry = store.read_bucketed(staged_path, "stg_games", ["game_id"], n)
     paths = {"stg_games": staged_path}
     builders = {"games": models.games, "teams": models.teams, "roster": models.roster, "plays": models.plays}
+    def stage(name: str) -> str:
+        bucket_by = ["game_id"] if name in GAME_BUCKETED else None
+        return store.stage(name, builders[name](staged), bucket_by, n)
+
     try:
-        for name in MODEL_ORDER[1:]:
-            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-            paths[name] = store.stage(name, builders[name](staged), bucket_by, n)
+        # The four writes are independent jobs; submitting them together lets
+        # the scheduler fill idle executors while one job waits on another.
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            staged_paths = dict(zip(MODEL_ORDER[1:], pool.map(stage, MODEL_ORDER[1:])))
     finally:
         store.forget(entry)
+    paths.update(staged_paths)
     return paths
 
 
@@ -180,11 +187,18 @@ def build_models(store: TableStore, game_data: DataFrame) -> DataFrame:
     check fails keeps its previous version.
     """
     paths = stage_models(store, game_data)
-    results = []
-    for name in MODEL_ORDER:
+
+    def check(name: str) -> tuple[bool, int, bool]:
         built = store.read_staged(paths[name])
         contract_ok = not quality.contract_problems(name, built.schema, MODELS[name])
         rows, key_ok = quality.key_summary(built, PRIMARY_KEYS.get(name))
+        return contract_ok, rows, key_ok
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+        checks = dict(zip(MODEL_ORDER, pool.map(check, MODEL_ORDER)))
+    results = []
+    for name in MODEL_ORDER:
+        contract_ok, rows, key_ok = checks[name]
         published = contract_ok and key_ok
         if published:
             bucket_by = ["game_id"] if name in GAME_BUCKETED else None
