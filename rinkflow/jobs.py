@@ -230,7 +230,7 @@ def table_docs(store: TableStore) -> DataFrame:
         table = store.spark.catalog.getTable(f"{store.database}.{name}")
         rows.append((name, 0, None, None, table.description))
         fields = {f.name: f for f in store.read(name).schema.fields}
-        for pos, col in enumerate(store.spark.catalog.listColumns(name, store.database), start=1):
+        for pos, col in enumerate(store.spark.catalog.listColumns(f"{store.database}.{name}"), start=1):
             rows.append((name, pos, col.name, quality.type_name(fields[col.name].dataType), col.description))
     schema = "table_name string, position int, column_name string, data_type string, description string"
     return store.spark.createDataFrame(rows, schema)
