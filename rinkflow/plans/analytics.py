@@ -36,6 +36,58 @@ def play_order(*extra: Column) -> list[Column]:
 
 # Results and standings.
 
+# DuckDB SQL stating finished games' results straight from the raw rows: the
+# game document is the object under `event` when present, else the root.
+GAME_RESULTS_SQL = """
+WITH d AS (
+  SELECT game_id,
+         CASE WHEN json_type(event, '$.event') = 'OBJECT' THEN json_extract(event, '$.event') ELSE json(event) END AS g
+  FROM game_data
+  WHERE coalesce(json_valid(event), false)
+), r AS (
+  SELECT game_id,
+         json_extract_string(g, '$.season') AS season_id,
+         CAST(trim(json_extract_string(g, '$.gameType')) AS INTEGER) AS game_type_id,
+         CAST(regexp_replace(json_extract_string(g, '$.startTimeUTC'), '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP)
+           AS start_time_utc,
+         CAST(trim(json_extract_string(g, '$.awayTeam.id')) AS INTEGER) AS away_team_id,
+         CAST(trim(json_extract_string(g, '$.homeTeam.id')) AS INTEGER) AS home_team_id,
+         CAST(trim(json_extract_string(g, '$.awayTeam.score')) AS INTEGER) AS away_goals,
+         CAST(trim(json_extract_string(g, '$.homeTeam.score')) AS INTEGER) AS home_goals,
+         json_extract_string(g, '$.gameOutcome.lastPeriodType') AS last_period_type
+  FROM d
+  WHERE json_extract_string(g, '$.gameState') IN ('OFF', 'FINAL')
+)
+SELECT *, CASE WHEN away_goals > home_goals THEN away_team_id
+               WHEN home_goals > away_goals THEN home_team_id END AS winner_team_id
+FROM r
+"""
+
+# DuckDB SQL for regular-season standings over those results.
+TEAM_STANDINGS_SQL = """
+WITH results AS (
+""" + GAME_RESULTS_SQL + """
+), sides AS (
+  SELECT season_id, home_team_id AS team_id, away_team_id AS opponent_id, home_goals AS gf, away_goals AS ga,
+         winner_team_id, last_period_type
+  FROM results WHERE game_type_id = 2 AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+  UNION ALL
+  SELECT season_id, away_team_id, home_team_id, away_goals, home_goals, winner_team_id, last_period_type
+  FROM results WHERE game_type_id = 2 AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+)
+SELECT season_id, team_id,
+       count(*) AS games_played,
+       count(*) FILTER (WHERE winner_team_id = team_id) AS wins,
+       count(*) FILTER (WHERE winner_team_id = opponent_id AND (last_period_type IS NULL OR last_period_type = 'REG')) AS losses,
+       count(*) FILTER (WHERE winner_team_id = opponent_id AND last_period_type IN ('OT', 'SO')) AS ot_losses,
+       2 * count(*) FILTER (WHERE winner_team_id = team_id)
+         + count(*) FILTER (WHERE winner_team_id = opponent_id AND last_period_type IN ('OT', 'SO')) AS points,
+       sum(coalesce(gf, 0)) AS goals_for,
+       sum(coalesce(ga, 0)) AS goals_against
+FROM sides
+GROUP BY season_id, team_id
+"""
+
 def game_results(game_data: DataFrame) -> DataFrame:
     """Final score, deciding period and winner of every finished raw game."""
     parsed = J.select_parsed(game_data, F.col("game_id"), J.parse_document("event").alias("_doc"))
