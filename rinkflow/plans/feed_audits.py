@@ -220,6 +220,51 @@ def schedule_changes(schedule_feed: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB SQL for the per-date feed health, stated directly over both feeds.
+DAILY_FEED_HEALTH_SQL = """
+WITH s AS (
+  SELECT request_date, body,
+         status = 200 AND CASE WHEN coalesce(json_valid(body), false)
+                               THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.gameWeek') = 'ARRAY', false)
+                               ELSE false END AS usable
+  FROM schedule_feed
+), per_date AS (
+  SELECT TRY_CAST(request_date AS DATE) AS request_date, count(*) AS schedule_responses,
+         count(*) FILTER (WHERE usable) AS schedule_usable
+  FROM s GROUP BY 1
+), days AS (
+  SELECT request_date, unnest(json_extract(body, '$.gameWeek[*]')) AS day FROM s WHERE usable
+), entries AS (
+  SELECT request_date, unnest(json_extract(day, '$.games[*]')) AS entry
+  FROM days
+  WHERE json_extract_string(day, '$.date') = request_date AND json_type(day, '$.games') = 'ARRAY'
+), listed AS (
+  SELECT DISTINCT TRY_CAST(request_date AS DATE) AS request_date,
+         TRY_CAST(json_extract_string(entry, '$.id') AS BIGINT) AS game_id
+  FROM entries
+  WHERE TRY_CAST(json_extract_string(entry, '$.id') AS BIGINT) IS NOT NULL
+), pbp AS (
+  SELECT game_id, count(*) AS responses,
+         count(*) FILTER (WHERE NOT (status = 200 AND CASE WHEN coalesce(json_valid(body), false)
+                                                         THEN json_type(body) = 'OBJECT' ELSE false END)) AS unusable
+  FROM pbp_feed GROUP BY game_id
+), coverage AS (
+  SELECT l.request_date, count(*) AS games_listed,
+         count(*) FILTER (WHERE p.responses - p.unusable > 0) AS games_with_document,
+         coalesce(sum(p.responses), 0) AS pbp_responses,
+         coalesce(sum(p.unusable), 0) AS pbp_unusable
+  FROM listed l LEFT JOIN pbp p USING (game_id)
+  GROUP BY l.request_date
+)
+SELECT d.request_date, d.schedule_responses, d.schedule_usable,
+       coalesce(c.games_listed, 0) AS games_listed,
+       coalesce(c.games_with_document, 0) AS games_with_document,
+       coalesce(c.pbp_responses, 0) AS pbp_responses,
+       coalesce(c.pbp_unusable, 0) AS pbp_unusable
+FROM per_date d LEFT JOIN coverage c USING (request_date)
+"""
+
+
 def daily_feed_health(schedule_feed: DataFrame, pbp_feed: DataFrame) -> DataFrame:
     """Per requested schedule date: responses, listings and document coverage."""
     sched = classify_schedule(schedule_feed).select(
