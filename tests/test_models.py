@@ -128,3 +128,23 @@ def test_intermediate_operators_agree_with_models(spark, medium_dir):
     sides = runs.team_attributes(spark, medium_dir).drop("game_id", "home").distinct()
     assert sorted(map(tuple, sides.collect()), key=repr) == sorted(map(tuple, runs.teams(spark, medium_dir).collect()), key=repr)
     assert runs.raw_scan(spark, medium_dir).count() == runs.stg_games(spark, medium_dir).count()
+
+
+def test_json_null_sub_document_and_text_codes(spark):
+    built = M.build_all(golden_rows(spark))
+    stg = built["stg_games"].select(
+        "game_id", F.to_json("game_outcome").alias("outcome"), F.col("game_outcome").isNull().alias("sql_null"),
+        F.to_json("clock").alias("clock"),
+    ).collect()
+    for r in stg:
+        assert r.outcome == "null" and r.sql_null is False
+        assert r.clock == '{"running":false}'
+    codes = {r.situation_code for r in built["plays"].collect() if r.situation_code}
+    assert codes == {"0651"}
+
+
+def test_number_text_is_normalised(spark):
+    # Made-up document: a clip id written with a trailing zero decimal.
+    doc = json.dumps({"id": 1, "plays": [{"eventId": 1, "details": {"highlightClip": 1.50}}]})
+    df = spark.createDataFrame([("1", None, doc)], "game_id string, partition_date date, event string")
+    assert M.plays(M.stg_games(df)).collect()[0].highlight_clip == "1.5"
