@@ -498,3 +498,10 @@ def goalie_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return AN.scoring_first_results(_results(spark, data_dir), m["games"], m["plays"])
+
+
+def penalty_box_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rinkflow.plans import penalties
+
+    m = _models(spark, data_dir)
+    return penalties.penalty_box_timeline(m["games"], m["plays"])
