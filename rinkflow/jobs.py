@@ -1,9 +1,9 @@
 """End-to-end jobs: the daily loads, the backfill and the model build.
 
-Each job reads its inputs as DataFrames, computes the whole result lazily and
-writes it once, to a new table version or to named lake objects, so a
-failure part-way publishes nothing and a rerun with the same inputs gives
-the same tables.
+Each job reads its inputs as DataFrames, computes its result lazily and
+writes it to new version folders or to named lake objects before anything is
+published, so a failure part-way publishes nothing and a rerun with the same
+inputs gives the same tables.
 """
 
 from __future__ import annotations
@@ -53,8 +53,9 @@ def upsert_raw_table(store: TableStore, seed: DataFrame | None, new_rows: DataFr
     """Upsert ``new_rows`` into the store's raw table by game_id.
 
     ``seed`` is the current raw table when the store holds none yet; the
-    first load writes it merged with the new rows. Each upsert rewrites only the date partitions that gain
-    or lose rows, so a replay of the same rows rewrites the same partitions.
+    first load writes it merged with the new rows. Later upserts rewrite
+    only the date partitions that gain or lose rows, so a replay of the same
+    rows rewrites the same partitions.
     """
     raw = raw_table(store)
     if raw.exists():
