@@ -16,20 +16,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkflow import jobs
+from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest, quality
 from rinkflow.plans import analytics as AN
 from rinkflow.plans import feed_audits as FA
 from rinkflow.plans import graph as GR
 from rinkflow.plans import learning as ML
+from rinkflow.plans import penalties as PN
 from rinkflow.plans import models as M
 from rinkflow.plans import ratings as RT
 from rinkflow.plans import raw_audits as RA
 from rinkflow.plans.columns import MODELS, PRIMARY_KEYS
 from rinkflow.session import configure, scratch_path
 from rinkflow.sinks.tables import TableStore
+from rinkflow.sources import feeds
 from rinkflow.sources import tables as T
 from rinkflow.streaming import feeds as ST
 
@@ -444,10 +448,6 @@ def model_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game entry of every usable schedule response, with its day."""
-    from pyspark.sql import functions as F
-
-    from rinkflow.sources import feeds
-
     listings = feeds.schedule_listings(_raw(spark, data_dir, "schedule_feed"))
     return listings.select(
         "request_date", "fetched_at", "game_day", "game_id", F.to_json("entry").alias("entry")
@@ -461,17 +461,11 @@ def raw_envelope(spark: SparkSession, data_dir: str, lag_days: int = RAW_TABLE_L
 
 def plays_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each staged game's plays, as JSON text."""
-    from pyspark.sql import functions as F
-
     return M.unnest_plays(_stg(spark, data_dir)).select("game_id", F.to_json("_play").alias("play"))
 
 
 def roster_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each staged game's roster spots, as JSON text."""
-    from pyspark.sql import functions as F
-
-    from rinkflow.functions import json as J
-
     spots = _stg(spark, data_dir).select("game_id", F.explode(J.array("roster_spots")).alias("_spot"))
     return spots.select("game_id", F.to_json("_spot").alias("spot"))
 
@@ -479,8 +473,6 @@ def roster_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven team attributes of both sides of every staged game, before
     the distinct that makes the teams table."""
-    from pyspark.sql import functions as F
-
     sides = M.team_sides(_stg(spark, data_dir), "game_id")
     return sides.select("game_id", "home", *M.team_columns(F.col("team")))
 
@@ -501,7 +493,5 @@ def scoring_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_box_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    from rinkflow.plans import penalties
-
     m = _models(spark, data_dir)
-    return penalties.penalty_box_timeline(m["games"], m["plays"])
+    return PN.penalty_box_timeline(m["games"], m["plays"])
