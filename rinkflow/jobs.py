@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rinkflow.functions.dates import LAKE_LAG_DAYS, RAW_TABLE_LAG_DAYS, lake_object_path
 from rinkflow.operators import ingest, quality
-from rinkflow.plans import models
+from rinkflow.plans import feed_audits, models
 from rinkflow.plans.columns import MODEL_DOCS, MODELS, PRIMARY_KEYS, schema_of
 from rinkflow.sinks import lake
 from rinkflow.sinks.partitioned import PartitionedTable
 from rinkflow.sinks.tables import TableStore
+from rinkflow.sources import http
 
 log = logging.getLogger("rinkflow")
 
@@ -240,8 +241,6 @@ def table_docs(store: TableStore) -> DataFrame:
 def split_feeds(store: TableStore, schedule_feed: DataFrame, pbp_feed: DataFrame) -> DataFrame:
     """Write usable responses of both feeds to their own tables and the rest
     to a quarantine table with one reason each; returns the quarantine."""
-    from rinkflow.plans import feed_audits
-
     sched = feed_audits.classify_schedule(schedule_feed)
     pbp = feed_audits.classify_pbp(pbp_feed)
     raw_cols = ["fetched_at", "status", "body"]
@@ -254,8 +253,6 @@ def fetch_feeds(store: TableStore, dates: DataFrame, base: str) -> tuple[DataFra
     """Fetch the schedules of ``dates`` and the play-by-play of every game
     they list, and stage both as feed tables before anything reads them, so
     a second action never fetches again and a failed fetch writes nothing."""
-    from rinkflow.sources import http
-
     sched = store.read_staged(store.stage("fetched_schedule_feed", http.fetch_schedules(dates, base)))
     games = ingest.scheduled_games(dates, sched).select("game_id")
     pbp = store.read_staged(store.stage("fetched_pbp_feed", http.fetch_play_by_play(games, base)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rinkflow.functions import json as J
-from rinkflow.plans.models import game_document
+from rinkflow.plans.models import game_document, team_columns, team_sides
 
 # Play types by role.
 SHOT_ATTEMPT_TYPES = ["shot-on-goal", "missed-shot", "blocked-shot", "goal"]
@@ -740,8 +740,6 @@ TEAM_ATTRIBUTES = ["common_name", "abbrev", "logo", "dark_logo", "place_name", "
 def team_attribute_history(stg: DataFrame) -> DataFrame:
     """Versions of each team's attributes: one row per maximal run of
     consecutive appearances (in start-time order) with equal attributes."""
-    from rinkflow.plans.models import team_columns, team_sides
-
     a = team_sides(stg, "game_id", "start_time_utc").select(
         "game_id", "start_time_utc", "home", *team_columns(F.col("team"))
     ).filter(F.col("team_id").isNotNull() & F.col("start_time_utc").isNotNull())
