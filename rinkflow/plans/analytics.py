@@ -187,6 +187,56 @@ def game_sides(games: DataFrame) -> DataFrame:
     return games.select("game_id", "start_time_utc", F.inline(sides)).filter(F.col("team_id").isNotNull())
 
 
+# DuckDB SQL for box scores straight from the raw rows: each top-level key
+# at the root first, then under the wrapped game document.
+TEAM_GAME_STATS_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), g AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays,
+    CAST(trim(CASE WHEN json_extract(event, '$.awayTeam') IS NOT NULL THEN json_extract_string(event, '$.awayTeam.id')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.awayTeam.id') END) AS INTEGER) AS away_team_id,
+    CAST(trim(CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract_string(event, '$.homeTeam.id')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.homeTeam.id') END) AS INTEGER) AS home_team_id
+  FROM d
+), p AS (
+  SELECT game_id, unnest(json_extract(plays, '$[*]')) AS play
+  FROM g WHERE json_type(plays) = 'ARRAY'
+), e AS (
+  SELECT game_id,
+         CAST(trim(json_extract_string(play, '$.details.eventOwnerTeamId')) AS INTEGER) AS team_id,
+         json_extract_string(play, '$.typeDescKey') AS kind,
+         CAST(trim(json_extract_string(play, '$.details.duration')) AS INTEGER) AS duration
+  FROM p
+), per AS (
+  SELECT game_id, team_id,
+         count(*) FILTER (WHERE kind = 'goal') AS goals,
+         count(*) FILTER (WHERE kind IN ('shot-on-goal', 'goal')) AS shots_on_goal,
+         count(*) FILTER (WHERE kind = 'missed-shot') AS missed_shots,
+         count(*) FILTER (WHERE kind = 'blocked-shot') AS blocks,
+         count(*) FILTER (WHERE kind = 'hit') AS hits,
+         count(*) FILTER (WHERE kind = 'giveaway') AS giveaways,
+         count(*) FILTER (WHERE kind = 'takeaway') AS takeaways,
+         count(*) FILTER (WHERE kind = 'faceoff') AS faceoff_wins,
+         coalesce(sum(coalesce(duration, 0)) FILTER (WHERE kind = 'penalty'), 0) AS penalty_minutes
+  FROM e WHERE team_id IS NOT NULL GROUP BY game_id, team_id
+), sides AS (
+  SELECT game_id, away_team_id AS team_id FROM g WHERE away_team_id IS NOT NULL
+  UNION ALL
+  SELECT game_id, home_team_id FROM g WHERE home_team_id IS NOT NULL
+)
+SELECT s.game_id, s.team_id,
+       coalesce(goals, 0) AS goals, coalesce(shots_on_goal, 0) AS shots_on_goal,
+       coalesce(missed_shots, 0) AS missed_shots, coalesce(blocks, 0) AS blocks, coalesce(hits, 0) AS hits,
+       coalesce(giveaways, 0) AS giveaways, coalesce(takeaways, 0) AS takeaways,
+       coalesce(faceoff_wins, 0) AS faceoff_wins, coalesce(penalty_minutes, 0) AS penalty_minutes
+FROM sides s LEFT JOIN per USING (game_id, team_id)
+"""
+
+
 def team_game_stats(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Box-score counts per game and team, zero counts included."""
     t = F.col("type_desc_key")
