@@ -432,6 +432,40 @@ def strength_state_goals(games: DataFrame, plays: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("goals"))
 
 
+# DuckDB SQL for the season rollup straight from the raw rows.
+SEASON_ROLLUP_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), g AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays,
+    CASE WHEN json_extract(event, '$.season') IS NOT NULL THEN json_extract_string(event, '$.season')
+         WHEN wrapped THEN json_extract_string(event, '$.event.season') END AS season_id,
+    CAST(trim(CASE WHEN json_extract(event, '$.gameType') IS NOT NULL THEN json_extract_string(event, '$.gameType')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.gameType') END) AS INTEGER) AS game_type_id
+  FROM d
+), p AS (
+  SELECT game_id, season_id,
+         CASE game_type_id WHEN 3 THEN 'Playoffs' WHEN 2 THEN 'Regular Season' WHEN 1 THEN 'Preseason'
+              ELSE 'Unknown' END AS game_type,
+         unnest(json_extract(plays, '$[*]')) AS play
+  FROM g WHERE json_type(plays) = 'ARRAY'
+), x AS (
+  SELECT game_id, season_id, game_type,
+         json_extract_string(play, '$.periodDescriptor.periodType') AS period_type,
+         json_extract_string(play, '$.typeDescKey') AS kind
+  FROM p
+)
+SELECT CASE GROUPING(season_id, game_type, period_type) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS level,
+       season_id, game_type, period_type,
+       count(*) AS plays, count(*) FILTER (WHERE kind = 'goal') AS goals, count(DISTINCT game_id) AS games
+FROM x
+GROUP BY ROLLUP (season_id, game_type, period_type)
+"""
+
+
 def season_rollup(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Plays, goals and games per season, game type and period type, with
     subtotals per (season, game type), per season and overall."""
