@@ -420,6 +420,51 @@ def strength_columns(side: Column, code: Column) -> tuple[Column, Column]:
     return strength, F.when(known, opp_goalie == 0)
 
 
+# DuckDB SQL for goals by strength and empty net straight from the raw rows.
+STRENGTH_STATE_GOALS_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), g AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays,
+    CAST(trim(CASE WHEN json_extract(event, '$.awayTeam') IS NOT NULL THEN json_extract_string(event, '$.awayTeam.id')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.awayTeam.id') END) AS INTEGER) AS away_team_id,
+    CAST(trim(CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract_string(event, '$.homeTeam.id')
+                   WHEN wrapped THEN json_extract_string(event, '$.event.homeTeam.id') END) AS INTEGER) AS home_team_id
+  FROM d
+), p AS (
+  SELECT game_id, away_team_id, home_team_id, unnest(json_extract(plays, '$[*]')) AS play
+  FROM g WHERE json_type(plays) = 'ARRAY'
+), x AS (
+  SELECT CAST(trim(json_extract_string(play, '$.details.eventOwnerTeamId')) AS INTEGER) AS team_id,
+         json_extract_string(play, '$.situationCode') AS code,
+         away_team_id, home_team_id
+  FROM p WHERE json_extract_string(play, '$.typeDescKey') = 'goal'
+), y AS (
+  SELECT team_id, code,
+         CASE WHEN team_id = home_team_id THEN 'home' WHEN team_id = away_team_id THEN 'away' END AS side,
+         coalesce(regexp_full_match(code, '[0-9]{4}'), false) AS valid
+  FROM x
+), z AS (
+  SELECT team_id,
+         CASE WHEN side IS NULL OR NOT valid THEN 'unknown'
+              WHEN (CASE side WHEN 'home' THEN substr(code, 3, 1) ELSE substr(code, 2, 1) END)::INTEGER
+                 > (CASE side WHEN 'home' THEN substr(code, 2, 1) ELSE substr(code, 3, 1) END)::INTEGER THEN 'power_play'
+              WHEN (CASE side WHEN 'home' THEN substr(code, 3, 1) ELSE substr(code, 2, 1) END)::INTEGER
+                 < (CASE side WHEN 'home' THEN substr(code, 2, 1) ELSE substr(code, 3, 1) END)::INTEGER THEN 'short_handed'
+              ELSE 'even' END AS strength,
+         CASE WHEN side IS NULL OR NOT valid THEN NULL
+              ELSE (CASE side WHEN 'home' THEN substr(code, 1, 1) ELSE substr(code, 4, 1) END) = '0' END AS empty_net
+  FROM y
+)
+SELECT team_id, strength, empty_net, count(*) AS goals
+FROM z
+GROUP BY team_id, strength, empty_net
+"""
+
+
 def strength_state_goals(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Goals per team by strength when scored and by empty net."""
     goals = plays.filter(F.col("type_desc_key") == "goal").join(
@@ -715,6 +760,33 @@ def roster_integrity(roster: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB SQL for sweater-number conflicts straight from the raw rows.
+SWEATER_NUMBER_CONFLICTS_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), g AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.rosterSpots') IS NOT NULL THEN json_extract(event, '$.rosterSpots')
+         WHEN wrapped THEN json_extract(event, '$.event.rosterSpots') END AS spots
+  FROM d
+), r AS (
+  SELECT game_id, unnest(json_extract(spots, '$[*]')) AS spot FROM g WHERE json_type(spots) = 'ARRAY'
+), x AS (
+  SELECT game_id,
+         CAST(trim(json_extract_string(spot, '$.teamId')) AS INTEGER) AS team_id,
+         CAST(trim(json_extract_string(spot, '$.playerId')) AS INTEGER) AS player_id,
+         CAST(trim(json_extract_string(spot, '$.sweaterNumber')) AS INTEGER) AS sweater_number
+  FROM r
+)
+SELECT game_id, team_id, sweater_number, count(DISTINCT player_id) AS players
+FROM x
+WHERE team_id IS NOT NULL AND player_id IS NOT NULL AND sweater_number IS NOT NULL
+GROUP BY game_id, team_id, sweater_number
+HAVING count(DISTINCT player_id) >= 2
+"""
+
+
 def sweater_number_conflicts(roster: DataFrame) -> DataFrame:
     """Numbers worn by two or more players of one team in one game."""
     r = roster.filter(F.col("team_id").isNotNull() & F.col("player_id").isNotNull() & F.col("sweater_number").isNotNull())
