@@ -1018,3 +1018,86 @@ def scoring_first_results(results: DataFrame, games: DataFrame, plays: DataFrame
         "games_conceded_first", "wins_conceding_first",
         F.try_divide(F.col("wins_conceding_first"), F.col("games_conceded_first")).alias("win_pct_conceding_first"),
     )
+
+
+# DuckDB SQL over the raw rows: the plays of every game document (each
+# top-level key at the root first, then under the wrapped game document) with
+# the typed play fields the statements below use. Followed by more CTEs.
+RAW_PLAYS_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), g AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays
+  FROM d
+), p AS (
+  SELECT game_id, unnest(json_extract(plays, '$[*]')) AS play FROM g WHERE json_type(plays) = 'ARRAY'
+), plays AS (
+  SELECT game_id,
+         json_extract_string(play, '$.typeDescKey') AS kind,
+         CAST(trim(json_extract_string(play, '$.details.eventOwnerTeamId')) AS INTEGER) AS owner,
+         CAST(trim(json_extract_string(play, '$.details.goalieInNetId')) AS INTEGER) AS goalie,
+         CAST(trim(json_extract_string(play, '$.details.winningPlayerId')) AS INTEGER) AS winner,
+         CAST(trim(json_extract_string(play, '$.details.losingPlayerId')) AS INTEGER) AS loser,
+         CAST(trim(json_extract_string(play, '$.details.xCoord')) AS INTEGER) AS x,
+         CAST(trim(json_extract_string(play, '$.details.yCoord')) AS INTEGER) AS y,
+         CAST(trim(json_extract_string(play, '$.details.duration')) AS INTEGER) AS duration,
+         json_extract_string(play, '$.details.descKey') AS desc_key,
+         json_extract_string(play, '$.details.typeCode') AS details_type_code
+  FROM p
+)
+"""
+
+GOALIE_SAVE_PCT_SQL = RAW_PLAYS_SQL + """
+SELECT goalie AS goalie_id, count(*) AS shots_against, count(*) FILTER (WHERE kind = 'goal') AS goals_against,
+       count(*) - count(*) FILTER (WHERE kind = 'goal') AS saves,
+       (count(*) - count(*) FILTER (WHERE kind = 'goal')) / count(*) AS save_pct
+FROM plays WHERE kind IN ('shot-on-goal', 'goal') AND goalie IS NOT NULL
+GROUP BY goalie
+"""
+
+FACEOFF_WIN_RATES_SQL = RAW_PLAYS_SQL + """
+, sides AS (
+  SELECT winner AS player_id, 1 AS w, 0 AS l FROM plays WHERE kind = 'faceoff' AND winner IS NOT NULL
+  UNION ALL
+  SELECT loser, 0, 1 FROM plays WHERE kind = 'faceoff' AND loser IS NOT NULL
+)
+SELECT player_id, sum(w) AS wins, sum(l) AS losses, sum(w) / (sum(w) + sum(l)) AS win_pct
+FROM sides GROUP BY player_id
+"""
+
+PENALTY_SUMMARY_SQL = RAW_PLAYS_SQL + """
+SELECT owner AS team_id, desc_key, details_type_code, count(*) AS penalties,
+       sum(coalesce(duration, 0)) AS minutes
+FROM plays WHERE kind = 'penalty'
+GROUP BY owner, desc_key, details_type_code
+"""
+
+SHOT_LOCATION_GRID_SQL = RAW_PLAYS_SQL + """
+, m AS (
+  SELECT CASE WHEN x < 0 THEN -x ELSE x END AS mx, CASE WHEN x < 0 THEN -y ELSE y END AS my, kind
+  FROM plays WHERE kind IN ('shot-on-goal', 'missed-shot', 'goal') AND x IS NOT NULL AND y IS NOT NULL
+)
+SELECT CAST(floor(mx / 10) AS INTEGER) AS cell_x, CAST(floor(my / 10) AS INTEGER) AS cell_y,
+       count(*) AS attempts, count(*) FILTER (WHERE kind = 'goal') AS goals,
+       count(*) FILTER (WHERE kind = 'goal') / count(*) AS goal_rate
+FROM m GROUP BY 1, 2
+"""
+
+HEAD_TO_HEAD_SQL = "WITH results AS (" + GAME_RESULTS_SQL + """
+), r AS (
+  SELECT least(home_team_id, away_team_id) AS team_a, greatest(home_team_id, away_team_id) AS team_b,
+         winner_team_id,
+         CASE WHEN home_team_id < away_team_id THEN home_goals ELSE away_goals END AS ga,
+         CASE WHEN home_team_id < away_team_id THEN away_goals ELSE home_goals END AS gb
+  FROM results
+  WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL AND home_team_id <> away_team_id
+)
+SELECT team_a, team_b, count(*) AS games,
+       count(*) FILTER (WHERE winner_team_id = team_a) AS team_a_wins,
+       count(*) FILTER (WHERE winner_team_id = team_b) AS team_b_wins,
+       sum(coalesce(ga, 0)) AS goals_a, sum(coalesce(gb, 0)) AS goals_b
+FROM r GROUP BY team_a, team_b
+"""
