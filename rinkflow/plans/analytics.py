@@ -1101,3 +1101,125 @@ SELECT team_a, team_b, count(*) AS games,
        sum(coalesce(ga, 0)) AS goals_a, sum(coalesce(gb, 0)) AS goals_b
 FROM r GROUP BY team_a, team_b
 """
+
+
+# DuckDB SQL over the raw rows: games (team ids, start time), roster spots
+# and plays with their player references. Followed by more CTEs.
+RAW_GAME_TABLES_SQL = """
+WITH d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped
+  FROM game_data WHERE coalesce(json_valid(event), false)
+), k AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays,
+    CASE WHEN json_extract(event, '$.rosterSpots') IS NOT NULL THEN json_extract(event, '$.rosterSpots')
+         WHEN wrapped THEN json_extract(event, '$.event.rosterSpots') END AS spots,
+    CASE WHEN json_extract(event, '$.awayTeam') IS NOT NULL THEN json_extract_string(event, '$.awayTeam.id')
+         WHEN wrapped THEN json_extract_string(event, '$.event.awayTeam.id') END AS away_text,
+    CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract_string(event, '$.homeTeam.id')
+         WHEN wrapped THEN json_extract_string(event, '$.event.homeTeam.id') END AS home_text,
+    CASE WHEN json_extract(event, '$.startTimeUTC') IS NOT NULL THEN json_extract_string(event, '$.startTimeUTC')
+         WHEN wrapped THEN json_extract_string(event, '$.event.startTimeUTC') END AS start_text
+  FROM d
+), games AS (
+  SELECT game_id, CAST(trim(away_text) AS INTEGER) AS away_team_id, CAST(trim(home_text) AS INTEGER) AS home_team_id,
+         CAST(regexp_replace(start_text, '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS start_time_utc
+  FROM k
+), rs AS (
+  SELECT game_id, unnest(json_extract(spots, '$[*]')) AS spot FROM k WHERE json_type(spots) = 'ARRAY'
+), roster AS (
+  SELECT game_id,
+         CAST(trim(json_extract_string(spot, '$.teamId')) AS INTEGER) AS team_id,
+         CAST(trim(json_extract_string(spot, '$.playerId')) AS INTEGER) AS player_id
+  FROM rs
+), ps AS (
+  SELECT game_id, unnest(json_extract(plays, '$[*]')) AS play FROM k WHERE json_type(plays) = 'ARRAY'
+), plays AS (
+  SELECT game_id,
+         CAST(trim(json_extract_string(play, '$.eventId')) AS INTEGER) AS event_id,
+         json_extract_string(play, '$.typeDescKey') AS kind,
+         CAST(trim(json_extract_string(play, '$.details.duration')) AS INTEGER) AS duration,
+         CAST(trim(json_extract_string(play, '$.details.losingPlayerId')) AS INTEGER) AS losing_player_id,
+         CAST(trim(json_extract_string(play, '$.details.winningPlayerId')) AS INTEGER) AS winning_player_id,
+         CAST(trim(json_extract_string(play, '$.details.hittingPlayerId')) AS INTEGER) AS hitting_player_id,
+         CAST(trim(json_extract_string(play, '$.details.hitteePlayerId')) AS INTEGER) AS hittee_player_id,
+         CAST(trim(json_extract_string(play, '$.details.shootingPlayerId')) AS INTEGER) AS shooting_player_id,
+         CAST(trim(json_extract_string(play, '$.details.goalieInNetId')) AS INTEGER) AS goalie_in_net_id,
+         CAST(trim(json_extract_string(play, '$.details.scoringPlayerId')) AS INTEGER) AS scoring_player_id,
+         CAST(trim(json_extract_string(play, '$.details.assist1PlayerId')) AS INTEGER) AS assist1_player_id,
+         CAST(trim(json_extract_string(play, '$.details.assist2PlayerId')) AS INTEGER) AS assist2_player_id,
+         CAST(trim(json_extract_string(play, '$.details.blockingPlayerId')) AS INTEGER) AS blocking_player_id,
+         CAST(trim(json_extract_string(play, '$.details.committedByPlayerId')) AS INTEGER) AS committed_by_player_id,
+         CAST(trim(json_extract_string(play, '$.details.drawnByPlayerId')) AS INTEGER) AS drawn_by_player_id,
+         CAST(trim(json_extract_string(play, '$.details.servedByPlayerId')) AS INTEGER) AS served_by_player_id,
+         CAST(trim(json_extract_string(play, '$.details.playerId')) AS INTEGER) AS player_id
+  FROM ps
+)
+"""
+
+ROSTER_INTEGRITY_SQL = RAW_GAME_TABLES_SQL + """
+, refs AS (
+  UNPIVOT plays ON losing_player_id, winning_player_id, hitting_player_id, hittee_player_id, shooting_player_id,
+                   goalie_in_net_id, scoring_player_id, assist1_player_id, assist2_player_id, blocking_player_id,
+                   committed_by_player_id, drawn_by_player_id, served_by_player_id, player_id
+  INTO NAME field VALUE ref
+)
+SELECT r.game_id, r.event_id, r.field, r.ref AS player_id
+FROM refs r
+WHERE r.ref IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM roster o WHERE o.game_id = r.game_id AND o.player_id = r.ref)
+"""
+
+TEAM_REST_DAYS_SQL = RAW_GAME_TABLES_SQL + """
+, apps AS (
+  SELECT away_team_id AS team_id, game_id, start_time_utc, false AS home FROM games
+  WHERE start_time_utc IS NOT NULL AND away_team_id IS NOT NULL
+  UNION ALL
+  SELECT home_team_id, game_id, start_time_utc, true FROM games
+  WHERE start_time_utc IS NOT NULL AND home_team_id IS NOT NULL
+), o AS (
+  SELECT *, lag(start_time_utc) OVER (PARTITION BY team_id ORDER BY start_time_utc, game_id, home) AS prev
+  FROM apps
+)
+SELECT team_id, game_id, start_time_utc, home,
+       CAST(date_diff('day', CAST(prev AS DATE), CAST(start_time_utc AS DATE)) - 1 AS INTEGER) AS rest_days,
+       date_diff('day', CAST(prev AS DATE), CAST(start_time_utc AS DATE)) - 1 = 0 AS back_to_back
+FROM o
+"""
+
+PLAYER_GAME_LOG_SQL = RAW_GAME_TABLES_SQL + """
+, listed AS (
+  SELECT game_id, player_id, min(team_id) AS team_id FROM roster WHERE player_id IS NOT NULL GROUP BY 1, 2
+), credits AS (
+  SELECT game_id, scoring_player_id AS player_id, 'goals' AS role, 1 AS amount FROM plays
+  UNION ALL SELECT game_id, assist1_player_id, 'assists', 1 FROM plays
+  UNION ALL SELECT game_id, assist2_player_id, 'assists', 1 FROM plays
+    WHERE assist1_player_id IS NULL OR assist2_player_id <> assist1_player_id
+  UNION ALL SELECT game_id, shooting_player_id, 'shots', 1 FROM plays WHERE kind = 'shot-on-goal'
+  UNION ALL SELECT game_id, scoring_player_id, 'shots', 1 FROM plays WHERE kind = 'goal'
+  UNION ALL SELECT game_id, hitting_player_id, 'hits', 1 FROM plays
+  UNION ALL SELECT game_id, blocking_player_id, 'blocks', 1 FROM plays
+  UNION ALL SELECT game_id, committed_by_player_id, 'penalty_minutes', coalesce(duration, 0) FROM plays
+  UNION ALL SELECT game_id, winning_player_id, 'faceoff_wins', 1 FROM plays
+  UNION ALL SELECT game_id, losing_player_id, 'faceoff_losses', 1 FROM plays
+), per AS (
+  SELECT game_id, player_id,
+         sum(amount) FILTER (WHERE role = 'goals') AS goals,
+         sum(amount) FILTER (WHERE role = 'assists') AS assists,
+         sum(amount) FILTER (WHERE role = 'shots') AS shots,
+         sum(amount) FILTER (WHERE role = 'hits') AS hits,
+         sum(amount) FILTER (WHERE role = 'blocks') AS blocks,
+         sum(amount) FILTER (WHERE role = 'penalty_minutes') AS penalty_minutes,
+         sum(amount) FILTER (WHERE role = 'faceoff_wins') AS faceoff_wins,
+         sum(amount) FILTER (WHERE role = 'faceoff_losses') AS faceoff_losses
+  FROM credits WHERE player_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT l.game_id, l.player_id, l.team_id,
+       coalesce(goals, 0) AS goals, coalesce(assists, 0) AS assists,
+       coalesce(goals, 0) + coalesce(assists, 0) AS points,
+       coalesce(shots, 0) AS shots, coalesce(hits, 0) AS hits, coalesce(blocks, 0) AS blocks,
+       coalesce(penalty_minutes, 0) AS penalty_minutes,
+       coalesce(faceoff_wins, 0) AS faceoff_wins, coalesce(faceoff_losses, 0) AS faceoff_losses
+FROM listed l LEFT JOIN per p USING (game_id, player_id)
+"""
