@@ -1120,11 +1120,14 @@ WITH d AS (
     CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract_string(event, '$.homeTeam.id')
          WHEN wrapped THEN json_extract_string(event, '$.event.homeTeam.id') END AS home_text,
     CASE WHEN json_extract(event, '$.startTimeUTC') IS NOT NULL THEN json_extract_string(event, '$.startTimeUTC')
-         WHEN wrapped THEN json_extract_string(event, '$.event.startTimeUTC') END AS start_text
+         WHEN wrapped THEN json_extract_string(event, '$.event.startTimeUTC') END AS start_text,
+    CASE WHEN json_extract(event, '$.season') IS NOT NULL THEN json_extract_string(event, '$.season')
+         WHEN wrapped THEN json_extract_string(event, '$.event.season') END AS season_id
   FROM d
 ), games AS (
   SELECT game_id, CAST(trim(away_text) AS INTEGER) AS away_team_id, CAST(trim(home_text) AS INTEGER) AS home_team_id,
-         CAST(regexp_replace(start_text, '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS start_time_utc
+         CAST(regexp_replace(start_text, '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS start_time_utc,
+         season_id
   FROM k
 ), rs AS (
   SELECT game_id, unnest(json_extract(spots, '$[*]')) AS spot FROM k WHERE json_type(spots) = 'ARRAY'
@@ -1138,7 +1141,14 @@ WITH d AS (
 ), plays AS (
   SELECT game_id,
          CAST(trim(json_extract_string(play, '$.eventId')) AS INTEGER) AS event_id,
+         CAST(trim(json_extract_string(play, '$.sortOrder')) AS INTEGER) AS sort_order,
+         CAST(trim(json_extract_string(play, '$.periodDescriptor.number')) AS INTEGER) AS period_number,
+         json_extract_string(play, '$.timeInPeriod') AS time_in_period,
          json_extract_string(play, '$.typeDescKey') AS kind,
+         CAST(trim(json_extract_string(play, '$.details.eventOwnerTeamId')) AS INTEGER) AS owner,
+         CAST(trim(json_extract_string(play, '$.details.homeScore')) AS INTEGER) AS home_score,
+         CAST(trim(json_extract_string(play, '$.details.awayScore')) AS INTEGER) AS away_score,
+         CAST(trim(json_extract_string(play, '$.details.scoringPlayerTotal')) AS INTEGER) AS scoring_player_total,
          CAST(trim(json_extract_string(play, '$.details.duration')) AS INTEGER) AS duration,
          CAST(trim(json_extract_string(play, '$.details.losingPlayerId')) AS INTEGER) AS losing_player_id,
          CAST(trim(json_extract_string(play, '$.details.winningPlayerId')) AS INTEGER) AS winning_player_id,
@@ -1160,7 +1170,10 @@ WITH d AS (
 
 ROSTER_INTEGRITY_SQL = RAW_GAME_TABLES_SQL + """
 , refs AS (
-  UNPIVOT plays ON losing_player_id, winning_player_id, hitting_player_id, hittee_player_id, shooting_player_id,
+  UNPIVOT (SELECT game_id, event_id, losing_player_id, winning_player_id, hitting_player_id, hittee_player_id,
+                  shooting_player_id, goalie_in_net_id, scoring_player_id, assist1_player_id, assist2_player_id,
+                  blocking_player_id, committed_by_player_id, drawn_by_player_id, served_by_player_id, player_id
+           FROM plays) ON losing_player_id, winning_player_id, hitting_player_id, hittee_player_id, shooting_player_id,
                    goalie_in_net_id, scoring_player_id, assist1_player_id, assist2_player_id, blocking_player_id,
                    committed_by_player_id, drawn_by_player_id, served_by_player_id, player_id
   INTO NAME field VALUE ref
@@ -1223,3 +1236,51 @@ SELECT l.game_id, l.player_id, l.team_id,
        coalesce(faceoff_wins, 0) AS faceoff_wins, coalesce(faceoff_losses, 0) AS faceoff_losses
 FROM listed l LEFT JOIN per p USING (game_id, player_id)
 """
+
+SCORE_AUDIT_SQL = RAW_GAME_TABLES_SQL + """
+, goals AS (
+  SELECT p.*, g.home_team_id, g.away_team_id FROM plays p JOIN games g USING (game_id) WHERE kind = 'goal'
+), counted AS (
+  SELECT game_id, event_id, sort_order, owner AS team_id, home_score, away_score,
+         CAST(sum(CASE WHEN owner = home_team_id THEN 1 ELSE 0 END) OVER w AS INTEGER) AS home_count,
+         CAST(sum(CASE WHEN owner = away_team_id THEN 1 ELSE 0 END) OVER w AS INTEGER) AS away_count
+  FROM goals
+  WINDOW w AS (PARTITION BY game_id ORDER BY sort_order NULLS LAST, event_id NULLS LAST, owner NULLS LAST,
+               home_score NULLS LAST, away_score NULLS LAST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT game_id, event_id, sort_order, team_id, home_count, away_count,
+       home_score AS copied_home, away_score AS copied_away,
+       coalesce(home_score = home_count AND away_score = away_count, false) AS consistent
+FROM counted
+"""
+
+SEASON_TOTAL_AUDIT_SQL = RAW_GAME_TABLES_SQL + """
+, goals AS (
+  SELECT p.game_id, p.event_id, p.sort_order, p.scoring_player_id, p.scoring_player_total, g.season_id, g.start_time_utc
+  FROM plays p JOIN games g USING (game_id)
+  WHERE p.kind = 'goal' AND p.scoring_player_id IS NOT NULL AND g.start_time_utc IS NOT NULL
+)
+SELECT game_id, event_id, scoring_player_id AS player_id, season_id,
+       CAST(row_number() OVER (PARTITION BY scoring_player_id, season_id
+                               ORDER BY start_time_utc, game_id, sort_order NULLS LAST, event_id NULLS LAST,
+                                        scoring_player_total NULLS LAST) AS INTEGER) AS recount,
+       scoring_player_total AS copied,
+       coalesce(scoring_player_total = row_number() OVER (PARTITION BY scoring_player_id, season_id
+                               ORDER BY start_time_utc, game_id, sort_order NULLS LAST, event_id NULLS LAST,
+                                        scoring_player_total NULLS LAST), false) AS consistent
+FROM goals
+"""
+
+PLAYER_TEAM_MOVES_SQL = RAW_GAME_TABLES_SQL + """
+, listed AS (
+  SELECT DISTINCT r.player_id, r.team_id, r.game_id, g.start_time_utc
+  FROM roster r JOIN games g USING (game_id)
+  WHERE r.player_id IS NOT NULL AND r.team_id IS NOT NULL AND g.start_time_utc IS NOT NULL
+), o AS (
+  SELECT *, lag(team_id) OVER w AS from_team_id, lag(start_time_utc) OVER w AS last_game_before
+  FROM listed WINDOW w AS (PARTITION BY player_id ORDER BY start_time_utc, game_id, team_id)
+)
+SELECT player_id, from_team_id, team_id AS to_team_id, last_game_before, start_time_utc AS first_game_after
+FROM o WHERE from_team_id IS NOT NULL AND from_team_id <> team_id
+"""
