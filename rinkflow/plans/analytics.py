@@ -1284,3 +1284,39 @@ PLAYER_TEAM_MOVES_SQL = RAW_GAME_TABLES_SQL + """
 SELECT player_id, from_team_id, team_id AS to_team_id, last_game_before, start_time_utc AS first_game_after
 FROM o WHERE from_team_id IS NOT NULL AND from_team_id <> team_id
 """
+
+SHOT_GAPS_SQL = RAW_GAME_TABLES_SQL + """
+, shots AS (
+  SELECT p.game_id, p.event_id, p.sort_order, p.period_number,
+         CASE WHEN p.kind = 'blocked-shot' THEN
+              CASE WHEN p.owner = g.home_team_id THEN g.away_team_id WHEN p.owner = g.away_team_id THEN g.home_team_id END
+              ELSE p.owner END AS team_id,
+         CASE WHEN regexp_full_match(p.time_in_period, '[0-9]+:[0-5][0-9]')
+              THEN CAST(split_part(p.time_in_period, ':', 1) AS INTEGER) * 60 + CAST(split_part(p.time_in_period, ':', 2) AS INTEGER)
+         END AS elapsed_seconds
+  FROM plays p LEFT JOIN games g USING (game_id)
+  WHERE p.kind IN ('shot-on-goal', 'missed-shot', 'blocked-shot', 'goal') AND p.owner IS NOT NULL AND p.period_number IS NOT NULL
+)
+SELECT game_id, event_id, period_number, team_id, elapsed_seconds,
+       CAST(elapsed_seconds - lag(elapsed_seconds) OVER (
+         PARTITION BY game_id, period_number, team_id
+         ORDER BY sort_order NULLS LAST, event_id NULLS LAST, elapsed_seconds NULLS LAST) AS INTEGER) AS gap_seconds
+FROM shots
+"""
+
+POINT_STREAKS_SQL = PLAYER_GAME_LOG_SQL.replace(
+    "SELECT l.game_id, l.player_id, l.team_id,", ", log AS (SELECT l.game_id, l.player_id, l.team_id,", 1
+) + """
+), g AS (
+  SELECT l.player_id, l.points, s.start_time_utc, l.game_id,
+         sum(CASE WHEN l.points >= 1 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY l.player_id ORDER BY s.start_time_utc, l.game_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM log l JOIN games s USING (game_id)
+  WHERE s.start_time_utc IS NOT NULL
+)
+SELECT player_id, min(start_time_utc) AS streak_start, max(start_time_utc) AS streak_end,
+       CAST(count(*) AS INTEGER) AS games, sum(points) AS points
+FROM g WHERE points >= 1
+GROUP BY player_id, run
+"""
