@@ -163,3 +163,67 @@ def build_all(game_data: DataFrame) -> dict[str, DataFrame]:
         "roster": roster(stg),
         "plays": plays(stg),
     }
+
+
+# DuckDB SQL stating three models straight from the raw rows (each top-level
+# key at the root first, then under the wrapped game document).
+_RAW_KEYS_SQL = """
+WITH v AS (
+  -- Unreadable documents stay as rows with NULL fields, as in staging.
+  SELECT game_id, CASE WHEN coalesce(json_valid(event), false) THEN event END AS event FROM game_data
+), d AS (
+  SELECT game_id, event, coalesce(json_type(event, '$.event') = 'OBJECT', false) AS wrapped FROM v
+), k AS (
+  SELECT game_id,
+    CASE WHEN json_extract(event, '$.season') IS NOT NULL THEN json_extract_string(event, '$.season')
+         WHEN wrapped THEN json_extract_string(event, '$.event.season') END AS season_id,
+    CASE WHEN json_extract(event, '$.gameType') IS NOT NULL THEN json_extract_string(event, '$.gameType')
+         WHEN wrapped THEN json_extract_string(event, '$.event.gameType') END AS game_type_text,
+    CASE WHEN json_extract(event, '$.startTimeUTC') IS NOT NULL THEN json_extract_string(event, '$.startTimeUTC')
+         WHEN wrapped THEN json_extract_string(event, '$.event.startTimeUTC') END AS start_text,
+    CASE WHEN json_extract(event, '$.awayTeam') IS NOT NULL THEN json_extract(event, '$.awayTeam')
+         WHEN wrapped THEN json_extract(event, '$.event.awayTeam') END AS away_team,
+    CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract(event, '$.homeTeam')
+         WHEN wrapped THEN json_extract(event, '$.event.homeTeam') END AS home_team,
+    CASE WHEN json_extract(event, '$.rosterSpots') IS NOT NULL THEN json_extract(event, '$.rosterSpots')
+         WHEN wrapped THEN json_extract(event, '$.event.rosterSpots') END AS spots
+  FROM d
+)
+"""
+
+GAMES_SQL = _RAW_KEYS_SQL + """
+SELECT game_id, season_id,
+       CAST(trim(game_type_text) AS INTEGER) AS game_type_id,
+       CASE CAST(trim(game_type_text) AS INTEGER) WHEN 3 THEN 'Playoffs' WHEN 2 THEN 'Regular Season'
+            WHEN 1 THEN 'Preseason' ELSE 'Unknown' END AS game_type,
+       CAST(regexp_replace(start_text, '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS start_time_utc,
+       CAST(trim(json_extract_string(away_team, '$.id')) AS INTEGER) AS away_team_id,
+       CAST(trim(json_extract_string(home_team, '$.id')) AS INTEGER) AS home_team_id
+FROM k
+"""
+
+ROSTER_SQL = _RAW_KEYS_SQL + """
+, r AS (SELECT game_id, unnest(json_extract(spots, '$[*]')) AS spot FROM k WHERE json_type(spots) = 'ARRAY')
+SELECT game_id,
+       CAST(trim(json_extract_string(spot, '$.teamId')) AS INTEGER) AS team_id,
+       CAST(trim(json_extract_string(spot, '$.playerId')) AS INTEGER) AS player_id,
+       json_extract_string(spot, '$.firstName.default') AS first_name,
+       json_extract_string(spot, '$.lastName.default') AS last_name,
+       CAST(trim(json_extract_string(spot, '$.sweaterNumber')) AS INTEGER) AS sweater_number,
+       json_extract_string(spot, '$.positionCode') AS position_code,
+       json_extract_string(spot, '$.headshot') AS headshot_url
+FROM r
+"""
+
+TEAMS_SQL = _RAW_KEYS_SQL + """
+, sides AS (SELECT away_team AS team FROM k UNION ALL SELECT home_team FROM k)
+SELECT DISTINCT
+       CAST(trim(json_extract_string(team, '$.id')) AS INTEGER) AS team_id,
+       json_extract_string(team, '$.commonName.default') AS common_name,
+       json_extract_string(team, '$.abbrev') AS abbrev,
+       json_extract_string(team, '$.logo') AS logo,
+       json_extract_string(team, '$.darkLogo') AS dark_logo,
+       json_extract_string(team, '$.placeName.default') AS place_name,
+       json_extract_string(team, '$.placeNameWithPreposition.default') AS place_name_with_preposition
+FROM sides
+"""
