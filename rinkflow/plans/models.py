@@ -186,7 +186,9 @@ WITH v AS (
     CASE WHEN json_extract(event, '$.homeTeam') IS NOT NULL THEN json_extract(event, '$.homeTeam')
          WHEN wrapped THEN json_extract(event, '$.event.homeTeam') END AS home_team,
     CASE WHEN json_extract(event, '$.rosterSpots') IS NOT NULL THEN json_extract(event, '$.rosterSpots')
-         WHEN wrapped THEN json_extract(event, '$.event.rosterSpots') END AS spots
+         WHEN wrapped THEN json_extract(event, '$.event.rosterSpots') END AS spots,
+    CASE WHEN json_extract(event, '$.plays') IS NOT NULL THEN json_extract(event, '$.plays')
+         WHEN wrapped THEN json_extract(event, '$.event.plays') END AS plays
   FROM d
 )
 """
@@ -227,3 +229,24 @@ SELECT DISTINCT
        json_extract_string(team, '$.placeNameWithPreposition.default') AS place_name_with_preposition
 FROM sides
 """
+
+
+def _play_column_sql(c: Col) -> str:
+    if c.name == "game_id":
+        return "game_id"
+    if c.name == "game_play_id":
+        return (
+            "md5(game_id || '-' || coalesce(json_extract_string(play, '$.eventId'), "
+            f"'{J.SURROGATE_KEY_NULL}')) AS game_play_id"
+        )
+    text = f"json_extract_string(play, '$.{c.source}')"
+    if c.dtype == "int":
+        return f"CAST(trim({text}) AS INTEGER) AS {c.name}"
+    return f"{text} AS {c.name}"
+
+
+PLAYS_SQL = _RAW_KEYS_SQL + """
+, p AS (SELECT game_id, unnest(json_extract(plays, '$[*]')) AS play FROM k WHERE json_type(plays) = 'ARRAY')
+SELECT """ + ",\n       ".join(_play_column_sql(c) for c in PLAYS) + """
+FROM p
+"""
