@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkflow.session import scratch_path
+
 #: Text bytes a block holds on average; one task handles a few blocks in turn.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 #: Most parts that a block's keys are split over.
 MOST_PARTS = 65_536
 
@@ -34,7 +36,14 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     return docs.select("doc_id", text.alias("text"), block.alias("block")), blocks
 
 
-def chunks(texts: pa.ChunkedArray, most: int = 3_000_000):
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once and read back from shared storage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def chunks(texts: pa.ChunkedArray, most: int = 1_500_000):
     """Runs of consecutive texts of about ``most`` bytes: (first row, texts)."""
     start, size, run = 0, 0, []
     for i, text in enumerate(texts.to_pylist()):

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack_keys, slices, unpack_keys
+from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack_keys, slices, stored, unpack_keys
 from rinkflow.llm.text import WordHashes, hash_words, mix, words_of
-from rinkflow.session import configure, scratch_path
+from rinkflow.session import configure
 
 DEPTH = 6
 #: Stands before each text and ends it; UTF-8 never holds this byte.
@@ -222,7 +222,7 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
     Repeated rows are scored, and counted, as often as they occur; other
     columns are not read. An empty table gives no rows.
     """
-    spark = configure(docs.sparkSession)
+    configure(docs.sparkSession)
     blocks, n = in_blocks(docs)
     parts = min(4 * n, MOST_PARTS)  # there are no more pairs of latest bytes
 
@@ -244,9 +244,7 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
         types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["block", "kind", "part", "keys"])
 
-    path = scratch_path(spark, "context-tree")
-    blocks.groupBy("block").applyInArrow(ask, ASKED_SCHEMA).write.parquet(path)
-    asked = spark.read.parquet(path)
+    asked = stored(blocks.groupBy("block").applyInArrow(ask, ASKED_SCHEMA), "context-tree")
     sums = (
         asked.groupBy("kind", "part").applyInArrow(_summed, TOP_SCHEMA)
         .groupBy("latest", "node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted", "tokens", "words")))
