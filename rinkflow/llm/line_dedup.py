@@ -19,8 +19,6 @@ from rinkflow.session import configure
 
 #: Lines with fewer words are repeats only when equal.
 LEAST_WORDS = 9
-#: One edit leaves this many words alone at the start or at the end of such lines.
-END_WORDS = 4
 WHOLE, WITHOUT, REPLACED = 0, 1, 2
 
 
@@ -35,13 +33,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    """One row per distinct line: hash, where it first stands, and hashes of its ends if it is long enough."""
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
-    head, tail = (F.xxhash64(F.substring_index("line", " ", n), F.lit(n)) for n in (END_WORDS, -END_WORDS))
-    return (
-        lines.select("hash", "at", F.when(spaces >= LEAST_WORDS - 1, F.array(head, tail)).alias("ends"))
-        .groupBy("hash").agg(F.min("at").alias("first"), F.any_value("ends").alias("ends"))
-    )
+    """One row per distinct line: hash, where it first stands, and hashes of its ends if it is long enough.
+
+    One edit leaves the first or the last m words of a line alone, if it has
+    over 2 m. So lines one edit apart share such an end, with m the greatest
+    power of two that the shorter line allows. The longer one may have the
+    next power; it gives the ends for both.
+    """
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
+    power = lambda n: F.pow(F.lit(2), F.floor(F.log2((n - 1) / 2))).cast("int")
+    line = lines.select("hash", "at", "line", words.alias("words")).withColumn("ends", F.array(power(F.col("words")), power(F.greatest(F.col("words") - 1, F.lit(3)))))
+    hashed = "transform(array_distinct(ends), m -> array(xxhash64(substring_index(line, ' ', m), m), xxhash64(substring_index(line, ' ', -m), -m)))"
+    ends = F.when(F.col("words") >= LEAST_WORDS, F.flatten(F.expr(hashed)))
+    return line.select("hash", "at", ends.alias("ends")).groupBy("hash").agg(F.min("at").alias("first"), F.any_value("ends").alias("ends"))
 
 
 def _common(a: Column, b: Column) -> Column:

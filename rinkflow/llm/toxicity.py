@@ -23,7 +23,7 @@ from rinkflow.llm.text import words_of
 from rinkflow.session import configure
 
 #: Labelled texts that a model is fitted on at most, of each kind.
-MOST_TOXIC, MOST_ORDINARY = 2_500, 10_000
+MOST_TOXIC, MOST_ORDINARY = 2_000, 6_000
 #: One labelled text of so many calibrates; the others train the dictionaries.
 CALIBRATES = 4
 MARGINS = (0.2, 0.3, 0.4, 0.5)
