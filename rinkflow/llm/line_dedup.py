@@ -26,7 +26,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: where it stands, the line, and its hash."""
     return (
         docs.select("place", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select(F.struct("place.*", "pos").alias("at"), F.trim("line").alias("line"))
+        .select(F.struct("place.doc_id", "pos", "place.text_hash").alias("at"), F.trim("line").alias("line"))
         .where("line != ''")
         .withColumn("hash", F.xxhash64("line"))
     )
@@ -80,14 +80,16 @@ def _variants(texts: DataFrame) -> DataFrame:
     return keyed.select("hash", "first", F.explode(F.array(without, replaced, whole)).alias("v")).where("v is not null").select("hash", "first", "v.*")
 
 
-def _near_repeats(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashes of the distinct lines that are one edit from an earlier one."""
+def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """Hashes of the distinct lines that are one edit from an earlier one; ``docs`` has place and text."""
     by_end = distinct.select("hash", F.explode("ends").alias("end"))
     shared = by_end.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("end")
     candidates = by_end.join(shared, "end", "left_semi").select("hash").distinct()
-    firsts = distinct.select("hash", "first").join(candidates, "hash", "left_semi")
-    texts = lines.join(firsts.select("hash", F.col("first").alias("at")), ["hash", "at"]).dropDuplicates(["hash"])
-    texts = stored(texts.select("hash", F.col("at").alias("first"), F.split("line", " ").alias("words")), "near-lines")
+    firsts = distinct.join(candidates, "hash", "left_semi").select(
+        F.struct("first.doc_id", "first.text_hash").alias("place"), F.struct("first.doc_id", "first.pos").alias("first"), "hash"
+    )
+    line = F.trim(F.element_at(F.split("text", "\n"), F.col("first.pos") + 1))
+    texts = docs.join(firsts, "place").select("hash", "first", F.split(line, " ").alias("words")).dropDuplicates(["hash"])
 
     variants = _variants(texts)
     mine = F.struct("first", "hash")
@@ -116,24 +118,25 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     alike. A text whose lines all repeat becomes empty; NULL stays NULL.
     """
     configure(docs.sparkSession)
-    place = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.select(place.alias("place"), F.struct("*").alias("doc"))
-    lines = _lines(docs.select(place.alias("place"), "text"))
+    place = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("place")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    keyed = docs.select(place, "text", *([F.struct(*others).alias("others")] if others else []))
+    lines = _lines(keyed)
     distinct = stored(_distinct(lines), "distinct-lines")
-    near = _near_repeats(distinct, lines).withColumn("near", F.lit(True))
+    near = _near_repeats(distinct, keyed.select("place", "text")).withColumn("near", F.lit(True))
     judged = distinct.select("hash", "first").join(near, "hash", "left")
     repeats = (
         lines.select("hash", "at").join(judged, "hash").where("near or at > first")
         .groupBy(F.struct("at.doc_id", "at.text_hash").alias("place")).agg(F.collect_set("at.pos").alias("gone"))
     )
-    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
-    same = keyed["place"].eqNullSafe(repeats["place"])
-    return keyed.join(repeats, same, "left").select(
-        *(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns)
-    )
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    columns = {
+        "doc_id": F.col("place.doc_id"), "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(left),
+        **{c: F.col("others").getField(c) for c in others},
+    }
+    return keyed.join(repeats, "place", "left").select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier line of the corpus."""
-    return dedup_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "text")
+    return dedup_lines(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
