@@ -93,12 +93,11 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 
     variants = _variants(texts)
     mine = F.struct("first", "hash")
-    earliest = variants.groupBy("key").agg(
-        *(F.min(F.when(F.col("side") == side, mine)).alias(f"e{side}") for side in (WHOLE, WITHOUT, REPLACED))
-    )
-    other = F.when(F.col("side") == WHOLE, F.col(f"e{WITHOUT}")).when(F.col("side") == WITHOUT, F.col(f"e{WHOLE}")).otherwise(F.col(f"e{REPLACED}"))
+    on_key = Window.partitionBy("key")
+    least = {side: F.min(F.when(F.col("side") == side, mine)).over(on_key) for side in (WHOLE, WITHOUT, REPLACED)}
+    partner = F.when(F.col("side") == WHOLE, least[WITHOUT]).when(F.col("side") == WITHOUT, least[WHOLE]).otherwise(least[REPLACED])
     pairs = (
-        variants.join(earliest, "key").withColumn("other", other).where("other.first < first")
+        variants.select("hash", "first", partner.alias("other")).where("other.first < first")
         .select("hash", F.col("other.hash").alias("earlier")).distinct()
     )
     words = texts.select("hash", "words")
