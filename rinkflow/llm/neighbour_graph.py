@@ -22,10 +22,11 @@ from rinkflow.session import configure
 SHARD_ROWS = 4_000
 DEGREE = 32
 BEAM = 64
+STARTS = 48
 RELAX = 1.2
 BATCH = 400
 
-SHARD_SCHEMA = "dims int, shard long, start int, copies array<array<long>>, data binary, graph binary"
+SHARD_SCHEMA = "dims int, shard long, copies array<array<long>>, data binary, graph binary"
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -35,15 +36,22 @@ def squared(data: np.ndarray, ids: np.ndarray, points: np.ndarray) -> np.ndarray
     return np.where(ids >= 0, np.einsum("ijk,ijk->ij", gap, gap), np.inf)
 
 
-def beam_search(data: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, width: int) -> np.ndarray:
-    """The ``width`` nearest ids that greedy searches for all queries reach, nearest first; -1 where there are fewer."""
+def beam_search(data: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` nearest ids that greedy searches for all queries reach, nearest first; -1 where there are fewer.
+
+    Searches start from the nearest of STARTS vectors spread over the shard, so
+    that clusters without edges between them are all in reach.
+    """
     n = len(queries)
+    starts = np.unique(np.linspace(0, len(data) - 1, STARTS).astype(int))
     beam = np.full((n, width), -1)
-    beam[:, 0] = start
+    beam[:, : len(starts)] = starts
     far = squared(data, beam, queries)
+    order = np.argsort(far, 1)
+    beam, far = np.take_along_axis(beam, order, 1), np.take_along_axis(far, order, 1)
     done = np.zeros((n, width), bool)
     seen = np.zeros((n, len(data)), bool)
-    seen[:, start] = True
+    seen[:, starts] = True
     while True:
         waiting = ~done & (beam >= 0)
         rows = np.flatnonzero(waiting.any(1))
@@ -80,17 +88,16 @@ def prune(data: np.ndarray, points: np.ndarray, candidates: np.ndarray) -> np.nd
     return kept
 
 
-def build_graph(data: np.ndarray) -> tuple[np.ndarray, int]:
-    """Neighbours of each vector, and the vector where searches start."""
+def build_graph(data: np.ndarray) -> np.ndarray:
+    """Up to DEGREE neighbours of each vector; -1 where there are fewer."""
     n, random = len(data), np.random.default_rng(7)
-    start = int(((data - data.mean(0)) ** 2).sum(1).argmin())
     graph = np.full((n, DEGREE), -1)
     if n > 1:
         graph[:, : DEGREE // 2] = random.integers(0, n, (n, DEGREE // 2))
     order = random.permutation(n)
     for at in range(0, n, BATCH):
         points = order[at : at + BATCH]
-        found = beam_search(data, graph, start, data[points], BEAM)
+        found = beam_search(data, graph, data[points], BEAM)
         graph[points] = prune(data, points, np.concatenate([found, graph[points]], 1))
         source, target = np.repeat(points, DEGREE), graph[points].ravel()
         source, target = source[target >= 0], target[target >= 0]
@@ -106,16 +113,16 @@ def build_graph(data: np.ndarray) -> tuple[np.ndarray, int]:
             graph[ends[~full]] = joined[~full, :DEGREE]
             for few in np.array_split(np.flatnonzero(full), full.sum() // BATCH + 1):
                 graph[ends[few]] = prune(data, ends[few], joined[few])
-    return graph.astype(np.int32), start
+    return graph.astype(np.int32)
 
 
 def build_index(vectors: DataFrame, k: int) -> DataFrame:
     """Shards of (vec_id, vector) rows, each with its vectors, the ids of their copies, and a graph."""
     def build(key: tuple, table: pa.Table) -> pa.Table:
         data = matrix(table["vector"], np.float64)
-        graph, start = build_graph(data.astype(np.float32))
+        graph = build_graph(data.astype(np.float32))
         return pa.table({
-            "dims": pa.array([data.shape[1]], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int64()), "start": pa.array([start], pa.int32()),
+            "dims": pa.array([data.shape[1]], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int64()),
             "copies": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
             "data": pa.array([data.tobytes()], pa.binary()), "graph": pa.array([graph.tobytes()], pa.binary()),
         })
@@ -146,7 +153,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 graph = np.frombuffer(row["graph"], np.int32).reshape(len(data), -1)
                 ids = np.frombuffer(row["ids"], np.int64)
                 points = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-                beam = beam_search(data.astype(np.float32), graph, row["start"], points.astype(np.float32), max(BEAM, 2 * k))
+                beam = beam_search(data.astype(np.float32), graph, points.astype(np.float32), max(BEAM, 2 * k))
                 far = np.sqrt(squared(data, beam, points))
                 order = np.argsort(far, 1)[:, : k + 1]
                 found = [
