@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack_keys, slices, stored, unpack_keys
+from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack, pack_keys, slices, stored, unpack, unpack_keys
 from rinkflow.llm.text import WordHashes, hash_words, mix, words_of
 from rinkflow.session import configure
 
-DEPTH = 6
+DEPTH = 5
 #: Stands before each text and ends it; UTF-8 never holds this byte.
 EDGE = b"\xff"
 STRINGS, WORDS = 0, 1
@@ -106,6 +106,23 @@ def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarr
     return values[np.searchsorted(known, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
 
 
+def block_keys(texts: pa.ChunkedArray, trains: np.ndarray, parts: int) -> dict[int, tuple[np.ndarray, ...]]:
+    """For byte strings and words: a block's distinct keys by part, their training counts, and the parts."""
+    found, known = {STRINGS: [], WORDS: []}, WordHashes()
+    for first, some in chunks(texts):
+        words = [words_of(t) for t in some]
+        for kind, (keys, counts) in ((STRINGS, byte_strings(words)), (WORDS, text_words(words, known))):
+            found[kind].append(tally(keys, np.repeat(trains[first : first + len(some)], counts)))
+    sorted_ = {}
+    for kind, lists in found.items():
+        keys, counts = merged(np.concatenate([k for k, _ in lists]), np.concatenate([c for _, c in lists]))
+        owner = keys >> np.uint64(8 * (DEPTH - 1)) if kind == STRINGS else keys
+        part = (mix(owner) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        sorted_[kind] = keys[order], counts[order], part[order]
+    return sorted_
+
+
 class Subtree:
     """The context tree from depth 2 on, over distinct byte strings grouped by their two latest bytes."""
 
@@ -228,19 +245,10 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         trains = np.array([not is_held_out(d, folds) for d in table["doc_id"].to_pylist()])
-        found, known = {STRINGS: [], WORDS: []}, WordHashes()
-        for first, texts in chunks(table["text"]):
-            words = [words_of(t) for t in texts]
-            for kind, (keys, counts) in ((STRINGS, byte_strings(words)), (WORDS, text_words(words, known))):
-                found[kind].append(tally(keys, np.repeat(trains[first : first + len(texts)], counts)))
-        rows = []
-        for kind, lists in found.items():
-            keys, counts = merged(np.concatenate([k for k, _ in lists]), np.concatenate([c for _, c in lists]))
-            owner = keys >> np.uint64(8 * (DEPTH - 1)) if kind == STRINGS else keys
-            part = (mix(owner) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            keys, counts = keys[order], counts[order]
-            rows += [(key[0].as_py(), kind, p, pack_keys(keys[a:b], counts[a:b])) for p, a, b in slices(part[order])]
+        rows = [
+            (key[0].as_py(), kind, p, pack_keys(keys[a:b], counts[a:b]))
+            for kind, (keys, counts, part) in block_keys(table["text"], trains, parts).items() for p, a, b in slices(part)
+        ]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["block", "kind", "part", "keys"])
 
@@ -257,18 +265,17 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         lists, keys, counts = _gathered(table)
         values = counts if key[0].as_py() == WORDS else log10_chances(keys, counts, top).astype(np.float32)
-        packed = [pack_keys(own, values[np.searchsorted(keys, own)]) for own, _ in lists]
+        packed = [pack(values[np.searchsorted(keys, own)]) for own, _ in lists]
         return table.drop_columns("keys").append_column("answer", pa.array(packed, pa.binary()))
 
     def score_block(table: pa.Table, answers: pa.Table) -> pa.Table:
         values: dict = {STRINGS: [], WORDS: []}
-        for kind, packed in zip(answers["kind"].to_pylist(), answers["answer"].to_pylist(), strict=True):
-            values[kind].append(unpack_keys(packed))
+        for kind, _, packed in sorted(zip(*(answers[c].to_pylist() for c in ("kind", "part", "answer")), strict=True)):
+            values[kind].append(unpack(packed)[0].to_numpy())
         sorted_ = {}
-        for kind, lists in values.items():
-            keys, found = np.concatenate([k for k, _ in lists]), np.concatenate([v for _, v in lists])
+        for kind, (keys, _, _) in block_keys(table["text"], np.zeros(len(table), bool), parts).items():
             order = np.argsort(keys)
-            sorted_[kind] = keys[order], found[order]
+            sorted_[kind] = keys[order], np.concatenate(values[kind])[order]
         out, known = [], WordHashes()
         for _, texts in chunks(table["text"]):
             split = [words_of(t) for t in texts]

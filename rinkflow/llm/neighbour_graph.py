@@ -88,12 +88,19 @@ def prune(data: np.ndarray, points: np.ndarray, candidates: np.ndarray) -> np.nd
     return kept
 
 
+def once(ids: np.ndarray) -> np.ndarray:
+    """Each row's distinct ids, then -1."""
+    ids = -np.sort(-ids, 1)
+    ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+    return -np.sort(-ids, 1)
+
+
 def build_graph(data: np.ndarray) -> np.ndarray:
     """Up to DEGREE neighbours of each vector; -1 where there are fewer."""
     n, random = len(data), np.random.default_rng(7)
     graph = np.full((n, DEGREE), -1)
     if n > 1:
-        graph[:, : DEGREE // 2] = random.integers(0, n, (n, DEGREE // 2))
+        graph[:, : DEGREE // 2] = once(random.integers(0, n, (n, DEGREE // 2)))
     order = random.permutation(n)
     for at in range(0, n, BATCH):
         points = order[at : at + BATCH]
@@ -107,8 +114,7 @@ def build_graph(data: np.ndarray) -> np.ndarray:
         if len(ends):
             back = np.full((len(ends), counts.max()), -1)
             back[np.repeat(np.arange(len(ends)), counts), np.arange(len(target)) - np.repeat(first, counts)] = source
-            joined = np.concatenate([graph[ends], back], 1)
-            joined = np.take_along_axis(joined, np.argsort(joined < 0, 1, kind="stable"), 1)
+            joined = once(np.concatenate([graph[ends], back], 1))
             full = (joined >= 0).sum(1) > DEGREE
             graph[ends[~full]] = joined[~full, :DEGREE]
             for few in np.array_split(np.flatnonzero(full), full.sum() // BATCH + 1):
