@@ -147,9 +147,10 @@ def ingest_to_lake(
 GAME_BUCKETED = {"stg_games", "games", "roster", "plays"}
 
 
-def model_buckets(store: TableStore) -> int:
-    """Bucket count of the game-keyed models: the session's shuffle width."""
-    return int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+def model_buckets(store: TableStore, name: str) -> int:
+    """Bucket count of a game-keyed model: that of the published table, which
+    every later version must keep, or the session's shuffle width at first."""
+    return store.bucket_count(name) or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stage_models(store: TableStore, game_data: DataFrame) -> dict[str, str]:
@@ -160,14 +161,14 @@ def stage_models(store: TableStore, game_data: DataFrame) -> dict[str, str]:
     as bucketed files keeps its partitioning and the bucketed writes of
     games, roster and plays need no further shuffle.
     """
-    n = model_buckets(store)
+    n = model_buckets(store, "stg_games")
     staged_path = store.stage("stg_games", models.stg_games(game_data), ["game_id"], n)
     staged, entry = store.read_bucketed(staged_path, "stg_games", ["game_id"], n)
     paths = {"stg_games": staged_path}
     builders = {"games": models.games, "teams": models.teams, "roster": models.roster, "plays": models.plays}
     def stage(name: str) -> str:
         bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-        return store.stage(name, builders[name](staged), bucket_by, n)
+        return store.stage(name, builders[name](staged), bucket_by, model_buckets(store, name))
 
     try:
         # The four writes are independent jobs; submitting them together lets
@@ -204,7 +205,7 @@ def build_models(store: TableStore, game_data: DataFrame) -> DataFrame:
         published = contract_ok and key_ok
         if published:
             bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-            store.publish(name, paths[name], MODELS[name], MODEL_DOCS[name], bucket_by, model_buckets(store))
+            store.publish(name, paths[name], MODELS[name], MODEL_DOCS[name], bucket_by, model_buckets(store, name))
         else:
             log.warning("model %s not published (contract_ok=%s, key_ok=%s)", name, contract_ok, key_ok)
         results.append((name, rows, contract_ok, key_ok, published))
@@ -221,7 +222,7 @@ def store_descriptions(store: TableStore) -> None:
         if not store.exists(name):
             empty = store.spark.createDataFrame([], schema_of(MODELS[name]))
             bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-            n = model_buckets(store)
+            n = model_buckets(store, "stg_games")
             store.publish(name, store.stage(name, empty, bucket_by, n), MODELS[name], MODEL_DOCS[name], bucket_by, n)
 
 

@@ -79,6 +79,8 @@ def pagerank(
         y = y.select("node", "y")
         if row["d"] / row["t"] < tolerance / 2:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
@@ -103,7 +105,7 @@ def undirected_assist_edges(plays: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, steps_per_round: int = 4, max_rounds: int = 10000) -> DataFrame:
+def connected_components(edges: DataFrame, steps_per_round: int = 4) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation.
 
     ``edges`` holds (a, b) in both directions. Each step gives every node the
@@ -128,14 +130,13 @@ def connected_components(edges: DataFrame, steps_per_round: int = 4, max_rounds:
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
 
-    for _ in range(max_rounds):
+    while True:
         for _ in range(steps_per_round - 1):
             labels = step(labels).select("node", "label")
         new = step(labels).checkpoint(eager=True)
         labels = new.select("node", "label")
         if new.filter(F.col("label") != F.col("old")).isEmpty():
-            break
-    return labels
+            return labels
 
 
 def assist_components(plays: DataFrame) -> DataFrame:

@@ -393,7 +393,10 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return ST.read_stream(spark, data_dir, name, f"{name}.parquet")
+    path = T.table_path(data_dir, name)
+    if spark.read.schema(T.SCHEMAS[name]).parquet(path).inputFiles()[0].endswith(f"/{name}.parquet"):
+        return ST.read_stream(spark, data_dir, name, f"{name}.parquet")
+    return ST.read_stream(spark, path, name, "*.parquet")
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

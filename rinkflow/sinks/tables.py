@@ -40,6 +40,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def bucket_count(self, name: str) -> int | None:
+        """Buckets that the published table ``name`` was created with, if any."""
+        if not self.exists(name):
+            return None
+        row = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Num Buckets'").first()
+        return int(row["data_type"]) if row else None
+
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -67,35 +67,13 @@ SCHEMAS = {
 }
 
 
-# Tables whose rows carry whole JSON documents.
-DOCUMENT_TABLES = {"schedule_feed", "pbp_feed", "game_data"}
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow scan of large documents one partition per core.
-
-    A raw file of a few row groups scans as one or two tasks, which leaves
-    the JSON parsing on one core. When the scan already has at least as many
-    partitions as the cluster has cores (the normal case for big inputs),
-    the frame is returned unchanged and no shuffle is added.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as is.
-        return df
-    return df.repartition(cores) if narrow else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in DOCUMENT_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def trigger_log(spark: SparkSession, data_dir: str) -> DataFrame:
