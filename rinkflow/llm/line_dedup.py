@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.window import Window
 
 from rinkflow.llm.blocks import stored
@@ -19,7 +18,8 @@ from rinkflow.session import configure
 
 #: Lines with fewer words are repeats only when equal.
 LEAST_WORDS = 9
-WHOLE, WITHOUT, REPLACED = 0, 1, 2
+#: Stands for the place of the word left out where a variant is the whole line.
+WHOLE = -1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,44 +61,54 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def _variants(texts: DataFrame) -> DataFrame:
-    """(key, side, hash, first) of each variant of the lines (hash, first, words).
+    """(key, i, hash): each line of ``texts`` without its word i, and whole with i = WHOLE.
 
-    A variant's hash is the exclusive or of its words' hashes, each taken with
+    A variant's key is the exclusive or of its words' hashes, each taken with
     its place, so running values give all variants of a line in one pass.
     """
     line = Window.partitionBy("hash")
     so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    word = texts.select("hash", "first", F.posexplode("words").alias("i", "word")).select(
-        "hash", "first", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
+    word = texts.select("hash", F.posexplode("words").alias("i", "word")).select(
+        "hash", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
     )
     before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
     after = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    keyed = word.select("hash", "first", "i", before.bitwiseXOR(after).alias("rest"), F.bit_xor("here").over(line).alias("all"))
-    as_key = lambda key, side: F.struct(key.alias("key"), F.lit(side).alias("side"))
-    without, replaced = as_key(F.col("rest"), WITHOUT), as_key(F.xxhash64("rest", "i"), REPLACED)
-    whole = F.when(F.col("i") == 0, as_key(F.col("all"), WHOLE))
-    return keyed.select("hash", "first", F.explode(F.array(without, replaced, whole)).alias("v")).where("v is not null").select("hash", "first", "v.*")
+    keyed = word.select("hash", "i", before.bitwiseXOR(after).alias("rest"), F.bit_xor("here").over(line).alias("all"))
+    without = F.struct(F.col("rest").alias("key"), "i")
+    whole = F.when(F.col("i") == 0, F.struct(F.col("all").alias("key"), F.lit(WHOLE).alias("i")))
+    return keyed.select("hash", F.explode(F.array(without, whole)).alias("v")).where("v is not null").select("v.*", "hash")
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """Hashes of the distinct lines that are one edit from an earlier one; ``docs`` has place and text."""
+    """Hashes of the distinct lines that are one edit from an earlier one; ``docs`` has place and text.
+
+    A line matches another's variant when that one has a word more, and two
+    variants without the same place match when that word was replaced. Most
+    keys belong to one line only, so they are counted before anything else is
+    sent along with them.
+    """
     by_end = distinct.select("hash", F.explode("ends").alias("end"))
-    shared = by_end.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("end")
+    shared = by_end.groupBy("end").count().where("count > 1")
     candidates = by_end.join(shared, "end", "left_semi").select("hash").distinct()
     firsts = distinct.join(candidates, "hash", "left_semi").select(
         F.struct("first.doc_id", "first.text_hash").alias("place"), F.struct("first.doc_id", "first.pos").alias("first"), "hash"
     )
     line = F.trim(F.element_at(F.split("text", "\n"), F.col("first.pos") + 1))
     texts = docs.join(firsts, "place").select("hash", "first", F.split(line, " ").alias("words")).dropDuplicates(["hash"])
+    texts = stored(texts, "candidate-lines")
 
     variants = _variants(texts)
-    mine = F.struct("first", "hash")
-    on_key = Window.partitionBy("key")
-    least = {side: F.min(F.when(F.col("side") == side, mine)).over(on_key) for side in (WHOLE, WITHOUT, REPLACED)}
-    partner = F.when(F.col("side") == WHOLE, least[WITHOUT]).when(F.col("side") == WITHOUT, least[WHOLE]).otherwise(least[REPLACED])
+    met = variants.join(variants.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    met = stored(met.join(texts.select("hash", F.struct("first", "hash").alias("mine")), "hash").select("key", "i", "mine"), "equal-variants")
+    is_whole = F.col("i") == WHOLE
+    by_place = met.groupBy("key", "i").agg(F.min("mine").alias("replaced"))
+    by_key = by_place.groupBy("key").agg(
+        F.min(F.when(is_whole, F.col("replaced"))).alias("whole"), F.min(F.when(~is_whole, F.col("replaced"))).alias("without")
+    )
+    partners = F.array("replaced", F.when(is_whole, F.col("without")).otherwise(F.col("whole")))
     pairs = (
-        variants.select("hash", "first", partner.alias("other")).where("other.first < first")
-        .select("hash", F.col("other.hash").alias("earlier")).distinct()
+        met.join(by_place, ["key", "i"]).join(by_key, "key").select("mine", F.explode(partners).alias("other"))
+        .where("other.first < mine.first").select("mine.hash", F.col("other.hash").alias("earlier")).distinct()
     )
     words = texts.select("hash", "words")
     return (
