@@ -19,6 +19,9 @@ SURROGATE_KEY_NULL = "_dbt_utils_surrogate_key_null_"
 TRUE_SPELLINGS = ["true", "t", "yes", "on", "1"]
 FALSE_SPELLINGS = ["false", "f", "no", "off", "0"]
 
+# Follows a document's text where it must be the only value.
+END_MARKER = "end of document"
+
 # Labels of the game type codes.
 GAME_TYPE_LABELS = {1: "Preseason", 2: "Regular Season", 3: "Playoffs"}
 UNKNOWN_GAME_TYPE = "Unknown"
@@ -33,6 +36,18 @@ def parse_document(text: Column | str) -> Column:
     return F.try_parse_json(_c(text))
 
 
+def parse_only_document(text: Column | str) -> Column:
+    """Text that is one JSON value and nothing else to VARIANT, else NULL.
+
+    Parsers stop at the end of the first value. So the text is read as the
+    first element of an array that a marker closes: text after the value
+    either breaks the array or leaves the marker out of second place.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{END_MARKER}"]')))
+    is_marked = lambda a: F.try_variant_get(a, "$[1]", "string") == END_MARKER
+    return F.transform(F.array(marked), lambda a: F.when(is_marked(a), F.variant_get(a, "$[0]", "variant")))[0]
+
+
 def is_json_object(text: Column | str, doc: Column | str) -> Column:
     """True when ``text`` parsed (into ``doc``) and is a JSON object."""
     return _c(doc).isNotNull() & _c(text).rlike(r"^\s*\{")

@@ -848,13 +848,41 @@ def shot_distance_quantiles(plays: DataFrame, accuracy: int = 10000) -> DataFram
 POWER_PLAY_PENALTY_MINUTES = [2, 4, 5]
 
 
+def is_power_play_goal(side: Column, code: Column) -> Column:
+    """Whether the scoring side had more skaters, not counting one who replaced its goalie."""
+    away_goalie, away, home, home_goalie = (F.substring(code, i, 1).try_cast("int") for i in (1, 2, 3, 4))
+    away, home = away - (1 - away_goalie), home - (1 - home_goalie)
+    more = F.when(side == "home", home > away).when(side == "away", away > home)
+    return F.coalesce(code.rlike(r"^\d{4}$") & more, F.lit(False))
+
+
+def uncancelled_penalties(plays: DataFrame) -> DataFrame:
+    """Penalties that leave a team short-handed.
+
+    Penalties of one length that both teams take at the same moment cancel
+    each other, one for one.
+    """
+    taken = plays.filter(
+        (F.col("type_desc_key") == "penalty") & F.col("duration").isin(POWER_PLAY_PENALTY_MINUTES)
+        & F.col("event_owner_team_id").isNotNull()
+    )
+    moment = ["game_id", "period_number", "time_in_period", "duration"]
+    together, team = Window.partitionBy(*moment), Window.partitionBy(*moment, "event_owner_team_id")
+    others = F.count(F.lit(1)).over(together) - F.count(F.lit(1)).over(team)
+    return taken.withColumn("_nth", F.row_number().over(team.orderBy("duration"))).withColumn("_others", others).filter(
+        "_nth > _others"
+    ).drop("_nth", "_others")
+
+
 def power_play_conversion(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Power-play opportunities, goals and conversion per team, with the
     matching penalty-kill record.
 
     An opportunity is a minor, double-minor or major penalty taken by the
-    opponent (the penalty's event owner); a power-play goal is a goal scored
-    while the scoring side has more skaters on the ice (situation code).
+    opponent (the penalty's event owner), unless a penalty of the same length
+    that the team itself took at the same moment cancels it; a power-play goal
+    is a goal scored with more skaters on the ice (situation code), not
+    counting one who replaced the goalie.
     """
     g = games.select("game_id", "home_team_id", "away_team_id")
     p = plays.join(g, "game_id")
@@ -862,12 +890,9 @@ def power_play_conversion(games: DataFrame, plays: DataFrame) -> DataFrame:
     opponent = F.when(owner == F.col("home_team_id"), F.col("away_team_id")).when(
         owner == F.col("away_team_id"), F.col("home_team_id")
     )
-    penalties = p.filter(
-        (F.col("type_desc_key") == "penalty") & F.col("duration").isin(POWER_PLAY_PENALTY_MINUTES)
-    ).select(owner.alias("penalized"), opponent.alias("advantaged"))
+    penalties = uncancelled_penalties(p).select(owner.alias("penalized"), opponent.alias("advantaged"))
     side = scoring_side(owner, F.col("home_team_id"), F.col("away_team_id"))
-    strength, _ = strength_columns(side, F.col("situation_code"))
-    pp_goals = p.filter((F.col("type_desc_key") == "goal") & (strength == "power_play")).select(
+    pp_goals = p.filter((F.col("type_desc_key") == "goal") & is_power_play_goal(side, F.col("situation_code"))).select(
         owner.alias("scorer"), opponent.alias("conceder")
     )
     opp = penalties.groupBy(F.col("advantaged").alias("team_id")).agg(F.count(F.lit(1)).alias("pp_opportunities"))

@@ -4,8 +4,10 @@ Penalty lengths of 2, 4 and 5 minutes put the penalised team (the penalty's
 event owner) short-handed from the penalty's time. A goal scored against a
 short-handed team while it has fewer skaters (a power-play goal, from the
 situation code) ends its earliest-expiring minor; during a double minor it
-ends the running two-minute half. Majors run their full length. Overlapping
-penalties of one team merge into one short-handed span.
+ends the running two-minute half. Majors run their full length. Equal
+penalties that both teams take at the same moment cancel each other.
+Overlapping penalties of one team merge into one short-handed span, and every
+span ends with the game.
 
 Times are game seconds on a 20-minute grid per period
 (``(period - 1) * 1200 + elapsed``). The goal rules need the game's events
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 
 from rinkflow.plans import analytics as AN
 
-# Penalty lengths, in minutes, that leave a team short-handed.
-SHORT_HANDED_MINUTES = [2, 4, 5]
 PERIOD_SECONDS = 1200
+REGULAR_PERIODS = 3
 
 SPANS = (
     "game_id string, team_id int, span_start int, span_end int, seconds int, "
@@ -33,7 +34,8 @@ SPANS = (
 def timeline_events(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Penalties that leave a team short-handed and power-play goals, with
     game seconds: game_id, kind, team_id (penalised or scored against), at,
-    minutes."""
+    minutes, game_end (end of the last regular period, or the last play of
+    overtime; a shootout is not playing time)."""
     g = games.select("game_id", "home_team_id", "away_team_id")
     p = plays.join(g, "game_id")
     owner = F.col("event_owner_team_id")
@@ -42,14 +44,18 @@ def timeline_events(games: DataFrame, plays: DataFrame) -> DataFrame:
     )
     at = (F.col("period_number") - 1) * PERIOD_SECONDS + AN.elapsed_seconds(F.col("time_in_period"))
     side = AN.scoring_side(owner, F.col("home_team_id"), F.col("away_team_id"))
-    strength, _ = AN.strength_columns(side, F.col("situation_code"))
-    penalties = p.filter(
-        (F.col("type_desc_key") == "penalty") & F.col("duration").isin(SHORT_HANDED_MINUTES)
-    ).select("game_id", F.lit("penalty").alias("kind"), owner.alias("team_id"), at.alias("at"), F.col("duration").alias("minutes"))
-    goals = p.filter((F.col("type_desc_key") == "goal") & (strength == "power_play")).select(
+    scored = (F.col("type_desc_key") == "goal") & AN.is_power_play_goal(side, F.col("situation_code"))
+    penalties = AN.uncancelled_penalties(p).select(
+        "game_id", F.lit("penalty").alias("kind"), owner.alias("team_id"), at.alias("at"), F.col("duration").alias("minutes")
+    )
+    goals = p.filter(scored).select(
         "game_id", F.lit("goal").alias("kind"), other.alias("team_id"), at.alias("at"), F.lit(None).cast("int").alias("minutes")
     )
-    return penalties.unionByName(goals).filter(F.col("team_id").isNotNull() & F.col("at").isNotNull())
+    events = penalties.unionByName(goals).filter(F.col("team_id").isNotNull() & F.col("at").isNotNull())
+    period = F.col("period_number")
+    ends = F.when(period <= REGULAR_PERIODS, period * PERIOD_SECONDS).otherwise(at)
+    played = p.filter(~F.col("period_type").eqNullSafe("SO")).groupBy("game_id").agg(F.max(ends).alias("game_end"))
+    return events.join(played, "game_id")
 
 
 def _game_spans(pdf):
@@ -57,7 +63,7 @@ def _game_spans(pdf):
     import pandas as pd
 
     out = []
-    game_id = pdf["game_id"].iloc[0]
+    game_id, game_end = pdf["game_id"].iloc[0], int(pdf["game_end"].iloc[0])
     for team, events in pdf.groupby("team_id"):
         events = events.sort_values(["at", "kind"], ascending=[True, False], kind="mergesort")
         active = []  # [start, end, minutes, ended_by_goal]
@@ -76,6 +82,7 @@ def _game_spans(pdf):
                 first[3] = True
         spans = []
         for start, end, _, by_goal in sorted(active):
+            end = min(end, game_end)
             if end <= start:
                 continue
             if spans and start <= spans[-1][1]:

@@ -98,3 +98,14 @@ def test_with_keys_adds_and_replaces(spark):
     import json
 
     assert json.loads(out) == {"id": 5, "partition_date": "2024-10-01", "event": {"plays": []}}
+
+
+def test_only_one_json_value_counts_as_a_document(spark):
+    # Made-up bodies, some cut off or with text after the object.
+    bodies = {
+        '{"a":1}': "1", ' {"a":1,"a":2} \n': "2", '{"a":1} trailing': None, '{"a":1}{"b":2}': None,
+        '{"a":1},{"b":2}': None, '{"a":1}]': None, '{"a":': None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select("body", J.text(J.parse_only_document("body"), "$.a").alias("a")).collect()
+    assert {r.body: r.a for r in got} == bodies
