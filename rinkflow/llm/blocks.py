@@ -21,6 +21,8 @@ from rinkflow.session import scratch_path
 BLOCK_BYTES = 8_000_000
 #: Most parts that a block's keys are split over.
 MOST_PARTS = 65_536
+#: Makes Spark delete a query's shuffle files as soon as it ends.
+DROPS_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -37,10 +39,18 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, computed once and read back from shared storage."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The rows of ``df``, computed once and read back from shared storage.
+
+    The shuffle files behind them go at once: nothing reads them again.
+    """
+    spark = df.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(DROPS_SHUFFLES, "false")
+    spark.conf.set(DROPS_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROPS_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def chunks(texts: pa.ChunkedArray, most: int = 1_500_000):
@@ -80,6 +90,24 @@ def unpack_keys(data: bytes) -> list[np.ndarray]:
     return [np.cumsum(steps, dtype=np.uint64), *others]
 
 
+def pack_strings(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """One or more sorted byte strings, held as numbers, and counts below 2**32: all first bytes, then all second ones, and so on.
+
+    Neighbours share their high bytes, and the low ones are plain text, so
+    this takes less room than steps do.
+    """
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(-1, a.itemsize).T).ravel() for a in (keys, counts.astype(np.uint32))]
+    data = np.concatenate(planes).tobytes()
+    return len(keys).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_strings(data: bytes) -> list[np.ndarray]:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 12 * n, "zstd", asbytes=True), np.uint8)
+    keys, counts = (np.ascontiguousarray(p.reshape(-1, n).T).ravel() for p in (planes[: 8 * n], planes[8 * n :]))
+    return [keys.view(np.uint64), counts.view(np.uint32).astype(np.int64)]
+
+
 def slices(part: np.ndarray):
     """(part, start, end) of each run of equal values."""
     if len(part):

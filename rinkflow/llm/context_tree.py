@@ -20,14 +20,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack, pack_keys, slices, stored, unpack, unpack_keys
+from rinkflow.llm.blocks import (
+    MOST_PARTS,
+    chunks,
+    in_blocks,
+    pack,
+    pack_keys,
+    pack_strings,
+    slices,
+    stored,
+    unpack,
+    unpack_keys,
+    unpack_strings,
+)
 from rinkflow.llm.text import WordHashes, hash_words, mix, words_of
 from rinkflow.session import configure
 
-DEPTH = 5
+DEPTH = 6
 #: Stands before each text and ends it; UTF-8 never holds this byte.
 EDGE = b"\xff"
 STRINGS, WORDS = 0, 1
+PACKS, UNPACKS = (pack_strings, pack_keys), (unpack_strings, unpack_keys)
 HALF = np.log(0.5)
 #: Counts as a word that ends each text.
 END_WORD = np.uint64(0)
@@ -207,14 +220,14 @@ def log10_chances(keys: np.ndarray, counts: np.ndarray, top: Top) -> np.ndarray:
     return total
 
 
-def _gathered(table: pa.Table) -> tuple[list, np.ndarray, np.ndarray]:
+def _gathered(kind: int, table: pa.Table) -> tuple[list, np.ndarray, np.ndarray]:
     """A part's lists as sent, and their distinct keys with summed counts."""
-    lists = [unpack_keys(x) for x in table["keys"].to_pylist()]
+    lists = [UNPACKS[kind](x) for x in table["keys"].to_pylist()]
     return lists, *merged(np.concatenate([k for k, _ in lists]), np.concatenate([c for _, c in lists]))
 
 
 def _summed(key: tuple, table: pa.Table) -> pa.Table:
-    _, keys, counts = _gathered(table)
+    _, keys, counts = _gathered(key[0].as_py(), table)
     if key[0].as_py() == WORDS:
         rows = [(-1, -1, 0.0, 0.0, 0.0, int(counts.sum()), int((counts > 0).sum()))]
     else:
@@ -246,24 +259,22 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         trains = np.array([not is_held_out(d, folds) for d in table["doc_id"].to_pylist()])
         rows = [
-            (key[0].as_py(), kind, p, pack_keys(keys[a:b], counts[a:b]))
+            (key[0].as_py(), kind, p, PACKS[kind](keys[a:b], counts[a:b]))
             for kind, (keys, counts, part) in block_keys(table["text"], trains, parts).items() for p, a, b in slices(part)
         ]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["block", "kind", "part", "keys"])
 
     asked = stored(blocks.groupBy("block").applyInArrow(ask, ASKED_SCHEMA), "context-tree")
-    sums = (
-        asked.groupBy("kind", "part").applyInArrow(_summed, TOP_SCHEMA)
-        .groupBy("latest", "node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted", "tokens", "words")))
-        .toPandas()
-    )
+    summed = asked.groupBy("kind", "part").applyInArrow(_summed, TOP_SCHEMA)
+    columns = [F.sum(c).alias(c) for c in ("zeros", "ones", "weighted", "tokens", "words")]
+    sums = stored(summed.groupBy("latest", "node").agg(*columns), "context-tree-top").toPandas()
     tokens, words = (int(sums[c].sum()) for c in ("tokens", "words"))
     nodes = sums[sums.node >= 0]
     top = Top(*(nodes[c].to_numpy() for c in ("latest", "node", "zeros", "ones", "weighted")))
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
-        lists, keys, counts = _gathered(table)
+        lists, keys, counts = _gathered(key[0].as_py(), table)
         values = counts if key[0].as_py() == WORDS else log10_chances(keys, counts, top).astype(np.float32)
         packed = [pack(values[np.searchsorted(keys, own)]) for own, _ in lists]
         return table.drop_columns("keys").append_column("answer", pa.array(packed, pa.binary()))

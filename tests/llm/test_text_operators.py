@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from rinkflow.llm import byte_bpe, context_tree, line_dedup, mixing, near_dedup, repeated_text, toxicity
+from rinkflow.llm.blocks import pack_strings, unpack_strings
 from rinkflow.llm.page_text import page_text, visible_text
 
 from .rows import SCHEMA, odd_documents, words
@@ -140,6 +142,21 @@ def test_context_tree_probabilities_add_up_and_beat_word_counts(spark):
     assert {r.n_tokens for r in rows if r.doc_id in (None, 900)} == {1}
 
 
+def test_context_tree_remembers_six_bytes(spark):
+    # Made-up words: their last byte follows from the one six places before it.
+    chance = random.Random(3)
+    texts = [(i, " ".join(chance.choice(("pmmmmmp", "rmmmmmr")) for _ in range(200))) for i in range(100)]
+    rows = context_tree.score(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    held = [r.score / r.n_tokens for r in rows if r.held_out]
+    assert held and np.mean(held) > 1.3 * np.log10(0.5)
+
+
+def test_packed_strings_come_back():
+    keys, counts = np.array([0, 7, 2**55 + 1, 2**64 - 1], np.uint64), np.array([0, 1, 2**31, 2**32 - 1])
+    for n in (1, 4):
+        assert [a.tolist() for a in unpack_strings(pack_strings(keys[:n], counts[:n]))] == [keys[:n].tolist(), counts[:n].tolist()]
+
+
 def test_log_gamma():
     assert np.exp(context_tree.log_gamma(np.array([0.5, 1.0, 5.0]))) == pytest.approx([np.pi**0.5, 1, 24])
 
