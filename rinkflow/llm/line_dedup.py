@@ -16,8 +16,10 @@ from pyspark.sql.window import Window
 from rinkflow.llm.blocks import stored
 from rinkflow.session import configure
 
-#: Lines with fewer words are repeats only when equal.
+#: In lines with fewer words, a changed word says more, so less of it may differ.
 LEAST_WORDS = 9
+#: Such a line may differ in one part of so many, by characters.
+SHORT_PARTS = 4
 #: Stands for the place of the word left out where a variant is the whole line.
 WHOLE = -1
 
@@ -33,7 +35,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    """One row per distinct line: hash, where it first stands, and hashes of its ends if it is long enough.
+    """One row per distinct line: hash, where it first stands, whether it is short, and hashes of its ends if it isn't much so.
 
     One edit leaves the first or the last m words of a line alone, if it has
     over 2 m. So lines one edit apart share such an end, with m the greatest
@@ -44,8 +46,11 @@ def _distinct(lines: DataFrame) -> DataFrame:
     power = lambda n: F.pow(F.lit(2), F.floor(F.log2((n - 1) / 2))).cast("int")
     line = lines.select("hash", "at", "line", words.alias("words")).withColumn("ends", F.array(power(F.col("words")), power(F.greatest(F.col("words") - 1, F.lit(3)))))
     hashed = "transform(array_distinct(ends), m -> array(xxhash64(substring_index(line, ' ', m), m), xxhash64(substring_index(line, ' ', -m), -m)))"
-    ends = F.when(F.col("words") >= LEAST_WORDS, F.flatten(F.expr(hashed)))
-    return line.select("hash", "at", ends.alias("ends")).groupBy("hash").agg(F.min("at").alias("first"), F.any_value("ends").alias("ends"))
+    ends = F.when(F.col("words") >= LEAST_WORDS - 1, F.flatten(F.expr(hashed)))
+    short = (F.col("words") < LEAST_WORDS).alias("short")
+    return line.select("hash", "at", ends.alias("ends"), short).groupBy("hash").agg(
+        F.min("at").alias("first"), F.any_value("ends").alias("ends"), F.any_value("short").alias("short")
+    )
 
 
 def _common(a: Column, b: Column) -> Column:
@@ -65,18 +70,29 @@ def _variants(texts: DataFrame) -> DataFrame:
 
     A variant's key is the exclusive or of its words' hashes, each taken with
     its place, so running values give all variants of a line in one pass.
+
+    A short line leaves out a word, or the rest of it after a beginning or
+    before an end, only where that is a small part of the line. So all lines
+    that share a key are repeats of its earliest one, and no pair is missed.
     """
     line = Window.partitionBy("hash")
     so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    word = texts.select("hash", F.posexplode("words").alias("i", "word")).select(
-        "hash", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
+    most = F.floor(F.length(F.array_join("words", " ")) / SHORT_PARTS).cast("int")
+    most = F.when(F.size("words") < LEAST_WORDS, most).alias("most")
+    pieces = F.expr("""
+        if(most is null, array(0L), concat(if(length(word) <= most, array(0L), array()), flatten(transform(
+            if(word = '', array(), sequence(greatest(length(word) - most, 1), length(word))),
+            n -> array(xxhash64(left(word, n), i, 'start'), xxhash64(right(word, n), i, 'end'))))))
+    """).alias("pieces")
+    word = texts.select("hash", most, F.posexplode("words").alias("i", "word")).select(
+        "hash", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"), pieces
     )
     before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
     after = F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    keyed = word.select("hash", "i", before.bitwiseXOR(after).alias("rest"), F.bit_xor("here").over(line).alias("all"))
-    without = F.struct(F.col("rest").alias("key"), "i")
+    keyed = word.select("hash", "i", "pieces", before.bitwiseXOR(after).alias("rest"), F.bit_xor("here").over(line).alias("all"))
+    without = F.transform("pieces", lambda piece: F.struct(F.col("rest").bitwiseXOR(piece).alias("key"), F.col("i").alias("i")))
     whole = F.when(F.col("i") == 0, F.struct(F.col("all").alias("key"), F.lit(WHOLE).alias("i")))
-    return keyed.select("hash", F.explode(F.array(without, whole)).alias("v")).where("v is not null").select("v.*", "hash")
+    return keyed.select("hash", F.explode(F.concat(without, F.array(whole))).alias("v")).where("v is not null").select("v.*", "hash")
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
@@ -89,7 +105,7 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """
     by_end = distinct.select("hash", F.explode("ends").alias("end"))
     shared = by_end.groupBy("end").count().where("count > 1")
-    candidates = by_end.join(shared, "end", "left_semi").select("hash").distinct()
+    candidates = by_end.join(shared, "end", "left_semi").select("hash").union(distinct.where("short").select("hash")).distinct()
     firsts = distinct.join(candidates, "hash", "left_semi").select(
         F.struct("first.doc_id", "first.text_hash").alias("place"), F.struct("first.doc_id", "first.pos").alias("first"), "hash"
     )
@@ -120,8 +136,10 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with repeated lines taken out of ``text``.
 
-    A line goes if an earlier one has the same words, or has LEAST_WORDS words
-    or more and differs by one. Earlier means a smaller doc_id (NULL first),
+    A line goes if an earlier one has the same words or differs by one. If the
+    longer of the two has under LEAST_WORDS words, the differing words, apart
+    from a common beginning or end, must also be at most one in SHORT_PARTS of
+    their lines' characters. Earlier means a smaller doc_id (NULL first),
     then a higher place in the text. Words are what single spaces separate; spaces
     around a line don't count; blank lines stay. Rows repeated whole count as one document and are cut
     alike. A text whose lines all repeat becomes empty; NULL stays NULL.

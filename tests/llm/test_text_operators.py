@@ -88,13 +88,31 @@ def test_removed_bytes_are_those_of_repeated_strings(docs):
 def _one_edit(a: list[str], b: list[str]) -> bool:
     if a == b:
         return True
-    if min(len(a), len(b)) < line_dedup.LEAST_WORDS or abs(len(a) - len(b)) > 1:
+    if abs(len(a) - len(b)) > 1:
         return False
-    cut = lambda w: {tuple(w[:i] + w[i + 1 :]) for i in range(len(w))}
+    any_word = max(len(a), len(b)) >= line_dedup.LEAST_WORDS
+    room = lambda w: len(" ".join(w)) // line_dedup.SHORT_PARTS
     if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+        differ = [(x, y) for x, y in zip(a, b, strict=True) if x != y]
+        if len(differ) > 1:
+            return False
+        x, y = differ[0]
+        same = max(len(os.path.commonprefix([x, y])), len(os.path.commonprefix([x[::-1], y[::-1]])))
+        return any_word or len(x) - same <= room(a) and len(y) - same <= room(b)
     long, short = (a, b) if len(a) > len(b) else (b, a)
-    return tuple(short) in cut(long)
+    return any(long[:i] + long[i + 1 :] == short and (any_word or len(w) <= room(long)) for i, w in enumerate(long))
+
+
+def test_short_lines_go_like_long_ones_unless_unrelated(spark):
+    chance = random.Random(4)
+    lines = [
+        "The enre of eain enesed of.", "The enre of ndly enesed of.", "The anhely eran.", "The, anhely eran.", "Mit und.", "Keitschung und.",
+        "Onelle", "Onelle.", "Viré.", "a b c d e f g h", "a b c d e f g h longword", "The anhely eran. |", "This is ofthonreating", "This is ofthonreating,",
+    ] + [" ".join(chance.choice(("ab", "abc", "b", "abcdefgh", "abcdefxh", "|")) for _ in range(chance.randint(1, 6))) for _ in range(300)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    gone = {i for i, line in enumerate(lines) if any(_one_edit(line.split(" "), e.split(" ")) for e in lines[:i])}
+    assert {1, 3, 7, 10, 11, 13} == {i for i in gone if i < 14}
+    assert {r.doc_id for r in got if not r.text} == gone
 
 
 def test_lines_one_edit_from_an_earlier_line_go(spark):
