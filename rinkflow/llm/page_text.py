@@ -48,6 +48,8 @@ ENDS = {
 }
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
 CELL_GAP = "  "
+#: Start tags that leave an open head open.
+IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
 
 
 @dataclass
@@ -123,7 +125,14 @@ class Page:
         self.hiding = self.keeps_space = 0
         self.hidden_names: set[str] = set()
 
+    def end_head(self) -> None:
+        """Both </head> and <body> may be left out: whatever can't stand in a head ends it."""
+        if self.open and self.open[-1].name == "head":
+            self.close_to(len(self.open) - 1)
+
     def text(self, raw: str) -> None:
+        if raw.strip():
+            self.end_head()
         if self.hiding or not raw or self.open and self.open[-1].name in ("table", "tr", "thead", "tbody", "tfoot") and not raw.strip():
             return
         text = html.unescape(raw)
@@ -144,6 +153,8 @@ class Page:
         return "hidden" in found or bool(HIDDEN_STYLE.search(found.get("style", ""))) or bool(names & self.hidden_names)
 
     def start(self, name: str, attributes: str) -> None:
+        if name not in IN_HEAD:
+            self.end_head()
         if name in BLOCK and self.in_scope("p"):
             self.end("p")
         ended, holders = ENDS.get(name, (set(), set()))

@@ -208,6 +208,12 @@ def test_page_text_layout():
     assert visible_text("") == "" and visible_text("<div>" * 5000 + "deep") == "deep" and visible_text("a < b <") == "a < b <"
 
 
+def test_text_after_a_head_without_end_tag_shows():
+    assert visible_text("<head><title>T</title><p>Text") == "Text"
+    assert visible_text("<head> <meta charset=utf-8><title>T</title> Bare <b>text</b>") == "Bare text"
+    assert visible_text("<html><head><title>T</title></head><body>Text") == "Text"
+
+
 def test_empty_tables(spark, ranks_path):
     docs = spark.createDataFrame([], SCHEMA)
     for result in (
