@@ -22,11 +22,14 @@ TOKEN = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S
 )
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.I)
+CSS_SKIPPED = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"|'[^'\n]*'""", re.S)
+LENGTH = r"(\d*\.?\d+)(px|r?em|)"
+#: A bound on the screen's size: min-width:9px, or 9px<=width<=99px with either end left out.
+SIZE_BOUND = re.compile(rf"(min|max)-(width|height):{LENGTH}|(?:{LENGTH}([<>]=?))?(width|height)(?:([<>]=?){LENGTH})?")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INVISIBLE = set("head title script style template noscript datalist object iframe svg math select textarea audio video canvas".split())
+INVISIBLE = set("head title script style template noscript datalist object iframe audio video canvas".split())
 RAW = set("script style title textarea iframe noscript".split())
 BLOCK = set(
     "address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup "
@@ -44,14 +47,63 @@ ENDS = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 }
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
 CELL_GAP = "  "
+#: Parts of drawings and formulas that aren't drawn where they stand.
+UNDRAWN = {"svg": set("defs desc metadata symbol clippath mask marker pattern".split()), "math": {"annotation", "annotation-xml"}}
+#: The screen that pages are laid out for, in pixels, and what else holds for it.
+SCREEN = {"width": 1280, "height": 800}
+SCREEN_HAS = set("color hover hover:hover any-hover:hover pointer:fine any-pointer:fine orientation:landscape prefers-color-scheme:light".split())
 #: Start tags that leave an open head open.
 IN_HEAD = set("base basefont bgsound link meta title script style template noscript noframes".split())
 
 
+def _has(feature: str) -> bool:
+    """Whether a media feature such as ``min-width: 600px`` holds for the screen."""
+    feature = "".join(feature.split())
+    if not (bound := SIZE_BOUND.fullmatch(feature)):
+        return feature in SCREEN_HAS
+    end, side, size, unit, low, low_unit, low_sign, range_side, high_sign, high, high_unit = bound.groups()
+    pixels = lambda number, unit: float(number) * (1 if unit == "px" else 16)
+    meets = lambda a, sign, b: a == b and "=" in sign or (a < b if sign[0] == "<" else a > b)
+    if end:
+        return meets(SCREEN[side], ">=" if end == "min" else "<=", pixels(size, unit))
+    shown = SCREEN[range_side]
+    return (not low or meets(pixels(low, low_unit), low_sign, shown)) and (not high or meets(shown, high_sign, pixels(high, high_unit)))
+
+
+def on_screen(media: str) -> bool:
+    """Whether a media query list applies to a desktop screen; features not known here don't hold."""
+    for query in media.lower().split(","):
+        negated, kind = re.match(r"\s*(?:(not)\b|only\b)?\s*([a-z]*)", query).groups()
+        if (kind in ("", "all", "screen") and all(map(_has, re.findall(r"\(([^()]*)\)", query)))) != bool(negated):
+            return True
+    return False
+
+
+def hidden_by(css: str) -> set[str]:
+    """Tags, .classes and #ids that the rules of a style sheet hide on a desktop screen."""
+    css, found, at = CSS_SKIPPED.sub(" ", css), set(), 0
+    around: list[tuple[str, bool]] = []
+    for brace in re.finditer(r"[{}]", css):
+        text, at = css[at : brace.start()], brace.end()
+        if brace[0] == "{":
+            head = text.rpartition(";")[2].strip()
+            applies = not around or around[-1][1]
+            if head.startswith("@"):
+                rule, _, media = head[1:].replace("(", " (", 1).partition(" ")
+                applies &= on_screen(media) if rule.lower() == "media" else rule.lower() in ("supports", "layer")
+            around.append((head, applies))
+        elif around:
+            head, applies = around.pop()
+            if applies and HIDDEN_STYLE.search(text):
+                found |= {s.strip() for s in head.split(",") if re.fullmatch(r"[.#]?[\w-]+", s.strip())}
+    return found
+
+
 @dataclass
 class Layout:
     """Lines of text as they are laid out."""
@@ -93,6 +145,11 @@ class Element:
     rows: list[list[tuple[list[str], int]]] | None = None
     span: int = 1
     count: int = 0
+    #: Of a select: its options as (text, selected, disabled), and whether all of them show.
+    options: list[tuple[str, bool, bool]] = field(default_factory=list)
+    shows_all: bool = False
+    selected: bool = False
+    disabled: bool = False
 
 
 def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
@@ -133,6 +190,8 @@ class Page:
     def text(self, raw: str) -> None:
         if raw.strip():
             self.end_head()
+        if self.open and self.open[-1].name in ("select", "optgroup"):
+            return
         if self.hiding or not raw or self.open and self.open[-1].name in ("table", "tr", "thead", "tbody", "tfoot") and not raw.strip():
             return
         text = html.unescape(raw)
@@ -144,7 +203,7 @@ class Page:
             self.layout.write(text)
 
     def is_hidden(self, name: str, attributes: str) -> bool:
-        if name in INVISIBLE:
+        if name in INVISIBLE or any(name in names and self.last(drawing) for drawing, names in UNDRAWN.items()):
             return True
         if not attributes.strip():
             return False
@@ -175,7 +234,14 @@ class Page:
             return
         element = Element(name, self.is_hidden(name, attributes))
         self.hiding += element.hides
-        self.keeps_space += name == "pre"
+        self.keeps_space += name in ("pre", "textarea")
+        if name in ("select", "option"):
+            found = {k.lower() for k, *_ in ATTRIBUTE.findall(attributes)}
+            element.shows_all, element.selected, element.disabled = (k in found for k in ("multiple", "selected", "disabled"))
+            if name == "option" and self.last("select"):
+                element.layout, self.layout = self.layout, Layout()
+        elif name == "text" and self.last("svg") and not self.hiding:
+            self.layout.write(" ")
         if name == "table":
             element.rows = []
         elif name == "tr" and (table := self.last("table")):
@@ -218,14 +284,20 @@ class Page:
             if element.layout:
                 self.layout.end_line()
                 cell, self.layout = self.layout.lines, element.layout
-                if not self.hiding and (table := self.last("table")) and table.rows:
+                if element.name == "option":
+                    if not self.hiding and (select := self.last("select")):
+                        select.options.append((" ".join(cell), element.selected, element.disabled))
+                elif not self.hiding and (table := self.last("table")) and table.rows:
                     table.rows[-1].append((cell, element.span))
+            elif element.name == "select" and element.options and not self.hiding:
+                chosen = [t for t, selected, _ in element.options if selected][-1:] or [t for t, _, disabled in element.options if not disabled][:1]
+                self.layout.write(" ".join([t for t, *_ in element.options] if element.shows_all else chosen))
             elif element.name == "table" and not self.hiding:
                 self.layout.write_lines(aligned(element.rows))
             if element.name in BLOCK and not self.hiding:
                 self.layout.end_line(element.name in SPACED and not (element.name in ("ul", "ol") and self.in_scope("li", set())))
             self.hiding -= element.hides
-            self.keeps_space -= element.name == "pre"
+            self.keeps_space -= element.name in ("pre", "textarea")
 
 
 def visible_text(source: str) -> str:
@@ -242,8 +314,11 @@ def visible_text(source: str) -> str:
                 close = re.compile(rf"</{name}\b", re.I).search(source, at)
                 stop = close.start() if close else len(source)
                 if name == "style":
-                    rules = HIDING_RULE.findall(source[at:stop])
-                    page.hidden_names |= {s.strip() for rule in rules for s in rule.split(",") if re.fullmatch(r"[.#]?[\w-]+", s.strip())}
+                    media = re.search(r"""\bmedia\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", match[3], re.I)
+                    if not media or on_screen(media[1] or media[2] or media[3] or ""):
+                        page.hidden_names |= hidden_by(source[at:stop])
+                elif name == "textarea":
+                    page.text(source[at:stop].removeprefix("\n"))
                 at = stop
     page.text(source[at:])
     page.close_to(0)

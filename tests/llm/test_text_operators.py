@@ -214,6 +214,27 @@ def test_text_after_a_head_without_end_tag_shows():
     assert visible_text("<html><head><title>T</title></head><body>Text") == "Text"
 
 
+def test_rules_for_other_media_hide_nothing():
+    page = "<style%s>%s</style><p class=menu>Menu</p>"
+    hides = ".menu{color:red;display:none}"
+    for media in ("print", "(max-width: 600px)", "screen and (max-width:40em)", "not screen", "(width <= 600px)", "print, (hover: none)"):
+        assert visible_text(page % ("", f"@media {media}{{p{{margin:0}}{hides}}}")) == "Menu"
+        assert visible_text(page % (f' media="{media}"', hides)) == "Menu"
+    for media in ("screen", "all", "(min-width: 600px)", "print, screen", "not print", "(600px < width)", "only screen and (min-width:1em)"):
+        assert visible_text(page % ("", f"@media {media}{{{hides}}}")) == ""
+    assert visible_text(page % ("", "@import 'a.css'; @media print{p{margin:0}} /* } */ " + hides)) == ""
+
+
+def test_text_of_forms_drawings_and_formulas_shows():
+    assert visible_text("a <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> b") == "a x=1 b"
+    assert visible_text("<svg><title>no</title><defs><text>no</text></defs><text>One</text><text>Two</text></svg>") == "One Two"
+    assert visible_text("Say <textarea>\na &lt;b>\n  c</textarea>") == "Say a <b>\n  c"
+    options = "<option>One<option%s>Two</option> <option>Three"
+    assert visible_text(f"Pick <select>{options % ' selected'}</select> now") == "Pick Two now"
+    assert visible_text(f"Pick <select>{options % ''}</select> now") == "Pick One now"
+    assert visible_text(f"Pick <select multiple>{options % ''}</select> now") == "Pick One Two Three now"
+
+
 def test_empty_tables(spark, ranks_path):
     docs = spark.createDataFrame([], SCHEMA)
     for result in (
