@@ -191,6 +191,14 @@ def test_toxicity_on_texts_it_was_not_fitted_on(spark):
     assert all(r.score < 0.5 for r in scored if r.doc_id >= 5000)
 
 
+def test_toxicity_learns_from_a_large_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda *texts: sizes.extend(map(len, texts)))
+    docs = spark.range(16_000).selectExpr("id doc_id", "concat('text ', id) text", "int(id % 5 = 0) toxic")
+    toxicity.fit_labelled(docs.drop("toxic"), docs.drop("text"))
+    assert sizes == [2_500, 10_000]
+
+
 def test_mixing_reads_every_document_and_meets_the_limit(spark):
     rows = [(i, "w " * 10, "large" if i < 600 else "small" if i < 800 else None) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
