@@ -809,11 +809,11 @@ def approx_distinct_players(roster: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # Shot locations.
 
-def unblocked_shots(plays: DataFrame) -> DataFrame:
-    """Unblocked attempts with located coordinates, mirrored to attack +x."""
-    s = plays.filter(
-        F.col("type_desc_key").isin(UNBLOCKED_SHOT_TYPES) & F.col("x_coord").isNotNull() & F.col("y_coord").isNotNull()
-    )
+def unblocked_shots(plays: DataFrame, located: bool = True) -> DataFrame:
+    """Unblocked attempts, mirrored to attack +x; without ``located`` also those that lack coordinates."""
+    s = plays.filter(F.col("type_desc_key").isin(UNBLOCKED_SHOT_TYPES))
+    if located:
+        s = s.filter(F.col("x_coord").isNotNull() & F.col("y_coord").isNotNull())
     flip = F.col("x_coord") < 0
     return s.withColumn("mx", F.when(flip, -F.col("x_coord")).otherwise(F.col("x_coord"))).withColumn(
         "my", F.when(flip, -F.col("y_coord")).otherwise(F.col("y_coord"))

@@ -13,7 +13,7 @@ from helpers import collect, loads, rows
 from python_models import expected_models
 from rinkflow import jobs, runs
 from rinkflow.operators import quality
-from rinkflow.plans import learning
+from rinkflow.plans import analytics, learning
 from rinkflow.plans import models as M
 from rinkflow.plans.columns import MODELS
 from rinkflow.sources import tables as T
@@ -118,6 +118,15 @@ def test_expected_goals_beats_base_rate_on_held_out_games(spark, data_root):
     assert model_loss < base_loss
 
 
+def test_shots_without_coordinates_are_scored_too(spark, small_dir):
+    built = M.build_all(T.game_data(spark, small_dir))
+    plays = built["plays"].withColumn("x_coord", F.when(F.col("event_id") % 7 != 0, F.col("x_coord")))
+    expected = plays.filter(F.col("type_desc_key").isin(analytics.UNBLOCKED_SHOT_TYPES)).count()
+    rows = learning.expected_goals_model(built["games"], plays).collect()
+    assert len(rows) == expected and all(0 < r["xg"] < 1 for r in rows)
+    assert any(r["distance"] is None for r in rows) and any(r["distance"] for r in rows)
+
+
 def test_outcome_and_style_models_score_every_row(spark, medium_dir):
     out = collect(runs.game_outcome_model(spark, medium_dir))
     results = [r for r in collect(runs.game_results(spark, medium_dir)) if r["home_team_id"] is not None and r["away_team_id"] is not None]
