@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,9 @@ FINE, BLANK, DUPLICATE, TRUNCATED = range(4)
 #: Symbols: no turn, a turn that must go, and for each role and none of them, a turn that is whole or truncated.
 NOTHING, DOOMED, SYMBOLS = 0, 1, 10
 SPACES = " \t\n\x0b\f\r"
+#: Most expanded blocks that a task remembers.
+REMEMBERED = 100_000
+_state: dict = {"expanded": {}}
 
 AUDIT_SCHEMA = "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 RESULT_SCHEMA = AUDIT_SCHEMA + ", repaired_sha256 string"
@@ -80,9 +82,10 @@ def costs_before(after: tuple[int, ...], symbol: int) -> tuple[int, ...]:
 END = (0, 2 * INSERT, INSERT, 0)
 
 
-@cache
 def tables() -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
     """All cost vectors less their least value, and by vector and block the vector before the block and the cost it adds."""
+    if "tables" in _state:
+        return _state["tables"]
     vectors, number = [END], {END: 0}
     steps, added = [], []
     for vector in vectors:  # grows while it is read
@@ -99,10 +102,10 @@ def tables() -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
     to, cost = np.arange(len(vectors))[:, None], np.zeros((len(vectors), 1), int)
     for _ in range(BLOCK):  # a block's first turn is its highest digit
         to, cost = (a.transpose(0, 2, 1).reshape(len(vectors), -1) for a in (step[to], cost[:, :, None] + add[to]))
-    return vectors, to, cost
+    _state["tables"] = vectors, to, cost
+    return _state["tables"]
 
 
-@lru_cache(200_000)
 def expand(before: int, block: int, end: int) -> tuple[str, int]:
     """Edits of a block, from what stands before it and the vector after it, and what then stands before the next."""
     turns = [block // SYMBOLS**i % SYMBOLS for i in reversed(range(BLOCK))]
@@ -133,9 +136,14 @@ def cheapest_edits(symbols: bytes) -> tuple[int, str]:
         total += int(cost[vector, block])
         vector = int(to[vector, block])
     total += tables()[0][vector][START]
-    before, letters = START, []
-    for block, end in zip(blocks, reversed(ends), strict=True):
-        found, before = expand(before, block, end)
+    before, letters, known = START, [], _state["expanded"]
+    for key in zip(blocks, reversed(ends), strict=True):
+        key = before, *key
+        if key not in known:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known[key] = expand(*key)
+        found, before = known[key]
         letters.append(found)
     return total, "".join(letters) + "I" * (END[before] // INSERT)
 
@@ -265,15 +273,14 @@ def repair(turns: DataFrame, conversations: DataFrame | None = None) -> DataFram
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.unhex(name).alias("name"))
 
     ending = F.substring(F.rtrim("text", F.lit(SPACES)), -1, 1)
-    short = rows.select("conv_id", "turn", "role", "name", ending.alias("ending")).repartition("conv_id")
+    short = rows.select("conv_id", "turn", "role", "name", ending.alias("ending"))
+    if conversations is not None:
+        short = short.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
     again = F.row_number().over(Window.partitionBy("conv_id", "name").orderBy("turn")) > 1
     fault = F.when(F.col("ending") == "", BLANK).when(again, DUPLICATE).when(~F.col("ending").isin(*".!?"), TRUNCATED).otherwise(FINE)
-    coded = short.select("conv_id", "turn", "role", "name", F.substring("role", 1, 1).alias("initial"), fault.alias("fault"))
-    if conversations is not None:
-        empty = [F.lit(None).cast(t).alias(c) for c, t in coded.dtypes if c != "conv_id"]
-        coded = coded.union(conversations.select("conv_id").distinct().select("conv_id", *empty))
-    # A conversation's rows meet in one task, in order.
-    audits = coded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "name").select("conv_id", "turn", "initial", "fault").mapInArrow(_audit, AUDIT_SCHEMA)
+    coded = short.repartition("conv_id").select("*", F.substring("role", 1, 1).alias("initial"), F.when(F.col("name").isNotNull(), fault).alias("fault"))
+    # A conversation's rows are in one task since then; only their order changes.
+    audits = coded.sortWithinPartitions("conv_id", "turn", "role", "name").select("conv_id", "turn", "initial", "fault").mapInArrow(_audit, AUDIT_SCHEMA)
 
     # Audits have no name, so each of them comes before its conversation's turns.
     both = rows.unionByName(audits, allowMissingColumns=True).repartition("conv_id")

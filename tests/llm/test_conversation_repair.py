@@ -91,6 +91,20 @@ def test_null_numbers_come_first_and_repeated_rows_are_duplicates(spark):
     assert found == {1: (0, 0, 1, 0, 1, 4, "KKD", sha("user:A.\nassistant:B.")), None: (0, 0, 0, 0, 0, 0, "KK", sha("user:C.\nassistant:D."))}
 
 
+def test_named_conversations_stay_whole_when_partitions_are_merged(spark):
+    merging = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    rows = made_up(600, 9)
+    for key, value in merging.items():
+        spark.conf.set(key, value)
+    try:
+        turns = spark.createDataFrame(rows, SCHEMA)
+        found = results(repair(turns, turns.select("conv_id")))
+    finally:
+        for key in merging:
+            spark.conf.unset(key)
+    assert len(found) == 600
+
+
 def test_conversations_without_turns(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     ids = spark.createDataFrame([(4, "x"), (4, "y")], "conv_id long, role string")
