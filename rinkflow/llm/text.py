@@ -7,14 +7,19 @@ import xxhash
 
 
 class WordHashes(dict):
-    """Hashes of the words met so far; starts anew when it holds ``most``."""
+    """Hashes of the words met so far; starts anew when it holds ``most``.
 
-    most = 2_000_000
+    Long words aren't kept, so it takes 50 MB at most.
+    """
+
+    most, longest = 250_000, 64
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -26,6 +26,8 @@ from rinkflow.session import configure
 MOST_TOXIC, MOST_ORDINARY = 2_500, 10_000
 #: One labelled text of so many calibrates; the others train the dictionaries.
 CALIBRATES = 4
+#: Most words whose margins a task remembers.
+MOST_MARGINS = 250_000
 MARGINS = (0.2, 0.3, 0.4, 0.5)
 LEVEL = 19
 MOST_DICTIONARY = 400_000
@@ -60,7 +62,7 @@ class Toxicity:
     def margin(self, word: bytes) -> float:
         """How much shorter the toxic dictionary makes a word than the ordinary one, as a share of its length."""
         if word not in self.margins:
-            if len(self.margins) > 1_000_000:
+            if len(self.margins) > MOST_MARGINS:
                 self.margins.clear()
             if not self.compressors:
                 self.compressors = [_compressor(d) for d in (self.toxic, self.ordinary)]
