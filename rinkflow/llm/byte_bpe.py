@@ -151,11 +151,14 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         known: dict[bytes, list[int]] = {}
+        last = None
         for batch in batches:
             answers = []
-            for packed in batch["words"].to_pylist():
+            for part, packed in zip(batch["part"].to_pylist(), batch["words"], strict=True):
+                if part != last:
+                    last, known = part, {}
                 ids = []
-                for word in unpack(packed)[0].to_pylist():
+                for word in unpack(packed.as_py())[0].to_pylist():
                     if word not in known:
                         known[word] = encoder.encode_ordinary(word.decode())
                     ids.append(known[word])
@@ -179,7 +182,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "ids": pa.array(texts, pa.binary()), "n_tokens": pa.array(sizes, pa.int64())})
 
     words = docs.groupBy("block").applyInArrow(list_words, WORDS_SCHEMA)
-    ids = words.repartition("part").mapInArrow(encode_words, IDS_SCHEMA)
+    ids = words.repartition("part").sortWithinPartitions("part").mapInArrow(encode_words, IDS_SCHEMA)
     return docs.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(put_together, ENCODED_SCHEMA)
 
 
