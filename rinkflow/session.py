@@ -19,6 +19,10 @@ SQL_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A union of two shuffled tables would count as shuffled itself, although
+    # adaptive execution merges the partitions of each side on its own. A
+    # shuffle after it would be left out and rows of one key stay apart.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
