@@ -30,6 +30,7 @@ from rinkflow.plans import penalties as PN
 from rinkflow.plans import models as M
 from rinkflow.plans import ratings as RT
 from rinkflow.plans import raw_audits as RA
+from rinkflow.plans import shifts as SH
 from rinkflow.plans.columns import MODELS, PRIMARY_KEYS
 from rinkflow.session import configure, scratch_path
 from rinkflow.sinks.tables import TableStore
@@ -498,3 +499,13 @@ def scoring_first_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_box_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return PN.penalty_box_timeline(m["games"], m["plays"])
+
+
+# Shift charts.
+
+def shift_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.shift_pairs(_raw(spark, data_dir, "shift_charts"))
+
+
+def on_ice_goal_differential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.on_ice_goal_differential(_raw(spark, data_dir, "shift_charts"), _models(spark, data_dir)["plays"])

@@ -59,11 +59,25 @@ GAME_DATA = StructType(
     ]
 )
 
+SHIFT_CHARTS = StructType(
+    [
+        StructField("game_id", LongType()),
+        StructField("season", IntegerType()),
+        StructField("team_id", LongType()),
+        StructField("player_id", LongType()),
+        StructField("position_code", StringType()),
+        StructField("period", IntegerType()),
+        StructField("start_time", StringType()),
+        StructField("end_time", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "trigger_log": TRIGGER_LOG,
     "schedule_feed": SCHEDULE_FEED,
     "pbp_feed": PBP_FEED,
     "game_data": GAME_DATA,
+    "shift_charts": SHIFT_CHARTS,
 }
 
 
@@ -90,3 +104,7 @@ def pbp_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_data")
+
+
+def shift_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shift_charts")
