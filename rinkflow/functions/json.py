@@ -31,21 +31,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_document(text: Column | str) -> Column:
-    """Text to VARIANT; unreadable text gives NULL (repeated keys: last wins)."""
+def parse_checked(text: Column | str) -> Column:
+    """Text that is known to be one JSON value to VARIANT (repeated keys: last wins)."""
     return F.try_parse_json(_c(text))
 
 
-def parse_only_document(text: Column | str) -> Column:
+def parse_document(text: Column | str) -> Column:
     """Text that is one JSON value and nothing else to VARIANT, else NULL.
 
-    Parsers stop at the end of the first value. So the text is read as the
-    first element of an array that a marker closes: text after the value
-    either breaks the array or leaves the marker out of second place.
+    Of repeated keys the last wins. Parsers stop at the end of the first value.
+    So the text is read as the first element of an array that a marker closes:
+    text after the value either breaks the array or adds elements to it.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{END_MARKER}"]')))
-    is_marked = lambda a: F.try_variant_get(a, "$[1]", "string") == END_MARKER
-    return F.transform(F.array(marked), lambda a: F.when(is_marked(a), F.variant_get(a, "$[0]", "variant")))[0]
+    alone = lambda a: (F.try_variant_get(a, "$[1]", "string") == END_MARKER) & F.try_variant_get(a, "$[2]", "variant").isNull()
+    return F.transform(F.array(marked), lambda a: F.when(alone(a), F.variant_get(a, "$[0]", "variant")))[0]
 
 
 def is_json_object(text: Column | str, doc: Column | str) -> Column:

@@ -181,6 +181,12 @@ def stage_models(store: TableStore, game_data: DataFrame) -> dict[str, str]:
     return paths
 
 
+def publish_model(store: TableStore, name: str, path: str) -> None:
+    """Point readers of a model at a staged version of it."""
+    bucket_by = ["game_id"] if name in GAME_BUCKETED else None
+    store.publish(name, path, MODELS[name], MODEL_DOCS[name], bucket_by, model_buckets(store, name))
+
+
 def build_models(store: TableStore, game_data: DataFrame) -> DataFrame:
     """Rebuild the five models and publish each one that passes its checks.
 
@@ -204,36 +210,45 @@ def build_models(store: TableStore, game_data: DataFrame) -> DataFrame:
         contract_ok, rows, key_ok = checks[name]
         published = contract_ok and key_ok
         if published:
-            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-            store.publish(name, paths[name], MODELS[name], MODEL_DOCS[name], bucket_by, model_buckets(store, name))
+            publish_model(store, name, paths[name])
         else:
             log.warning("model %s not published (contract_ok=%s, key_ok=%s)", name, contract_ok, key_ok)
         results.append((name, rows, contract_ok, key_ok, published))
     return store.spark.createDataFrame(results, BUILD_SUMMARY)
 
 
+#: Ends the name of a catalog entry that only describes a model.
+DESCRIBED = "__described"
+
+
+def described_name(store: TableStore, name: str) -> str:
+    """Catalog entry that carries a model's descriptions: its table, once it was published."""
+    return name if store.exists(name) else name + DESCRIBED
+
+
 def store_descriptions(store: TableStore) -> None:
-    """Create (empty if needed) catalog entries with the model descriptions.
+    """Make the catalog describe all models.
 
-    Published tables already carry them; a model that was never published is
-    registered over an empty version so its documentation is still stored.
+    Published tables carry their descriptions. A model that was never published
+    gets an entry under a name of its own, so that no reader takes it for an
+    empty table.
     """
     for name in MODEL_ORDER:
-        if not store.exists(name):
+        entry = described_name(store, name)
+        if not store.exists(entry):
             empty = store.spark.createDataFrame([], schema_of(MODELS[name]))
-            bucket_by = ["game_id"] if name in GAME_BUCKETED else None
-            n = model_buckets(store, "stg_games")
-            store.publish(name, store.stage(name, empty, bucket_by, n), MODELS[name], MODEL_DOCS[name], bucket_by, n)
+            store.publish(entry, store.stage(entry, empty), MODELS[name], MODEL_DOCS[name])
 
 
 def table_docs(store: TableStore) -> DataFrame:
     """Descriptions stored in the catalog for the five models and their columns."""
     rows = []
     for name in MODEL_ORDER:
-        table = store.spark.catalog.getTable(f"{store.database}.{name}")
+        entry = described_name(store, name)
+        table = store.spark.catalog.getTable(f"{store.database}.{entry}")
         rows.append((name, 0, None, None, table.description))
-        fields = {f.name: f for f in store.read(name).schema.fields}
-        for pos, col in enumerate(store.spark.catalog.listColumns(f"{store.database}.{name}"), start=1):
+        fields = {f.name: f for f in store.read(entry).schema.fields}
+        for pos, col in enumerate(store.spark.catalog.listColumns(f"{store.database}.{entry}"), start=1):
             rows.append((name, pos, col.name, quality.type_name(fields[col.name].dataType), col.description))
     schema = "table_name string, position int, column_name string, data_type string, description string"
     return store.spark.createDataFrame(rows, schema)

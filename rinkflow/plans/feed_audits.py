@@ -325,7 +325,9 @@ def stale_raw_documents(game_data: DataFrame, pbp_feed: DataFrame) -> DataFrame:
     Both sides are reduced to a fingerprint, a count and a state before the
     join, so the shuffle never carries whole documents.
     """
-    stored = game_data.select("game_id", game_document(J.parse_document("event")).alias("g")).select(
+    documents = J.select_parsed(game_data, F.col("game_id"), J.parse_document("event").alias("doc"))
+    documents = J.select_parsed(documents, F.col("game_id"), game_document(F.col("doc")).alias("g"))
+    stored = documents.select(
         "game_id",
         _plays_fingerprint(J.sub("g", "$.plays")).alias("stored_fp"),
         J.text("g", "$.gameState").alias("stored_state"),

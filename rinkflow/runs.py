@@ -18,12 +18,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow import jobs
+from rinkflow import jobs, upkeep
 from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest, quality
 from rinkflow.plans import analytics as AN
 from rinkflow.plans import feed_audits as FA
+from rinkflow.plans import goal_reports as GO
 from rinkflow.plans import graph as GR
 from rinkflow.plans import learning as ML
 from rinkflow.plans import penalties as PN
@@ -92,11 +93,9 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = fresh_store(spark, "models")
-    paths = jobs.stage_models(store, _raw(spark, data_dir, "game_data"))
-    rows = []
-    for name in jobs.MODEL_ORDER:
-        rows += quality.contract_problems(name, store.read_staged(paths[name]).schema, MODELS[name])
+    """Compares the frames that a build would write; nothing is read or written for it."""
+    built = M.build_all(_raw(spark, data_dir, "game_data"))
+    rows = [p for name in jobs.MODEL_ORDER for p in quality.contract_problems(name, built[name].schema, MODELS[name])]
     return spark.createDataFrame(rows, quality.CONTRACT_PROBLEMS)
 
 
@@ -156,6 +155,48 @@ def ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Upkeep of stored tables. Each starts from a store that holds the tables as they were.
+
+def _stored_raw_table(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    store = fresh_store(spark, name)
+    jobs.raw_table(store).create(_raw(spark, data_dir, "game_data"))
+    return store
+
+
+def refresh_changed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models of the raw table, then the loads of all triggers, then a refresh of the changed games."""
+    store = _stored_raw_table(spark, data_dir, "refresh")
+    for name, path in jobs.stage_models(store, jobs.raw_table(store).read()).items():
+        jobs.publish_model(store, name, path)
+    dates = ingest.trigger_target_dates(_raw(spark, data_dir, "trigger_log"), RAW_TABLE_LAG_DAYS)
+    upkeep.load_changes(store, dates, *_feeds(spark, data_dir))
+    return upkeep.refresh_models(store)
+
+
+def reload_stale_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _stored_raw_table(spark, data_dir, "reload")
+    return upkeep.reload_stale_games(store, _raw(spark, data_dir, "pbp_feed"))
+
+
+def remove_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds games, roster and plays three times, the last time without publishing, then cleans up
+    with a grace period of a day and with none."""
+    store, tables = fresh_store(spark, "versions"), ["games", "roster", "plays"]
+    game_data = _raw(spark, data_dir, "game_data")
+    dates = ingest.trigger_target_dates(_raw(spark, data_dir, "trigger_log"), RAW_TABLE_LAG_DAYS)
+    loaded = ingest.upsert(game_data, ingest.DailyLoad(dates, *_feeds(spark, data_dir)).raw_rows())
+    loaded = store.read_staged(store.stage("loaded", loaded))
+    for source, publishes in ((game_data, True), (loaded, True), (loaded, False)):
+        paths = jobs.stage_models(store, source)
+        for name in tables if publishes else ():
+            jobs.publish_model(store, name, paths[name])
+    rows = [
+        (name, grace, *store.remove_old_versions(name, grace), store.read(name).count())
+        for grace in (86_400, 0) for name in tables
+    ]
+    return spark.createDataFrame(rows, "table_name string, grace_seconds int, removed int, kept int, row_count bigint")
+
+
 # Feed summaries and audits.
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -212,6 +253,10 @@ def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.late_fetches(_raw(spark, data_dir, "pbp_feed"))
 
 
+def scoring_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GO.scoring_corrections(_raw(spark, data_dir, "pbp_feed"))
+
+
 def stale_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.stale_raw_documents(_raw(spark, data_dir, "game_data"), _raw(spark, data_dir, "pbp_feed"))
 
@@ -418,6 +463,12 @@ def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scoreboard")
 
 
+def goal_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = fresh_store(spark, "stream-goals")
+    ST.goal_alerts_stream(store, _stream_source(spark, data_dir, "pbp_feed"), f"{store.root}/_checkpoint")
+    return store.read("goal_alerts")
+
+
 def fetch_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-dedup")
     ST.fetch_dedup_stream(f"{out}/table", _stream_source(spark, data_dir, "pbp_feed"), f"{out}/_checkpoint")

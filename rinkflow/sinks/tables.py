@@ -5,24 +5,43 @@ leaves the target folder empty. A :class:`TableStore` therefore writes each
 new version of a table to its own folder, validates it there, and only then
 points the catalog table at it (``CREATE TABLE ... LOCATION`` the first time,
 ``ALTER TABLE ... SET LOCATION`` afterwards). Readers of the catalog table see
-either the old or the new version, never a partial one. Old versions are
-left in place for readers that still hold them.
+either the old or the new version, never a partial one. Old versions stay in
+place for readers that still hold them, until ``remove_old_versions``.
+
+What is published is also recorded beside the table's versions. A session whose
+catalog doesn't know a table (an in-memory catalog ends with its process) takes
+it from the latest record.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rinkflow.plans.columns import Col, ddl_of
+from rinkflow.sinks.files import SharedFolder
+
+log = logging.getLogger("rinkflow")
+
+#: Folder of a table's records, beside its versions.
+RECORDS = "_published"
 
 
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _version(location: str) -> str:
+    """Name of the version folder that a location ends with."""
+    return location.rstrip("/").rsplit("/", 1)[-1]
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``, registered in ``database``."""
 
@@ -30,6 +49,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Versions written by this store, by table, and when each of them went out of use.
+        self._written: dict[str, set[str]] = {}
+        self._unused_since: dict[str, float] = {}
+        # A bucketed version without rows has no file that would tell its schema.
+        self._schemas: dict[str, StructType] = {}
         # The database folder sits under the store root, not in the
         # session's default warehouse folder.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(self.root)}/_catalog'")
@@ -38,7 +62,34 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table was ever published, in this session or another one."""
+        return self.spark.catalog.tableExists(f"{self.database}.{name}") or self._restore(name)
+
+    def _records(self, name: str) -> SharedFolder:
+        return SharedFolder(self.spark, f"{self.root}/{name}/{RECORDS}")
+
+    def last_record(self, name: str) -> dict:
+        """What was last recorded about the table; empty if it was never published."""
+        records = self._records(name)
+        names = [n for n in records.names() if n.endswith(".json")]
+        return json.loads(records.read(names[-1])) if names else {}
+
+    def record(self, name: str, partitions: dict[str, str] | None = None) -> None:
+        """Record how to register the table, and the folders of its partitions by their SQL values."""
+        create = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+        entry = {"create": create, "partitions": partitions or {}}
+        self._records(name).write(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json", json.dumps(entry))
+
+    def _restore(self, name: str) -> bool:
+        """Register a recorded table that this session's catalog lacks."""
+        entry = self.last_record(name)
+        if not entry:
+            return False
+        self.spark.sql(re.sub(r"^CREATE TABLE \S+", lambda _: f"CREATE TABLE {self.qualified(name)}", entry["create"]))
+        if entry["partitions"]:
+            added = " ".join(f"PARTITION ({spec}) LOCATION '{_quote(folder)}'" for spec, folder in entry["partitions"].items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {added}")
+        return True
 
     def bucket_count(self, name: str) -> int | None:
         """Buckets that the published table ``name`` was created with, if any."""
@@ -49,10 +100,19 @@ class TableStore:
 
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault(name, set()).add(version)
+        return f"{self.root}/{name}/{version}"
 
-    def stage(self, name: str, df: DataFrame, bucket_by: list[str] | None = None, buckets: int = 0) -> str:
-        """Write ``df`` as a new, unpublished version; returns its folder.
+    def stage(
+        self,
+        name: str,
+        df: DataFrame,
+        bucket_by: list[str] | None = None,
+        buckets: int = 0,
+        added: DataFrame | None = None,
+    ) -> str:
+        """Write ``df``, and the rows of ``added``, as a new, unpublished version; returns its folder.
 
         With ``bucket_by``, rows are hash-partitioned into ``buckets`` files
         by those columns (Spark's bucketing layout), so a table published
@@ -61,23 +121,32 @@ class TableStore:
         first, unless it already is, so each bucket is one file.
         """
         path = self.new_version_path(name)
-        if not bucket_by:
-            df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
+        try:
+            if not bucket_by:
+                (df if added is None else df.unionByName(added)).write.mode("errorifexists").parquet(path)
+                return path
+            staged = f"{name}__staged_{uuid.uuid4().hex[:8]}"
+            # Added rows get files of their own, so rows read from a table
+            # with the same buckets aren't shuffled to be written again.
+            for rows in [df] if added is None else [df, added]:
+                (
+                    rows.repartition(buckets, *bucket_by)
+                    .write.mode("append").bucketBy(buckets, *bucket_by)
+                    .sortBy(*bucket_by)
+                    .option("path", path)
+                    .saveAsTable(self.qualified(staged))
+                )
+            # The staging entry is external: dropping it keeps the files.
+            self.spark.sql(f"DROP TABLE {self.qualified(staged)}")
             return path
-        staged = f"{name}__staged_{uuid.uuid4().hex[:8]}"
-        (
-            df.repartition(buckets, *bucket_by)
-            .write.bucketBy(buckets, *bucket_by)
-            .sortBy(*bucket_by)
-            .option("path", path)
-            .saveAsTable(self.qualified(staged))
-        )
-        # The staging entry is external: dropping it keeps the files.
-        self.spark.sql(f"DROP TABLE {self.qualified(staged)}")
-        return path
+        finally:
+            # Until it is published, the version counts as abandoned from here on.
+            self._unused_since[path] = time.time()
 
     def read_staged(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        reader = self.spark.read
+        return (reader.schema(self._schemas[path]) if path in self._schemas else reader).parquet(path)
 
     def read_bucketed(self, path: str, name: str, bucket_by: list[str], buckets: int) -> tuple[DataFrame, str]:
         """Read a bucketed, unpublished version with its bucket spec.
@@ -115,7 +184,8 @@ class TableStore:
         version published to it must be staged with the same spec.
         """
         table = self.qualified(name)
-        if not self.exists(name):
+        before = self.location(name) if self.exists(name) else None
+        if before is None:
             schema = ddl_of(columns) if columns else None
             staged = self.read_staged(path)
             if schema is None:
@@ -133,6 +203,33 @@ class TableStore:
             if comment:
                 self.spark.sql(f"COMMENT ON TABLE {table} IS '{_quote(comment)}'")
         self.spark.sql(f"REFRESH TABLE {table}")
+        self.record(name)
+        if before is not None:
+            self._unused_since[f"{self.root}/{name}/{_version(before)}"] = time.time()
+        self._unused_since.pop(path, None)
+
+    def remove_old_versions(self, name: str, grace_seconds: float) -> tuple[int, int]:
+        """Delete the table's versions that were replaced or abandoned at least ``grace_seconds`` ago.
+
+        Only versions that this store wrote itself are deleted; those of other
+        sessions stay. The published version always stays. Choose a grace
+        period longer than any reader holds on to a replaced version. Returns
+        how many versions were deleted and how many are still stored.
+        """
+        folder = SharedFolder(self.spark, f"{self.root}/{name}")
+        current = _version(self.location(name)) if self.exists(name) else None
+        stored = {n for n in folder.names() if n.startswith("v-")}
+        latest = time.time() - grace_seconds
+        old = {
+            v for v in stored & self._written.get(name, set()) - {current}
+            if self._unused_since.get(f"{self.root}/{name}/{v}", latest + 1) <= latest
+        }
+        for version in sorted(old):
+            folder.delete(version)
+            self._written[name].discard(version)
+            self._unused_since.pop(f"{self.root}/{name}/{version}", None)
+            log.info("deleted version %s of %s", version, name)
+        return len(old), len(stored - old)
 
     def write(
         self,
@@ -147,6 +244,7 @@ class TableStore:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        self.exists(name)
         return self.spark.table(self.qualified(name))
 
     def location(self, name: str) -> str:

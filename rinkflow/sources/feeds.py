@@ -23,7 +23,7 @@ from rinkflow.functions import json as J
 
 def with_document(feed: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body or NULL) and ``usable`` (200 and a JSON object)."""
-    parsed = J.select_parsed(feed, *[F.col(c) for c in feed.columns], J.parse_only_document("body").alias("doc"))
+    parsed = J.select_parsed(feed, *[F.col(c) for c in feed.columns], J.parse_document("body").alias("doc"))
     usable = (F.col("status") == 200) & F.coalesce(J.is_json_object("body", "doc"), F.lit(False))
     return parsed.withColumn("usable", usable)
 
@@ -125,5 +125,5 @@ def latest_documents(pbp_feed: DataFrame, counts: bool = False) -> DataFrame:
     extra = ["responses", "usable_responses"] if counts else []
     chosen = out.select("game_id", "_best.fetched_at", "_best.body", *extra)
     return J.select_parsed(
-        chosen, *[F.col(c) for c in chosen.columns], J.parse_document("body").alias("doc")
+        chosen, *[F.col(c) for c in chosen.columns], J.parse_checked("body").alias("doc")
     )

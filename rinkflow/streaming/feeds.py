@@ -9,10 +9,15 @@ checkpoint that replays the last batch writes the same result:
   whatever order the triggers arrive in);
 * ``live_score_stream`` keeps the latest usable response per game in the
   state store (``max`` over (fetched_at, body)) and upserts a scoreboard;
+* ``goal_alerts_stream`` keeps the earliest response that reports each goal,
+  so a response that arrives late but was fetched earlier still replaces it;
 * ``fetch_dedup_stream`` drops repeated responses with streaming
   deduplication and appends each batch to its own folder (exactly once);
 * ``hourly_fetch_counts_stream`` counts responses per game and UTC hour
   without a watermark (late rows still count) and upserts the counts.
+
+The tables live in a ``TableStore``, which records beside them what it published.
+So a new process that resumes a checkpoint over the same store goes on with them.
 """
 
 from __future__ import annotations
@@ -24,12 +29,15 @@ from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest
 from rinkflow.jobs import fetch_feeds, upsert_raw_table
+from rinkflow.plans.goal_reports import goal_reports
 from rinkflow.sinks.tables import TableStore
 from rinkflow.sources import feeds
 from rinkflow.sources.tables import SCHEMAS
 
 RAW_TABLE = "game_data"
 LOAD_LOG = "stream_load_log"
+#: How long readers may hold on to a replaced version of a stream's table.
+GRACE_SECONDS = 3_600
 
 
 def read_stream(
@@ -131,6 +139,8 @@ def _upsert_by(store: TableStore, table: str, keys: list[str], updates: DataFram
         store.write(table, kept.unionByName(updates))
     else:
         store.write(table, updates)
+    for name in (table, f"{table}_batch"):
+        store.remove_old_versions(name, GRACE_SECONDS)
 
 
 def live_score(feed: DataFrame) -> DataFrame:
@@ -159,6 +169,30 @@ def live_score_stream(store: TableStore, feed: DataFrame, checkpoint: str, avail
     return _run(writer, available_now)
 
 
+def goal_alerts(feed: DataFrame) -> DataFrame:
+    """Streaming aggregate: each goal as the earliest response that has it reports it.
+
+    Of responses fetched at one moment the one with the greatest body counts.
+    """
+    goals = goal_reports(feed).select("game_id", "fetched_at", "body", F.explode("goals").alias("goal"))
+    # The greatest of these is the earliest fetch, then the greatest body.
+    first = F.struct((-F.unix_micros("fetched_at")).alias("earliest"), "body", "fetched_at", "goal")
+    fields = ["period", "time_in_period", "team_id", "scorer_id", "away_score", "home_score"]
+    return goals.groupBy("game_id", F.col("goal.event_id").alias("event_id")).agg(F.max(first).alias("_f")).select(
+        "game_id", "event_id", F.col("_f.fetched_at").alias("first_seen"), *(F.col(f"_f.goal.{c}").alias(c) for c in fields)
+    )
+
+
+def goal_alerts_stream(store: TableStore, feed: DataFrame, checkpoint: str, available_now: bool = True):
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        _upsert_by(store, "goal_alerts", ["game_id", "event_id"], batch)
+
+    writer = goal_alerts(feed).writeStream.outputMode("update").foreachBatch(each_batch).option(
+        "checkpointLocation", checkpoint
+    )
+    return _run(writer, available_now)
+
+
 def fetch_fingerprints(feed: DataFrame) -> DataFrame:
     """Distinct responses: (game_id, fetched_at, status, body_md5)."""
     return feed.select(

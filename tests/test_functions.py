@@ -107,5 +107,5 @@ def test_only_one_json_value_counts_as_a_document(spark):
         '{"a":1},{"b":2}': None, '{"a":1}]': None, '{"a":': None, "": None, None: None,
     }
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    got = df.select("body", J.text(J.parse_only_document("body"), "$.a").alias("a")).collect()
+    got = df.select("body", J.text(J.parse_document("body"), "$.a").alias("a")).collect()
     assert {r.body: r.a for r in got} == bodies
