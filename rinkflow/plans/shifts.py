@@ -9,12 +9,18 @@ no range join is needed.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rinkflow.plans.analytics import elapsed_seconds
+from rinkflow.session import checkpoint_root
 
+#: Weight of the penalty on squared ratings; the higher, the closer to zero are those of players with little ice time.
+RATING_PENALTY = 20.0
 SPELL_KEYS = ["season", "game_id", "period", "team_id", "player_id"]
 
 # DuckDB SQL for the time that linemates share: every second of every shift,
@@ -115,3 +121,62 @@ def on_ice_goal_differential(shift_charts: DataFrame, plays: DataFrame) -> DataF
         "player_id", "team_id", "games", F.col("seconds").alias("seconds_on_ice"), "goals_for", "goals_against",
         (F.col("goals_for") - F.col("goals_against")).alias("differential"),
     )
+
+
+def stints(on_ice: DataFrame) -> DataFrame:
+    """Stretches of a period in which the same skaters are on the ice.
+
+    ``on_ice`` has spells with ``home`` (whether the skater plays for the home
+    team) and the game's goals. Columns: home_team_id, started, ended, players
+    (player_id and side, 1 for home and -1 for away) and goals.
+    """
+    period = Window.partitionBy("game_id", "period")
+    # A period has a few hundred changes at most, as it has so many seconds.
+    changes = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array("started", "ended")).over(period))))
+    own = on_ice.withColumn("changes", changes).withColumn("begin", F.explode(F.filter("changes", lambda c: (c >= F.col("started")) & (c < F.col("ended")))))
+    end = F.element_at("changes", (F.array_position("changes", F.col("begin")) + 1).cast("int"))
+    player = F.struct("player_id", F.when(F.col("home"), 1.0).otherwise(-1.0).alias("side"))
+    return own.withColumn("end", end).groupBy("game_id", "period", F.col("begin").alias("started"), F.col("end").alias("ended")).agg(
+        F.collect_list(player).alias("players"), F.any_value("goals").alias("goals"), F.any_value("home_team_id").alias("home_team_id")
+    )
+
+
+def adjusted_plus_minus(shift_charts: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Each skater's effect on the goal difference per hour, apart from that of all others on the ice.
+
+    A ridge regression over stints, weighted by their time: the difference is a
+    home advantage, plus the ratings of the home skaters, less those of the away
+    skaters. Spells and goals of a team that doesn't play in the game don't count.
+    """
+    sides = games.select(F.col("game_id").alias("game_text"), "home_team_id", "away_team_id")
+    on_ice = with_goals(spells(shift_charts), plays).join(sides, "game_text")
+    on_ice = on_ice.where("team_id = home_team_id or team_id = away_team_id").withColumn("home", F.col("team_id") == F.col("home_team_id"))
+    on_ice = on_ice.withColumn("goals", F.filter("goals", lambda g: (g.team == F.col("home_team_id")) | (g.team == F.col("away_team_id"))))
+    # Read by every step of the fit, so documents are parsed and shifts merged once.
+    checkpoint_root(on_ice.sparkSession)
+    on_ice = on_ice.checkpoint()
+    played = on_ice.groupBy("player_id").agg(F.sum(F.col("ended") - F.col("started")).cast("long").alias("seconds_on_ice"))
+
+    hours = (F.col("ended") - F.col("started")) / 3600
+    difference = goals_during(F.col("home_team_id")) - goals_during(F.col("home_team_id"), own=False)
+    observed = stints(on_ice).select("players", hours.alias("hours"), (difference / hours).alias("difference")).checkpoint()
+    total = observed.agg(F.sum("hours").alias("hours"), F.sum(F.col("hours") * F.col("difference")).alias("y"), F.sum(F.col("hours") * F.col("difference") ** 2).alias("yy")).first()
+    if not total.hours:
+        return played.withColumn("rating", F.lit(0.0))
+    spread = max(0.0, total.yy / total.hours - (total.y / total.hours) ** 2) ** 0.5
+    if spread == 0:
+        return played.withColumn("rating", F.lit(0.0))
+
+    indexer = StringIndexer(inputCol="player", outputCol="index", stringOrderType="alphabetAsc").fit(played.select(F.col("player_id").cast("string").alias("player")))
+    names = indexer.labels
+    place = {name: i for i, name in enumerate(names)}
+
+    @F.udf(VectorUDT())
+    def sides_of(players):
+        return Vectors.sparse(len(place), sorted({place[str(p.player_id)]: p.side for p in players}.items()))
+
+    # The penalty is taken relative to the observations' spread, so they are given with a spread of 1.
+    points = observed.select(sides_of("players").alias("features"), (F.col("difference") / spread).alias("label"), "hours")
+    model = LinearRegression(weightCol="hours", regParam=RATING_PENALTY / total.hours, standardization=False, tol=1e-12, maxIter=1000).fit(points)
+    ratings = played.sparkSession.createDataFrame([(int(n), float(c) * spread) for n, c in zip(names, model.coefficients, strict=True)], "player_id long, rating double")
+    return played.join(ratings, "player_id")

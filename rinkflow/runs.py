@@ -27,7 +27,9 @@ from rinkflow.plans import feed_audits as FA
 from rinkflow.plans import goal_reports as GO
 from rinkflow.plans import graph as GR
 from rinkflow.plans import learning as ML
+from rinkflow.plans import load_history as LH
 from rinkflow.plans import penalties as PN
+from rinkflow.plans import play_values as PV
 from rinkflow.plans import models as M
 from rinkflow.plans import ratings as RT
 from rinkflow.plans import raw_audits as RA
@@ -178,6 +180,13 @@ def reload_stale_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.reload_stale_games(store, _raw(spark, data_dir, "pbp_feed"))
 
 
+def restore_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the lake for all triggers, then rebuilds a raw table from it."""
+    root = scratch_path(spark, "lake")
+    jobs.ingest_to_lake(root, _raw(spark, data_dir, "trigger_log"), *_feeds(spark, data_dir))
+    return upkeep.restore_from_lake(fresh_store(spark, "restored"), root, _raw(spark, data_dir, "game_data"))
+
+
 def remove_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds games, roster and plays three times, the last time without publishing, then cleans up
     with a grace period of a day and with none."""
@@ -197,6 +206,10 @@ def remove_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, grace_seconds int, removed int, kept int, row_count bigint")
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LH.load_history(_raw(spark, data_dir, "trigger_log"), *_feeds(spark, data_dir))
+
+
 # Feed summaries and audits.
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -560,3 +573,12 @@ def shift_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_ice_goal_differential(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.on_ice_goal_differential(_raw(spark, data_dir, "shift_charts"), _models(spark, data_dir)["plays"])
+
+
+def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return SH.adjusted_plus_minus(_raw(spark, data_dir, "shift_charts"), m["plays"], m["games"])
+
+
+def play_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PV.play_values(_models(spark, data_dir)["plays"])

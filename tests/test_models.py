@@ -13,6 +13,7 @@ from helpers import as_multiset, collect
 from python_models import expected_models
 from rinkflow.functions.json import SURROGATE_KEY_NULL
 from rinkflow.plans import models as M
+from rinkflow.plans.raw_audits import layout_census
 from rinkflow.plans.columns import GAMES, PLAYS, ROSTER, STG_GAMES, TEAMS
 from rinkflow.sources import tables as T
 
@@ -148,3 +149,20 @@ def test_number_text_is_normalised(spark):
     doc = json.dumps({"id": 1, "plays": [{"eventId": 1, "details": {"highlightClip": 1.50}}]})
     df = spark.createDataFrame([("1", None, doc)], "game_id string, partition_date date, event string")
     assert M.plays(M.stg_games(df)).collect()[0].highlight_clip == "1.5"
+
+
+def test_text_after_a_document_makes_it_unreadable(spark):
+    # Made-up documents: one whole, three with something after it, one cut off.
+    docs = ['{"gameType":2}', '{"gameType":2} trailing', '{"gameType":2},"end of document"', '{"gameType":2},"end of document",null', '{"gameType":2']
+    df = spark.createDataFrame([(str(i), None, d) for i, d in enumerate(docs)], "game_id string, partition_date date, event string")
+    assert [r.game_type_id for r in M.stg_games(df).orderBy("game_id").collect()] == [2, None, None, None, None]
+    assert layout_census(df).first().unreadable == 4
+
+
+def test_team_union_rows(spark):
+    """Equal values once, whatever their key order; a missing side and a JSON null are two rows."""
+    docs = ['{"awayTeam":{"id":1,"score":2},"homeTeam":{"score":2, "id":1}}', '{"awayTeam":{"id":1,"score":3}}', '{"awayTeam":null,"homeTeam":{"id":"4"}}']
+    df = spark.createDataFrame([(str(i), None, d) for i, d in enumerate(docs)], "game_id string, partition_date date, event string")
+    assert sorted(map(tuple, M.team_union(M.stg_games(df)).collect()), key=repr) == sorted(
+        [(1, '{"id":1,"score":2}'), (1, '{"id":1,"score":3}'), (4, '{"id":"4"}'), (None, "null"), (None, None)], key=repr
+    )

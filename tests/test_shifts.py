@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 
 from helpers import collect, rows
@@ -92,3 +93,43 @@ def test_goals_count_from_the_second_after_a_start(spark):
         spark.createDataFrame(plays, "game_id string, type_desc_key string, event_owner_team_id int, period_number int, time_in_period string"),
     )
     assert [tuple(r) for r in found.collect()] == [(7, 5, 1, 20, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_adjusted_plus_minus(spark, which, medium_dir, odd_dir):
+    data_dir = medium_dir if which == "medium" else odd_dir
+    _, games, _, _, plays = expected_models(data_dir)
+    teams = {g["game_id"]: (g["home_team_id"], g["away_team_id"]) for g in games}
+    played = {p["game_id"] for p in plays}
+    sides = defaultdict(lambda: defaultdict(dict))  # (game, period) -> second -> player -> side
+    seconds = Counter()
+    for (_, game, team, period), players in seconds_on_ice(rows(data_dir, "shift_charts")).items():
+        home, away = teams.get(str(game), (None, None))
+        if str(game) in played and team in (home, away):
+            for player, present in players.items():
+                seconds[player] += len(present)
+                for at in present:
+                    sides[str(game), period][at][player] = 1 if team == home else -1
+    goals = defaultdict(int)
+    for p in plays:
+        home, away = teams[p["game_id"]]
+        if p["type_desc_key"] == "goal" and p["event_owner_team_id"] in (home, away):
+            goals[p["game_id"], p["period_number"], clock(p["time_in_period"])] += 1 if p["event_owner_team_id"] == home else -1
+    stints = []  # [seconds, home goals less away goals, players]
+    for key, by_second in sides.items():
+        last = None
+        for at in sorted(by_second):
+            if last is None or at != last + 1 or by_second[at] != by_second[last]:
+                stints.append([0, 0, by_second[at]])
+            stints[-1][0] += 1
+            last = at
+            stints[-1][1] += goals[(*key, at)]
+    names = sorted(seconds)
+    x = np.array([[1, *(s[2].get(n, 0) for n in names)] for s in stints], float)
+    hours = np.array([s[0] / 3600 for s in stints])
+    y = np.array([s[1] for s in stints]) / hours
+    penalty = np.diag([0.0] + [20.0] * len(names))
+    solved = np.linalg.solve(x.T @ (hours[:, None] * x) + penalty, x.T @ (hours * y))[1:]
+    got = {r.player_id: (r.seconds_on_ice, r.rating) for r in runs.adjusted_plus_minus(spark, data_dir).collect()}
+    assert {p: s for p, (s, _) in got.items()} == seconds
+    assert max(abs(got[n][1] - b) for n, b in zip(names, solved)) < 1e-6 < max(abs(solved))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from helpers import collect, loads, rows
-from python_loads import raw_table_after, trigger_dates
+from python_loads import load_dates, raw_table_after, trigger_dates
 from rinkflow import jobs, runs, upkeep
 from rinkflow.operators import ingest
 from rinkflow.plans import models
@@ -123,3 +123,57 @@ def test_versions_of_other_stores_stay(spark):
     other.write("t", spark.range(4))
     assert other.remove_old_versions("t", 0) == (0, 2) and store.remove_old_versions("t", 0) == (0, 2)
     assert store.read("t").count() == 4
+
+
+def test_restore_from_lake(spark, data_dir):
+    """The lake holds the dates that loaded whole, each game once per date."""
+    per_date = load_dates(trigger_dates(rows(data_dir, "trigger_log"), 2), rows(data_dir, "schedule_feed"), rows(data_dir, "pbp_feed"))
+    lake = {}
+    for date in sorted(per_date):
+        lake |= {game: (date, event) for game, event in per_date[date][3]}
+    stored = {r["game_id"]: r["partition_date"] for r in rows(data_dir, "game_data")}
+    expected = {g: (*lake[g], "restored" if g in stored else "new") for g in lake} | {g: (d, None, "lost") for g, d in stored.items() if g not in lake}
+    got = collect(runs.restore_from_lake(spark, data_dir))
+    assert len(got) == len(expected)
+    assert {r["game_id"]: (r["partition_date"], loads(r["event"]), r["status"]) for r in got} == expected
+
+
+@pytest.mark.parametrize("which", ["small", "medium"])
+def test_load_history(spark, which, small_dir, medium_dir):
+    """Replays every run on the responses that it could know."""
+    data_dir = small_dir if which == "small" else medium_dir
+    schedule, pbp = rows(data_dir, "schedule_feed"), rows(data_dir, "pbp_feed")
+    runs_at = {}
+    for t in rows(data_dir, "trigger_log"):
+        runs_at.setdefault(t["arrived_at"], []).append(t)
+    versions = {}
+    for at in sorted(runs_at):
+        dates = trigger_dates(runs_at[at], 1)
+        wanted = [s for s in schedule if s["fetched_at"] <= at and s["request_date"] in {d.isoformat() for d in dates}]
+        if not wanted:
+            continue
+        per_date = load_dates(dates, wanted, [p for p in pbp if p["fetched_at"] <= at])
+        for date in sorted(per_date):
+            for game, event in per_date[date][3]:
+                found = versions.setdefault(game, [])
+                if found and found[-1][0] == at:
+                    found.pop()
+                if not found or found[-1][1:] != (date, event):
+                    found.append((at, date, event))
+    expected = {
+        (game, at): (found[i + 1][0] if i + 1 < len(found) else None, date, event["event"].get("gameState"), event)
+        for game, found in versions.items() for i, (at, date, event) in enumerate(found)
+    }
+    got = collect(runs.load_history(spark, data_dir))
+    assert len(got) == len(expected)
+    assert {(r["game_id"], r["valid_from"]): (r["valid_to"], r["partition_date"], r["game_state"], loads(r["event"])) for r in got} == expected
+
+
+def test_undescribed_tables_are_not_taken_for_empty_ones(spark, medium_dir):
+    # A team's logo changes during the season, so teams fails its key check and isn't published.
+    store = runs.fresh_store(spark, "docs")
+    built = {r.table_name: r.published for r in jobs.build_models(store, T.game_data(spark, medium_dir)).collect()}
+    jobs.store_descriptions(store)
+    docs = jobs.table_docs(store).collect()
+    assert {n: store.exists(n) for n in built} == built
+    assert len(docs) == 105 and all(r.description for r in docs)
