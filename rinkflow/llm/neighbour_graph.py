@@ -122,8 +122,8 @@ def build_graph(data: np.ndarray) -> np.ndarray:
     return graph.astype(np.int32)
 
 
-def build_index(vectors: DataFrame, k: int) -> DataFrame:
-    """Shards of (vec_id, vector) rows, each with its vectors, the ids of their copies, and a graph."""
+def build_index(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Shards of (vec_id, vector) rows, each with its vectors, the ids of their copies, and a graph; and how many shards each length has at most."""
     def build(key: tuple, table: pa.Table) -> pa.Table:
         data = matrix(table["vector"], np.float64)
         graph = build_graph(data.astype(np.float32))
@@ -136,7 +136,7 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     distinct = distinct_vectors(vectors, k)
     shards = max(1, vectors.count() // SHARD_ROWS)
     shard = F.pmod(F.xxhash64("vector"), F.lit(shards))
-    return distinct.withColumn("dims", F.size("vector")).withColumn("shard", shard).groupBy("dims", "shard").applyInArrow(build, SHARD_SCHEMA)
+    return distinct.withColumn("dims", F.size("vector")).withColumn("shard", shard).groupBy("dims", "shard").applyInArrow(build, SHARD_SCHEMA), shards
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -161,7 +161,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 points = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
                 beam = beam_search(data.astype(np.float32), graph, points.astype(np.float32), max(BEAM, 2 * k))
                 far = np.sqrt(squared(data, beam, points))
-                order = np.argsort(far, 1)[:, : k + 1]
+                # Equally far vectors are cut by the least id of their copies.
+                first = np.array([copies[0] for copies in row["copies"]], np.int64)
+                order = np.lexsort((first[beam], far), 1)[:, : k + 1]
                 found = [
                     (query, copy, score)
                     for query, near, scores in zip(ids.tolist(), np.take_along_axis(beam, order, 1).tolist(), np.take_along_axis(far, order, 1).tolist(), strict=True)
@@ -171,7 +173,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
 
     blocks = query_blocks(queries.withColumn("group", F.lit(0).cast("long")), np.float64)
-    found = build_index(vectors, k).join(blocks, "dims").repartition("shard", "ids").mapInArrow(search, FOUND_SCHEMA)
+    index, shards = build_index(vectors, k)
+    # Each block of queries goes to every shard, so the join spreads over the shards.
+    asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    found = index.join(asked, ["dims", "shard"]).mapInArrow(search, FOUND_SCHEMA)
     return ranked(found, k, F.asc("score"))
 
 

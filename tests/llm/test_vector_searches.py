@@ -33,6 +33,28 @@ def test_graph_search_finds_the_nearest(spark, vectors):
     assert hits >= 0.9 * 5 * 18
 
 
+def test_equally_near_vectors_are_taken_by_id(spark):
+    around = [(i + 1, (np.eye(40)[i * 17 % 40] * 3).tolist()) for i in range(40)]
+    table = spark.createDataFrame([(0, [1.0] * 40), *around], "vec_id long, vector array<double>")
+    found = neighbour_graph.nearest(table, table.where("vec_id = 0"), 10).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
+def test_several_shards_keep_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "SHARD_ROWS", 300)
+    data = np.random.default_rng(8).normal(size=(2_000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, vector array<double>")
+    found: dict = {}
+    for r in neighbour_graph.nearest(table, table.where("vec_id % 50 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 2_000, 50):
+        far = ((data - data[q]) ** 2).sum(1)
+        far[q] = np.inf
+        hits += len(found[q] & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 0.95 * 400
+
+
 def test_products_are_exact(spark, vectors):
     whole = (vectors * 100).astype(int)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)] + [(9001, None), (9002, [])], "vec_id long, vector array<long>")
