@@ -125,8 +125,8 @@ def _encoder(ranks: dict[bytes, int]):
     return _state["encoder"]
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of every whole text.
+def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
+    """Token ids of every whole text; with ``decoded``, also the bytes that they decode to, as from ``decode``.
 
     Returns one row per input row: doc_id, ids (little-endian unsigned 32-bit
     integers laid end to end) and n_tokens. A NULL or empty text has no ids.
@@ -179,38 +179,40 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
             data = flat.astype("<u4").tobytes()
             texts += [data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             sizes += np.diff(bounds).tolist()
-        return pa.table({"doc_id": table["doc_id"], "ids": pa.array(texts, pa.binary()), "n_tokens": pa.array(sizes, pa.int64())})
+        columns = {"doc_id": table["doc_id"], "ids": pa.array(texts, pa.binary()), "n_tokens": pa.array(sizes, pa.int64())}
+        if decoded:
+            # Here rather than in a step of its own, which would take a second process for each task.
+            columns["decoded"] = pa.array([decoded_text(t, ranks.value) for t in texts], pa.binary())
+        return pa.table(columns)
 
     words = docs.groupBy("block").applyInArrow(list_words, WORDS_SCHEMA)
     ids = words.repartition("part").sortWithinPartitions("part").mapInArrow(encode_words, IDS_SCHEMA)
-    return docs.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(put_together, ENCODED_SCHEMA)
+    return docs.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(put_together, ENCODED_SCHEMA + ", decoded binary" * decoded)
+
+
+def decoded_text(ids: bytes, ranks: dict[bytes, int]) -> bytes:
+    """Bytes of the tokens whose ids are laid end to end."""
+    if "bytes" not in _state:
+        table = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            table[rank] = token
+        _state["bytes"] = pa.array(table, pa.large_binary())
+    tokens = _state["bytes"].take(pa.array(np.frombuffer(ids, "<u4")))
+    return tokens.buffers()[2].to_pybytes()[: pc.sum(pc.binary_length(tokens)).as_py() or 0] if len(tokens) else b""
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The encoded rows with ``decoded``: the bytes of each row's ids, joined from the token table."""
     spark = configure(encoded.sparkSession)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-
-    @F.pandas_udf("binary")
-    def text_of(ids):
-        if "bytes" not in _state:
-            table = [b""] * (max(ranks.value.values()) + 1)
-            for token, rank in ranks.value.items():
-                table[rank] = token
-            _state["bytes"] = pa.array(table, pa.large_binary())
-        return ids.map(lambda x: _bytes_of(_state["bytes"].take(pa.array(np.frombuffer(x, "<u4")))))
-
+    text_of = F.pandas_udf(lambda ids: ids.map(lambda x: decoded_text(x, ranks.value)), "binary")
     return encoded.withColumn("decoded", text_of("ids"))
 
 
-def _bytes_of(tokens: pa.Array) -> bytes:
-    return tokens.buffers()[2].to_pybytes()[: pc.sum(pc.binary_length(tokens)).as_py() or 0] if len(tokens) else b""
-
-
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document: their number, the SHA-256 of the ids and of the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -28,9 +28,11 @@ def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
 
 
-def test_tokens_match_the_public_library_and_decode_to_the_text(docs, ranks_path):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_tokens_match_the_public_library_and_decode_to_the_text(docs, ranks_path, at_once):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks_path), special_tokens={})
-    rows = byte_bpe.decode(byte_bpe.encode(docs, ranks_path), ranks_path).collect()
+    encoded = byte_bpe.encode(docs, ranks_path, decoded=at_once)
+    rows = (encoded if at_once else byte_bpe.decode(encoded, ranks_path)).collect()
     got = Counter((r.doc_id, bytes(r.ids), r.n_tokens, bytes(r.decoded)) for r in rows)
     expected = Counter()
     for i, text, *_ in odd_documents():
