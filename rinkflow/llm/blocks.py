@@ -80,6 +80,21 @@ def unpack(data: bytes) -> list[pa.Array]:
     return pa.ipc.open_stream(data).read_next_batch().columns
 
 
+def pack_runs(lengths: np.ndarray, values: np.ndarray) -> bytes:
+    """Runs of unsigned numbers laid end to end, and their lengths, each in as few bytes as the greatest one needs."""
+    columns = [a.astype(np.min_scalar_type(int(a.max(initial=0)))) for a in (lengths, values)]
+    head = b"".join(len(c).to_bytes(7, "little") + bytes([c.itemsize]) for c in columns)
+    return head + pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def unpack_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run begins, with the end of the last one, and the values."""
+    (n, width), (m, size) = ((int.from_bytes(data[i : i + 7], "little"), data[i + 7]) for i in (0, 8))
+    plain = pa.decompress(data[16:], n * width + m * size, "zstd", asbytes=True)
+    lengths, values = np.frombuffer(plain, f"<u{width}", n), np.frombuffer(plain, f"<u{size}", m, n * width)
+    return np.append(0, np.cumsum(lengths, dtype=np.int64)), values
+
+
 def pack_keys(keys: np.ndarray, *others: np.ndarray) -> bytes:
     """Sorted unsigned keys as their steps, which compress well, and arrays beside them."""
     return pack(np.diff(keys, prepend=np.uint64(0)), *others)

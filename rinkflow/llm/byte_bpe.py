@@ -11,10 +11,10 @@ with the table of token bytes.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack, slices, unpack
+from rinkflow.llm.blocks import MOST_PARTS, chunks, in_blocks, pack_runs, slices, unpack_runs
 from rinkflow.session import configure
 
+#: Text bytes a block holds on average. The larger, the fewer words are sent more than once.
+BLOCK_BYTES = 16_000_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,6 +119,15 @@ def _distinct(words: list[pa.Array], parts: int) -> tuple[pa.Array, np.ndarray]:
     return found.take(pa.array(order)), part[order]
 
 
+def _pack_words(words: pa.Array) -> bytes:
+    return pack_runs(pc.binary_length(words).to_numpy(), np.frombuffer(b"".join(words.to_pylist()), np.uint8))
+
+
+def _id_lists(packed: bytes) -> pa.Array:
+    bounds, ids = unpack_runs(packed)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.uint32()))
+
+
 def _encoder(ranks: dict[bytes, int]):
     if "encoder" not in _state:
         import tiktoken
@@ -135,7 +146,7 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
     """
     spark = configure(docs.sparkSession)
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))  # a vocabulary file, under 1 MB
-    docs, blocks = in_blocks(docs)
+    docs, blocks = in_blocks(docs, BLOCK_BYTES)
     parts = min(blocks, MOST_PARTS)
 
     def list_words(key: tuple, table: pa.Table) -> pa.Table:
@@ -145,7 +156,7 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
         return pa.table({
             "block": pa.array([key[0].as_py()] * len(runs), pa.int64()),
             "part": pa.array([p for p, _, _ in runs], pa.int64()),
-            "words": pa.array([pack(words[a:b]) for _, a, b in runs], pa.binary()),
+            "words": pa.array([_pack_words(words[a:b]) for _, a, b in runs], pa.binary()),
         })
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +168,19 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
             for part, packed in zip(batch["part"].to_pylist(), batch["words"], strict=True):
                 if part != last:
                     last, known = part, {}
+                bounds, letters = unpack_runs(packed.as_py())
+                text, bounds = letters.tobytes(), bounds.tolist()
                 ids = []
-                for word in unpack(packed.as_py())[0].to_pylist():
+                for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                    word = text[begin:end]
                     if word not in known:
                         known[word] = encoder.encode_ordinary(word.decode())
                     ids.append(known[word])
-                answers.append(pack(pa.array(ids, pa.list_(pa.uint32()))))
+                answers.append(pack_runs(np.array([len(i) for i in ids]), np.array(list(chain.from_iterable(ids)), np.uint32)))
             yield pa.record_batch([batch["block"], batch["part"], pa.array(answers, pa.binary())], ["block", "part", "ids"])
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = {p: unpack(a)[0] for p, a in zip(answers["part"].to_pylist(), answers["ids"].to_pylist(), strict=True)}
+        ids = {p: _id_lists(a) for p, a in zip(answers["part"].to_pylist(), answers["ids"].to_pylist(), strict=True)}
         held = [(split_words(texts)) for _, texts in chunks(table["text"])]
         coded = [(words.dictionary_encode(), counts) for words, counts in held]
         words, _ = _distinct([c.dictionary for c, _ in coded], parts)
