@@ -7,9 +7,15 @@ with a probability equal to the sets' similarity, however small the sets.
 
 Documents that agree in a whole band of bins are candidates. Equal sets are
 joined first. In each band's group every document is then compared with one
-leader, and after linked documents have been joined, what is still apart in a
-group is compared there too. So a group of copies costs one comparison for
-each member rather than for each two. Each link is verified on the full sets.
+leader: the member that agrees with most others over all its bands, so the one
+that copies were made from, if it is there. After linked documents have been
+joined, what is still apart in a group is compared there too, unless shingles
+that occur in no other open document already rule a link out. So a group of
+copies costs one comparison for each member rather than for each two. Each
+link is verified on the full sets.
+
+A pair of 75 % similarity shares no band with a probability of 5 in a million,
+and is lost to the comparison of sampled bits with less than one in a million.
 """
 
 from __future__ import annotations
@@ -103,10 +109,30 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 good.append(100 * shared >= SIMILAR * (len(own) + len(other) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
 
+    texts = texts.select("set", "text")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return with_texts.mapInArrow(check, "a long, b long")
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
+    for batch in batches:
+        names = batch["set"].to_numpy()
+        for first, texts in chunks(batch["text"]):
+            sets = [shingles(hash_words(words_of(t), known)) for t in texts]
+            owners = np.repeat(names[first : first + len(sets)], [len(s) for s in sets])
+            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], ["shingle", "set"])
+
+
+def _overlaps(texts: DataFrame) -> DataFrame:
+    """(set, size, common): the shingles of each set, and how many of them another set holds too."""
+    owners = texts.select("set", "text").mapInArrow(_listed, "shingle long, set long").groupBy("shingle")
+    # A shingle of one set alone has that set as its owner; the others count for nobody here.
+    alone = owners.agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1").groupBy("set").agg(F.count("*").alias("alone"))
+    common = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    return texts.join(alone, "set", "left").select("set", F.col("n_shingles").alias("size"), common.alias("common"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root): each linked node and the least node that it reaches.
 
@@ -142,9 +168,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("bits_a", "bits_b", "bands"))
     )
     members = sets.select("set", "bits_a", "bits_b", F.explode("bands").alias("band"))
-    leader = F.min(F.struct(F.xxhash64("set").alias("order"), "set", "bits_a", "bits_b"))
-    groups = members.groupBy("band").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1").select("band", "leader")
-    shared = stored(members.join(groups, "band").select("band", "set", "bits_a", "bits_b", "leader"), "bands")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    grouped = stored(members.join(sizes, "band"), "bands")
+    central = grouped.groupBy("set").agg(F.sum("n").alias("agreeing"))
+    leader = F.min(F.struct(-F.col("agreeing"), F.xxhash64("set"), "set", "bits_a", "bits_b"))
+    leaders = grouped.join(central, "set").groupBy("band").agg(leader.alias("leader"))
+    shared = stored(grouped.drop("n").join(leaders, "band"), "led-bands")
 
     def like(a: str, b: str):
         unlike = [F.bit_count(F.col(f"{a}bits_{x}").bitwiseXOR(F.col(f"{b}bits_{x}"))) for x in "ab"]
@@ -152,7 +181,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = shared.where((F.col("set") != F.col("leader.set")) & like("", "leader.")).select(F.col("leader.set").alias("a"), F.col("set").alias("b")).distinct()
     texts = stored(
-        rows.select("set", "text").join(shared.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]), "texts"
+        rows.select("set", "n_shingles", "text").join(shared.select("set").distinct(), "set", "left_semi").dropDuplicates(["set"]), "texts"
     )
     links = stored(_verified(pairs, texts), "first-links")
     roots = components(links)
@@ -160,10 +189,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rooted = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     led = roots.select(F.col("node").alias("led"), F.col("root").alias("led_root"))
     placed = rooted.withColumn("led", F.col("leader.set")).join(led, "led", "left").withColumn("led_root", F.coalesce("led_root", "led"))
-    columns = ["band", "set", "bits_a", "bits_b", "root"]
-    apart = placed.where("root != led_root").select(*columns)
-    one, other = apart.alias("one"), placed.select(*columns).alias("other")
-    rest = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.root") != F.col("other.root")) & like("one.", "other."))
+    placed = stored(placed.select("band", "set", "bits_a", "bits_b", "root", (F.col("root") != F.col("led_root")).alias("apart")), "placed")
+    undecided = placed.join(placed.where("apart").select("band").distinct(), "band", "left_semi")
+    overlaps = _overlaps(texts.join(undecided.select("set").distinct(), "set", "left_semi"))
+    undecided = stored(undecided.join(overlaps.where(100 * F.col("common") >= SIMILAR * F.col("size")), "set"), "undecided")
+    one, other = undecided.where("apart").alias("one"), undecided.alias("other")
+    most = F.least("one.common", "other.common")
+    may_link = 100 * most >= SIMILAR * (F.col("one.size") + F.col("other.size") - most)
+    rest = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.root") != F.col("other.root")) & may_link & like("one.", "other."))
     rest = rest.select(F.least("one.set", "other.set").alias("a"), F.greatest("one.set", "other.set").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     more = _verified(rest, texts)
 
