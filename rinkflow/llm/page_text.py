@@ -4,12 +4,17 @@ Tags are read in order onto a stack of open elements, which closes and implies
 tags the way HTML's rules do. Text inside hidden elements is skipped. Blocks
 start new lines, with a blank line where a browser leaves a margin; list items
 get their mark and indentation; a table's cells are aligned in columns.
+
+Of style rules, ``display`` and ``visibility`` count, by the cascade's order.
+Selectors of tags, classes and ids are obeyed, also inside or directly inside
+one another; rules with other selectors are left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -19,9 +24,12 @@ from pyspark.sql import functions as F
 from rinkflow.session import configure
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S
+    r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)""",
+    re.S,
 )
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)[^;]*?(!\s*important)?\s*(?:;|\Z)", re.I)
+SELECTOR = re.compile(r"(?:[\w-]+|\*)?(?:[.#][\w-]+)*")
 CSS_SKIPPED = re.compile(r"""/\*.*?(?:\*/|\Z)|"[^"\n]*"|'[^'\n]*'""", re.S)
 LENGTH = r"(\d*\.?\d+)(px|r?em|)"
 #: A bound on the screen's size: min-width:9px, or 9px<=width<=99px with either end left out.
@@ -52,6 +60,8 @@ ENDS = {
 }
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
 CELL_GAP = "  "
+#: Rows that a cell may span; one with rowspan=0 reaches to the end of its table.
+MOST_ROWS = 65_534
 #: Parts of drawings and formulas that aren't drawn where they stand.
 UNDRAWN = {"svg": set("defs desc metadata symbol clippath mask marker pattern".split()), "math": {"annotation", "annotation-xml"}}
 #: The screen that pages are laid out for, in pixels, and what else holds for it.
@@ -84,9 +94,38 @@ def on_screen(media: str) -> bool:
     return False
 
 
-def hidden_by(css: str) -> set[str]:
-    """Tags, .classes and #ids that the rules of a style sheet hide on a desktop screen."""
-    css, found, at = CSS_SKIPPED.sub(" ", css), set(), 0
+@dataclass
+class Rule:
+    """What a style rule says of one property, for elements that its selector meets."""
+
+    weight: tuple[bool, int, int, int]
+    name: str
+    shows: bool
+    #: From the element outwards: its tag, .classes and #ids, and whether the next ones must be its parent's.
+    steps: list[tuple[set[str], bool]]
+
+
+def declarations(style: str) -> list[tuple[str, bool, bool]]:
+    """(property, whether it shows the element, important) in order."""
+    return [(name.lower(), value.lower() not in ("none", "hidden", "collapse"), bool(important)) for name, value, important in DECLARATION.findall(style)]
+
+
+def steps_of(selector: str) -> list[tuple[set[str], bool]]:
+    steps, child = [], False
+    for part in reversed(selector.replace(">", " > ").split()):
+        if part == ">":
+            steps[-1:] = [(names, True) for names, _ in steps[-1:]]
+        elif SELECTOR.fullmatch(part):
+            names = re.findall(r"[.#]?[\w-]+", part)
+            steps.append(({n if n[0] in ".#" else n.lower() for n in names}, child))
+        else:
+            return []
+    return steps
+
+
+def rules_of(css: str) -> list[Rule]:
+    """The rules of a style sheet that show or hide elements on a desktop screen."""
+    css, found, at = CSS_SKIPPED.sub(" ", css), [], 0
     around: list[tuple[str, bool]] = []
     for brace in re.finditer(r"[{}]", css):
         text, at = css[at : brace.start()], brace.end()
@@ -99,8 +138,11 @@ def hidden_by(css: str) -> set[str]:
             around.append((head, applies))
         elif around:
             head, applies = around.pop()
-            if applies and HIDDEN_STYLE.search(text):
-                found |= {s.strip() for s in head.split(",") if re.fullmatch(r"[.#]?[\w-]+", s.strip())}
+            said = declarations(text) if applies and not head.startswith("@") else []
+            for steps in filter(None, map(steps_of, head.split(",") if said else [])):
+                names = [n[0] for step, _ in steps for n in step]
+                ids, classes = names.count("#"), names.count(".")
+                found += [Rule((important, ids, classes, len(names) - ids - classes), name, shows, steps) for name, shows, important in said]
     return found
 
 
@@ -142,8 +184,15 @@ class Element:
     name: str
     hides: bool = False
     layout: Layout | None = None
-    rows: list[list[tuple[list[str], int]]] | None = None
+    rows: list[list[tuple[list[str], int, int]]] | None = None
     span: int = 1
+    down: int = 1
+    #: Its place among the open elements, and its tag, .classes and #id.
+    at: int = 0
+    names: set[str] = field(default_factory=set)
+    visible: bool = True
+    #: Whether only the summary of this element shows.
+    folded: bool = False
     count: int = 0
     #: Of a select: its options as (text, selected, disabled), and whether all of them show.
     options: list[tuple[str, bool, bool]] = field(default_factory=list)
@@ -152,23 +201,32 @@ class Element:
     disabled: bool = False
 
 
-def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Table rows of (lines, columns spanned) as text with aligned columns."""
+def aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows of (lines, columns spanned, rows spanned) as text with aligned columns."""
     widths: dict[int, int] = {}
+    taken: dict[int, int] = {}
+    placed: list[list[tuple[int, list[str]]]] = []
     for row in rows:
-        at = 0
-        for lines, span in row:
+        at, cells, reaching = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, span, down in row:
+            while at in taken:
+                at += 1
+            cells.append((at, lines))
             if span == 1:
                 widths[at] = max([widths.get(at, 0), *map(len, lines)])
+            if down > 1:
+                reaching |= dict.fromkeys(range(at, at + span), down - 1)
             at += span
+        taken = reaching
+        placed.append(cells)
     text = []
-    for row in rows:
-        for i in range(max((len(lines) for lines, _ in row), default=0)):
-            line, at = "", 0
-            for lines, span in row:
-                width = sum(widths.get(c, 0) for c in range(at, at + span)) + len(CELL_GAP) * (span - 1)
-                line += (lines[i] if i < len(lines) else "").ljust(width) + CELL_GAP
-                at += span
+    for cells in placed:
+        for i in range(max((len(lines) for _, lines in cells), default=0)):
+            line, start, column = "", 0, 0
+            for at, lines in cells:
+                start += sum(widths.get(c, 0) + len(CELL_GAP) for c in range(column, at))
+                column = at
+                line = line.ljust(start) + (lines[i] if i < len(lines) else "") + CELL_GAP
             text.append(line.rstrip())
     return text
 
@@ -180,7 +238,19 @@ class Page:
         self.layout = Layout()
         self.open: list[Element] = []
         self.hiding = self.keeps_space = 0
-        self.hidden_names: set[str] = set()
+        #: Open elements by tag, and rules by a name that the element must have.
+        self.named: dict[str, list[Element]] = defaultdict(list)
+        self.lists: list[Element] = []
+        self.rules: dict[str, list[tuple[int, Rule]]] = defaultdict(list)
+        self.n_rules = 0
+
+    def obey(self, rules: list[Rule]) -> None:
+        for rule in rules:
+            self.n_rules += 1
+            self.rules[min(rule.steps[0][0], default="*")].append((self.n_rules, rule))
+
+    def seen(self) -> bool:
+        return not self.hiding and (not self.open or self.open[-1].visible and not self.open[-1].folded)
 
     def end_head(self) -> None:
         """Both </head> and <body> may be left out: whatever can't stand in a head ends it."""
@@ -192,7 +262,7 @@ class Page:
             self.end_head()
         if self.open and self.open[-1].name in ("select", "optgroup"):
             return
-        if self.hiding or not raw or self.open and self.open[-1].name in ("table", "tr", "thead", "tbody", "tfoot") and not raw.strip():
+        if not self.seen() or not raw or self.open and self.open[-1].name in ("table", "tr", "thead", "tbody", "tfoot") and not raw.strip():
             return
         text = html.unescape(raw)
         if self.keeps_space:
@@ -202,14 +272,37 @@ class Page:
         else:
             self.layout.write(text)
 
-    def is_hidden(self, name: str, attributes: str) -> bool:
-        if name in INVISIBLE or any(name in names and self.last(drawing) for drawing, names in UNDRAWN.items()):
-            return True
-        if not attributes.strip():
-            return False
-        found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
-        names = {name, "#" + found.get("id", ""), *("." + c for c in found.get("class", "").split())}
-        return "hidden" in found or bool(HIDDEN_STYLE.search(found.get("style", ""))) or bool(names & self.hidden_names)
+    def meets(self, steps: list[tuple[set[str], bool]]) -> bool:
+        """Whether the open elements meet the outer steps of a selector."""
+        at = len(self.open)
+        for (_, child), (names, _) in zip(steps, steps[1:], strict=False):
+            at -= 1
+            while at >= 0 and not names <= self.open[at].names:
+                at = -1 if child else at - 1
+            if at < 0:
+                return False
+        return True
+
+    def style(self, element: Element, attributes: str) -> None:
+        """Settles whether the element and its text show."""
+        name, parent = element.name, self.open[-1] if self.open else None
+        found = {k.lower(): a or b or c for k, a, b, c in reversed(ATTRIBUTE.findall(attributes))} if attributes.strip() else {}
+        element.names = {name, *("." + c for c in found.get("class", "").split())} | ({"#" + found["id"]} if found.get("id") else set())
+        said = [
+            ((rule.weight[0], False, *rule.weight[1:], order), rule.name, rule.shows)
+            for key in (self.rules.keys() & {*element.names, "*"} if self.rules else ()) for order, rule in self.rules[key]
+            if rule.steps[0][0] <= element.names and self.meets(rule.steps)
+        ]
+        if own := found.get("style"):
+            said += [((important, True, 0, 0, 0, i), k, shows) for i, (k, shows, important) in enumerate(declarations(own))]
+        last = {k: shows for _, k, shows in sorted(said)} if said else {}
+        element.visible = last.get("visibility", parent is None or parent.visible)
+        element.folded = name == "details" and "open" not in found
+        shows = last.get("display", "hidden" not in found and (name != "dialog" or "open" in found))
+        if parent and parent.folded:
+            parent.count += name == "summary"
+            shows &= name == "summary" and parent.count == 1
+        element.hides = not shows or name in INVISIBLE or any(name in names and self.last(drawing) for drawing, names in UNDRAWN.items())
 
     def start(self, name: str, attributes: str) -> None:
         if name not in IN_HEAD:
@@ -217,22 +310,20 @@ class Page:
         if name in BLOCK and self.in_scope("p"):
             self.end("p")
         ended, holders = ENDS.get(name, (set(), set()))
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].name in holders:
-                break
-            if self.open[i].name in ended:
-                self.close_to(i)
+        while (at := self.depth(ended)) > self.depth(holders):
+            self.close_to(at)
         if name in ("td", "th") and self.open and self.open[-1].name not in ("tr",) and self.in_scope("table", set()):
             self.start("tr", "")
         if name == "br":
             if not self.hiding:
                 self.layout.end_line()
             return
-        if name in BLOCK and not self.hiding:
+        element = Element(name, at=len(self.open))
+        self.style(element, attributes)
+        if name in BLOCK and not self.hiding and not element.hides:
             self.layout.end_line(name in SPACED and not (name in ("ul", "ol") and self.in_scope("li", set())))
         if name in VOID:
             return
-        element = Element(name, self.is_hidden(name, attributes))
         self.hiding += element.hides
         self.keeps_space += name in ("pre", "textarea")
         if name in ("select", "option"):
@@ -247,40 +338,43 @@ class Page:
         elif name == "tr" and (table := self.last("table")):
             table.rows.append([])
         elif name in ("td", "th") and self.last("table"):
-            span = re.search(r"colspan\s*=\s*[\"']?(\d{1,3})", attributes, re.I)
-            element.span, element.layout, self.layout = max(1, int(span[1])) if span else 1, self.layout, Layout()
+            spans = {k.lower(): int(n) for k, n in re.findall(r"\b(colspan|rowspan)\s*=\s*[\"']?(\d{1,3})", attributes, re.I)}
+            element.span, element.down = max(1, spans.get("colspan", 1)), spans.get("rowspan", 1) or MOST_ROWS
+            element.layout, self.layout = self.layout, Layout()
         elif name == "li" and not self.hiding:
-            lists = [e for e in self.open if e.name in ("ul", "ol", "menu")]
+            lists = self.lists
             if lists:
                 lists[-1].count += 1
             mark = f"{lists[-1].count}. " if lists and lists[-1].name == "ol" else "- "
-            self.layout.line = "  " * max(0, len(lists) - 1) + mark
+            if element.visible:
+                self.layout.line = "  " * max(0, len(lists) - 1) + mark
         self.open.append(element)
+        self.named[name].append(element)
+        if name in ("ul", "ol", "menu"):
+            self.lists.append(element)
 
     def last(self, name: str) -> Element | None:
-        return next((e for e in reversed(self.open) if e.name == name), None)
+        return self.named[name][-1] if self.named.get(name) else None
+
+    def depth(self, names: set[str]) -> int:
+        """The place of the innermost open element of these names, or -1."""
+        return max((self.named[n][-1].at for n in names if self.named.get(n)), default=-1)
 
     def in_scope(self, name: str, ends: set[str] = frozenset({"table", "td", "th", "caption", "button"})) -> bool:
-        for element in reversed(self.open):
-            if element.name == name:
-                return True
-            if element.name in ends:
-                return False
-        return False
+        return self.depth({name}) > self.depth(ends)
 
     def end(self, name: str) -> None:
         holders = set() if name in ("table", "body", "html") else {"table"} if name in ("tr", "td", "th", "thead", "tbody", "tfoot") else {"td", "th"}
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].name == name:
-                return self.close_to(i)
-            if self.open[i].name in holders:
-                return None
-        return None
+        if (at := self.depth({name})) > self.depth(holders - {name}):
+            self.close_to(at)
 
     def close_to(self, depth: int) -> None:
         """Closes the innermost elements until ``depth`` are open."""
         while len(self.open) > depth:
             element = self.open.pop()
+            self.named[element.name].pop()
+            if element.name in ("ul", "ol", "menu"):
+                self.lists.pop()
             if element.layout:
                 self.layout.end_line()
                 cell, self.layout = self.layout.lines, element.layout
@@ -288,8 +382,8 @@ class Page:
                     if not self.hiding and (select := self.last("select")):
                         select.options.append((" ".join(cell), element.selected, element.disabled))
                 elif not self.hiding and (table := self.last("table")) and table.rows:
-                    table.rows[-1].append((cell, element.span))
-            elif element.name == "select" and element.options and not self.hiding:
+                    table.rows[-1].append((cell, element.span, element.down))
+            elif element.name == "select" and element.options and element.visible and not self.hiding:
                 chosen = [t for t, selected, _ in element.options if selected][-1:] or [t for t, _, disabled in element.options if not disabled][:1]
                 self.layout.write(" ".join([t for t, *_ in element.options] if element.shows_all else chosen))
             elif element.name == "table" and not self.hiding:
@@ -301,11 +395,13 @@ class Page:
 
 
 def visible_text(source: str) -> str:
-    """The text that a page shows. Broken markup is read as browsers do; nothing visible gives ''."""
+    """The text that a page shows, however long. Broken markup is read as browsers do; nothing visible gives ''."""
     page, at = Page(), 0
     while match := TOKEN.search(source, at):
         page.text(source[at : match.start()])
         at, name = match.end(), (match[2] or "").lower()
+        if name and source[at - 1] != ">":
+            break  # A tag that the page's end cuts off doesn't count.
         if match[1]:
             page.end(name)
         elif name:
@@ -316,7 +412,7 @@ def visible_text(source: str) -> str:
                 if name == "style":
                     media = re.search(r"""\bmedia\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", match[3], re.I)
                     if not media or on_screen(media[1] or media[2] or media[3] or ""):
-                        page.hidden_names |= hidden_by(source[at:stop])
+                        page.obey(rules_of(source[at:stop]))
                 elif name == "textarea":
                     page.text(source[at:stop].removeprefix("\n"))
                 at = stop
@@ -327,7 +423,7 @@ def visible_text(source: str) -> str:
 
 
 def page_text(source: Column) -> Column:
-    """``visible_text`` of each whole page; NULL stays NULL."""
+    """``visible_text`` of each whole page; NULL stays NULL, and repeated rows give the same text."""
     def render(pages: pd.Series) -> pd.Series:
         return pages.map(visible_text, na_action="ignore")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -245,6 +246,32 @@ def test_text_of_forms_drawings_and_formulas_shows():
     assert visible_text(f"Pick <select multiple>{options % ''}</select> now") == "Pick One Two Three now"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<style>.x{display:none}.x{display:block}</style><p class=x>A", "A"),
+    ("<style>p{display:none}</style><p style='display:block'>A<p>B", "A"),
+    ("<style>p{display:none!important}</style><p style='display:block'>A", ""),
+    ("<style>#a{display:block}.x{display:none}</style><p id=a class=x>A", "A"),
+    ("<div style='visibility:hidden'>A<p style='visibility:visible'>B</p>C</div>", "B"),
+    ("<style>p.x{display:none}</style><p class=x>A<p>B<div class=x>C</div>", "B\n\nC"),
+    ("<style>nav .x{display:none}</style><nav><p><b class=x>A</b>B</p></nav><b class=x>C</b>", "B\n\nC"),
+    ("<style>nav>.x{display:none}</style><nav><i class=x>A</i><p><b class=x>B</b></p></nav>", "B"),
+    ("<dialog>A</dialog><dialog open>B</dialog>", "B"),
+    ("<details>A<summary>B</summary><p>C</p></details><details open><summary>D</summary>E</details>", "B\nD\nE"),
+    ("<table><tr><td rowspan=2>A<td>B<tr><td>C<tr><td>D<td>E</table>", "A  B\n   C\nD  E"),
+    ("<p don't>A</p>it's", "A\n\nit's"),
+    ("A<a href='x", "A"),
+])
+def test_page_styles_and_spans(page, text):
+    assert visible_text(page) == text
+
+
+@pytest.mark.parametrize("tags", ["<a ", "<div>", "<p><b>", "<ul>", "<a href='", "</p>", "<td>"])
+def test_long_runs_of_open_tags_take_linear_time(tags):
+    start = time.process_time()
+    visible_text(tags * (200_000 // len(tags)))
+    assert time.process_time() - start < 5
+
+
 def test_empty_tables(spark, ranks_path):
     docs = spark.createDataFrame([], SCHEMA)
     for result in (
