@@ -39,6 +39,35 @@ def nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return ((pivots.astype(float) ** 2).sum(1) - 2.0 * points.astype(float) @ pivots.T.astype(float)).argmin(1)
 
 
+def rows_as_lists(table: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
+    ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(table.ravel()))
+
+
+def narrowed(points: np.ndarray) -> np.ndarray:
+    """The same integers in the narrowest signed type that holds them all."""
+    low, high = int(points.min(initial=0)), int(points.max(initial=0))
+    return points.astype(next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
+
+
+def parcels(sent: np.ndarray, groups: np.ndarray, points: np.ndarray, ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The vectors marked in each group's row of ``sent``, one group at a time.
+
+    A vector can go to hundreds of groups. So that a task holds the copies for
+    one of them only, each group's vectors are a batch of their own.
+    """
+    points = narrowed(points)
+    for group, marks in zip(groups.tolist(), sent, strict=True):
+        rows = np.flatnonzero(marks)
+        if len(rows):
+            copies = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), ids.take(pa.array(rows)))
+            yield pa.record_batch(
+                [pa.array([points.shape[1]], pa.int32()), pa.array([group], pa.int64()), copies, pa.array([points[rows].tobytes()], pa.binary())],
+                ["dims", "part", "copies", "data"],
+            )
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k highest inner products of each query with integer vectors.
 
@@ -76,7 +105,7 @@ def _of_length(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 # With fewer than k + 1 pivots nothing is left out.
                 reached = np.sort(scores, 1)[:, -k - 1].astype(float) if len(pivots) > k else np.full(len(points), -np.inf)
                 yield pa.record_batch(
-                    [pa.array(nearest_pivot(points, pivots)), pa.array(np.sqrt((points.astype(float) ** 2).sum(1))), pa.array(reached), pa.array(scores.astype(float).tolist())],
+                    [pa.array(nearest_pivot(points, pivots)), pa.array(np.sqrt((points.astype(float) ** 2).sum(1))), pa.array(reached), rows_as_lists(scores.astype(float))],
                     [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")],
                 )
 
@@ -97,25 +126,22 @@ def _of_length(data: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             radius = np.sqrt(((points - pivots[own]).astype(float) ** 2).sum(1))
             bound = most[:, own] + length[:, None] * radius[None, :]
             sent = bound * (1 + 1e-9 * np.sign(bound)) + 1 >= reached[:, None]
-            rows = [np.flatnonzero(s) for s in sent]
-            yield pa.record_batch(
-                [pa.array([points.shape[1]] * len(group), pa.int32()), pa.array(group, pa.int64()),
-                 pa.array([batch["ids"].take(pa.array(r)).to_pylist() for r in rows], pa.list_(pa.list_(pa.int64()))), pa.array([points[r].tobytes() for r in rows], pa.binary())],
-                ["dims", "part", "copies", "data"],
-            )
+            yield from parcels(sent, group, points, batch["ids"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 ids = np.frombuffer(row["ids"], np.int64)
                 points = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1)
-                rows = np.frombuffer(row["data"], np.int64).reshape(-1, row["dims"])
+                width = len(row["data"]) // (len(row["copies"]) * row["dims"])
+                rows = np.frombuffer(row["data"], f"i{width}").reshape(-1, row["dims"]).astype(np.int64)
                 scores = products(points, rows)
                 first = np.array([c[0] for c in row["copies"]], np.int64)
                 found = []
                 for query, score in zip(ids.tolist(), scores, strict=True):
-                    for at in np.lexsort((first, -score))[: k + 1].tolist():
-                        found += [(query, copy, int(score[at])) for copy in row["copies"][at] if copy != query]
+                    for near in np.lexsort((first, -score))[: k + 1].tolist():
+                        found += [(query, copy, int(score[near])) for copy in row["copies"][near] if copy != query]
                 columns = list(zip(*found, strict=True)) or [[]] * 3
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rinkflow.llm import neighbour_graph, voronoi_join
@@ -74,3 +75,14 @@ def test_empty_and_tiny_tables(spark):
         real = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], schema.format("double"))
         assert voronoi_join.top_products(whole, whole).count() == count
         assert neighbour_graph.nearest(real, real).count() == count
+
+
+def test_vectors_leave_for_one_group_at_a_time():
+    points = np.random.default_rng(5).integers(-2_000, 2_000, (500, 16))
+    sent, ids = np.ones((40, 500), bool), pa.array([[i] for i in range(500)], pa.list_(pa.int64()))
+    sent[7], sent[8, 3:] = False, False
+    batches = list(voronoi_join.parcels(sent, np.arange(40), points, ids))
+    assert [b["part"].to_pylist() for b in batches] == [[g] for g in range(40) if g != 7]
+    assert max(b.nbytes for b in batches) < 500 * (16 * 2 + 16)
+    few = batches[7].to_pylist()[0]
+    assert few["copies"] == [[0], [1], [2]] and np.array_equal(np.frombuffer(few["data"], np.int16).reshape(3, 16), points[:3])
