@@ -187,14 +187,14 @@ def schedule_changes(schedule_feed: DataFrame) -> DataFrame:
         "game_id",
         "fetched_at",
         "request_date",
-        "body",
+        "body_rank",
         F.col("game_day_text").alias("game_day"),
         J.text("entry", "$.startTimeUTC").alias("start_time_utc"),
         J.text("entry", "$.gameState").alias("game_state"),
         J.text("entry", "$.gameScheduleState").alias("game_schedule_state"),
     )
     w = Window.partitionBy("game_id").orderBy(
-        "fetched_at", "request_date", "game_day", "body", *_TRACKED[1:]
+        "fetched_at", "request_date", "game_day", "body_rank", *_TRACKED[1:]
     )
     prev = l.select(
         "game_id", "fetched_at", "request_date",

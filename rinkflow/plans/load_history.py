@@ -22,7 +22,7 @@ def known_games(runs: DataFrame, schedule_feed: DataFrame) -> DataFrame:
     """Games listed for each run's dates at its time: run_at, target_date, game_id, entry."""
     on_day = feeds.schedule_listings(schedule_feed).where("game_day_text = request_date_text").withColumnRenamed("request_date", "target_date")
     known = runs.join(on_day, "target_date").where("fetched_at <= run_at")
-    latest = F.max_by("entry", feeds.response_order())
+    latest = F.max_by("entry", feeds.listing_order())
     return known.groupBy("run_at", "target_date", "game_id").agg(latest.alias("entry"))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from rinkflow import jobs, runs
 from rinkflow.plans import graph
 from rinkflow.sinks import lake
-from rinkflow.sources import tables
+from rinkflow.sources import feeds, tables
 
 
 def test_models_keep_every_row_when_the_shuffle_width_changes(spark, small_dir):
@@ -42,3 +45,17 @@ def test_an_empty_lake_has_no_rows(spark, tmp_path):
 def test_lake_roots(spark):
     assert lake.filesystem_path("s3a://bucket/lake/", spark) == "s3://bucket/lake"
     assert lake.filesystem_path("file:///tmp/lake", spark) == lake.filesystem_path("/tmp/lake", spark) == "/tmp/lake"
+
+
+def test_schedule_listings_do_not_repeat_the_response(spark):
+    # Made-up responses: two of one moment, of which the greater text counts, and an earlier one.
+    def response(state: str, hour: int) -> tuple:
+        games = [{"id": i, "gameState": state} for i in range(200)]
+        return "2024-10-01", dt.datetime(2024, 10, 2, hour), 200, json.dumps({"gameWeek": [{"date": "2024-10-01", "games": games}]})
+
+    feed = spark.createDataFrame([response("FUT", 9), response("LIVE", 9), response("OFF", 8)], tables.SCHEDULE_FEED)
+    listings = feeds.schedule_listings(feed)
+    assert listings.count() == 600
+    assert max(len(str(r)) for r in listings.drop("entry").collect()) < 400
+    latest = feeds.latest_entries(listings, ["game_id"]).selectExpr("variant_get(entry, '$.gameState', 'string') AS state", "listings")
+    assert {tuple(r) for r in latest.collect()} == {("LIVE", 3)}
