@@ -92,10 +92,14 @@ INVENTORY_SCHEMA = "path string, json_type string, occurrences bigint, documents
 
 def _inventory_partition(batches):
     """Walk each game document of a partition once; yield per (path, type)
-    the values seen and the documents containing it, summed per partition."""
+    the values seen and the documents containing it, summed per partition.
+
+    Documents are taken out of their Arrow batch one by one, so that a task
+    holds no second copy of the batch.
+    """
     import json
 
-    import pandas as pd
+    import pyarrow as pa
 
     def kind(v):
         if isinstance(v, dict):
@@ -111,8 +115,9 @@ def _inventory_partition(batches):
         return "number"
 
     occurrences, documents = {}, {}
-    for pdf in batches:
-        for text in pdf["event"]:
+    for batch in batches:
+        for value in batch["event"]:
+            text = value.as_py()
             try:
                 doc = json.loads(text) if text is not None else None
             except ValueError:
@@ -134,8 +139,10 @@ def _inventory_partition(batches):
                     stack.extend((f"{path}[*]", v) for v in value)
             for key in seen:
                 documents[key] = documents.get(key, 0) + 1
-    rows = [(p, t, n, documents[(p, t)]) for (p, t), n in occurrences.items()]
-    yield pd.DataFrame(rows, columns=["path", "json_type", "occurrences", "documents"])
+    keys = list(occurrences)
+    columns = [[p for p, _ in keys], [t for _, t in keys], list(occurrences.values()), [documents[k] for k in keys]]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["path", "json_type", "occurrences", "documents"])
 
 
 def document_key_inventory(game_data: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def document_key_inventory(game_data: DataFrame) -> DataFrame:
     the shuffle carries a few hundred rows per task however large the input.
     Repeated keys keep their last value, as in the models.
     """
-    partial = game_data.select("event").mapInPandas(_inventory_partition, INVENTORY_SCHEMA)
+    partial = game_data.select("event").mapInArrow(_inventory_partition, INVENTORY_SCHEMA)
     return partial.groupBy("path", "json_type").agg(
         F.sum("occurrences").cast("bigint").alias("occurrences"),
         F.sum("documents").cast("bigint").alias("documents"),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from rinkflow import jobs, runs
-from rinkflow.plans import graph
+from rinkflow.plans import graph, raw_audits
 from rinkflow.sinks import lake
 from rinkflow.sources import feeds, tables
 
@@ -59,3 +61,17 @@ def test_schedule_listings_do_not_repeat_the_response(spark):
     assert max(len(str(r)) for r in listings.drop("entry").collect()) < 400
     latest = feeds.latest_entries(listings, ["game_id"]).selectExpr("variant_get(entry, '$.gameState', 'string') AS state", "listings")
     assert {tuple(r) for r in latest.collect()} == {("LIVE", 3)}
+
+
+def test_the_path_inventory_holds_one_document_at_a_time():
+    batch = pa.record_batch([pa.array([json.dumps({"id": i, "note": "x" * 100_000}) for i in range(100)])], ["event"])
+    tracemalloc.start()
+    try:
+        found = [r for b in raw_audits._inventory_partition(iter([batch])) for r in b.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {(r["path"], r["json_type"], r["occurrences"], r["documents"]) for r in found} == {
+        ("$", "object", 100, 100), ("$.id", "number", 100, 100), ("$.note", "string", 100, 100)
+    }
+    assert peak < batch.nbytes / 4
