@@ -32,8 +32,9 @@ def known_documents(games: DataFrame, pbp_feed: DataFrame) -> DataFrame:
     # Of documents fetched at one moment the greatest counts.
     documents = usable.groupBy("game_id", "fetched_at").agg(F.max("body").alias("body"))
     chosen = games.select("run_at", "game_id").distinct().join(documents.select("game_id", "fetched_at"), "game_id").where("fetched_at <= run_at")
-    chosen = chosen.groupBy("run_at", "game_id").agg(F.max("fetched_at").alias("fetched_at")).join(documents, ["game_id", "fetched_at"])
-    return games.join(chosen.select("run_at", "game_id", J.parse_checked("body").alias("document")), ["run_at", "game_id"], "left")
+    chosen = chosen.groupBy("run_at", "game_id").agg(F.max("fetched_at").alias("fetched_at"))
+    chosen = chosen.join(feeds.too_large_to_broadcast(documents), ["game_id", "fetched_at"]).select("run_at", "game_id", J.parse_checked("body").alias("document"))
+    return games.join(feeds.too_large_to_broadcast(chosen), ["run_at", "game_id"], "left")
 
 
 def load_history(trigger_log: DataFrame, schedule_feed: DataFrame, pbp_feed: DataFrame, lag_days: int = RAW_TABLE_LAG_DAYS) -> DataFrame:
