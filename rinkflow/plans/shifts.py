@@ -9,9 +9,8 @@ no range join is needed.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -123,22 +122,76 @@ def on_ice_goal_differential(shift_charts: DataFrame, plays: DataFrame) -> DataF
     )
 
 
-def stints(on_ice: DataFrame) -> DataFrame:
-    """Stretches of a period in which the same skaters are on the ice.
+def lineup_sums(on_ice: DataFrame) -> DataFrame:
+    """What a regression over stints needs to know of them, summed over all games.
 
+    A stint is a stretch of a period in which the same skaters are on the ice.
     ``on_ice`` has spells with ``home`` (whether the skater plays for the home
-    team) and the game's goals. Columns: home_team_id, started, ended, players
-    (player_id and side, 1 for home and -1 for away) and goals.
+    team), home_team_id and the game's goals. Returns for each two skaters
+    (player_a, player_b) their shared seconds, negative for opponents. The row of
+    a skater and itself has all its seconds, and in ``goals`` its team's goals
+    less the other's meanwhile. NULL stands for the home team as a whole, which
+    is on the ice whenever anybody is.
     """
-    period = Window.partitionBy("game_id", "period")
-    # A period has a few hundred changes at most, as it has so many seconds.
-    changes = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array("started", "ended")).over(period))))
-    own = on_ice.withColumn("changes", changes).withColumn("begin", F.explode(F.filter("changes", lambda c: (c >= F.col("started")) & (c < F.col("ended")))))
-    end = F.element_at("changes", (F.array_position("changes", F.col("begin")) + 1).cast("int"))
-    player = F.struct("player_id", F.when(F.col("home"), 1.0).otherwise(-1.0).alias("side"))
-    return own.withColumn("end", end).groupBy("game_id", "period", F.col("begin").alias("started"), F.col("end").alias("ended")).agg(
-        F.collect_list(player).alias("players"), F.any_value("goals").alias("goals"), F.any_value("home_team_id").alias("home_team_id")
-    )
+    def of_game(table: pa.Table) -> pa.Table:
+        player, period, started, ended, home = (table[c].to_numpy() for c in ("player_id", "period", "started", "ended", "home"))
+        goals, home_team = table["goals"][0].as_py(), table["home_team_id"][0].as_py()
+        players, row = np.unique(player, return_inverse=True)
+        seconds, difference = np.zeros((len(players) + 1,) * 2), np.zeros(len(players) + 1)
+        for number in np.unique(period):
+            now = period == number
+            changes = np.unique([started[now], ended[now]])
+            side = np.zeros((len(players) + 1, len(changes) - 1))
+            ends = (np.searchsorted(changes, x[now]).tolist() for x in (started, ended))
+            for who, first, last, at_home in zip(row[now].tolist(), *ends, home[now].tolist(), strict=True):
+                side[who, first:last] = 1 if at_home else -1
+            side[-1] = side.any(0)
+            seconds += side * np.diff(changes) @ side.T
+            for goal in goals:
+                stint = np.searchsorted(changes, goal["second"]) - 1
+                if goal["period"] == number and 0 <= stint < side.shape[1]:
+                    difference += side[:, stint] * (1 if goal["team"] == home_team else -1)
+        a, b = np.nonzero(np.triu(seconds))
+        names = pa.array([*players.tolist(), None], pa.int64())
+        return pa.table({
+            "player_a": names.take(pa.array(a)), "player_b": names.take(pa.array(b)),
+            "seconds": seconds[a, b].astype(np.int64), "goals": np.where(a == b, difference[a], 0).astype(np.int64),
+        })
+
+    period = F.coalesce("period", F.lit(-1)).alias("period")
+    columns = on_ice.select("game_id", "player_id", period, "started", "ended", "home", "home_team_id", "goals")
+    by_game = columns.groupBy("game_id").applyInArrow(of_game, "player_a long, player_b long, seconds long, goals long")
+    return by_game.groupBy("player_a", "player_b").agg(F.sum("seconds").alias("seconds"), F.sum("goals").alias("goals"))
+
+
+def ridge_ratings(sums: pa.Table) -> list[tuple[int, float]]:
+    """Each skater's rating, in goals per hour, from all rows of ``lineup_sums``.
+
+    Solves the regression's normal equations by conjugate gradients, so memory
+    grows with the pairs of skaters who met, whatever the number of games.
+    """
+    if not len(sums):
+        return []
+    pairs = [sums[c] for c in ("player_a", "player_b")]
+    names = np.unique(np.concatenate([c.drop_null().to_numpy() for c in pairs]))
+    # The home team has the last place.
+    a, b = (np.where(c.is_valid().to_numpy(), np.searchsorted(names, c.fill_null(0).to_numpy()), len(names)) for c in pairs)
+    hours, same, n = sums["seconds"].to_numpy() / 3600, a == b, len(names) + 1
+    penalty = np.append(np.full(len(names), RATING_PENALTY), 0)
+    diagonal = np.bincount(a[same], hours[same], n) + penalty
+    apart_a, apart_b, apart = a[~same], b[~same], hours[~same]
+    times = lambda v: diagonal * v + np.bincount(apart_a, apart * v[apart_b], n) + np.bincount(apart_b, apart * v[apart_a], n)
+    rest = np.bincount(a, sums["goals"].to_numpy().astype(float), n)
+    ratings, enough = np.zeros(n), 1e-12 * np.linalg.norm(rest)
+    step = scaled = rest / diagonal
+    for _ in range(10 * n):
+        if np.linalg.norm(rest) <= enough:
+            break
+        moved, size = times(step), rest @ scaled
+        ratings, rest = ratings + size / (step @ moved) * step, rest - size / (step @ moved) * moved
+        scaled = rest / diagonal
+        step = scaled + rest @ scaled / size * step
+    return [(int(name), float(r)) for name, r in zip(names, ratings[:-1], strict=True)]
 
 
 def adjusted_plus_minus(shift_charts: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -152,31 +205,9 @@ def adjusted_plus_minus(shift_charts: DataFrame, plays: DataFrame, games: DataFr
     on_ice = with_goals(spells(shift_charts), plays).join(sides, "game_text")
     on_ice = on_ice.where("team_id = home_team_id or team_id = away_team_id").withColumn("home", F.col("team_id") == F.col("home_team_id"))
     on_ice = on_ice.withColumn("goals", F.filter("goals", lambda g: (g.team == F.col("home_team_id")) | (g.team == F.col("away_team_id"))))
-    # Read by every step of the fit, so documents are parsed and shifts merged once.
+    # Read twice, so documents are parsed and shifts merged once.
     checkpoint_root(on_ice.sparkSession)
     on_ice = on_ice.checkpoint()
     played = on_ice.groupBy("player_id").agg(F.sum(F.col("ended") - F.col("started")).cast("long").alias("seconds_on_ice"))
-
-    hours = (F.col("ended") - F.col("started")) / 3600
-    difference = goals_during(F.col("home_team_id")) - goals_during(F.col("home_team_id"), own=False)
-    observed = stints(on_ice).select("players", hours.alias("hours"), (difference / hours).alias("difference")).checkpoint()
-    total = observed.agg(F.sum("hours").alias("hours"), F.sum(F.col("hours") * F.col("difference")).alias("y"), F.sum(F.col("hours") * F.col("difference") ** 2).alias("yy")).first()
-    if not total.hours:
-        return played.withColumn("rating", F.lit(0.0))
-    spread = max(0.0, total.yy / total.hours - (total.y / total.hours) ** 2) ** 0.5
-    if spread == 0:
-        return played.withColumn("rating", F.lit(0.0))
-
-    indexer = StringIndexer(inputCol="player", outputCol="index", stringOrderType="alphabetAsc").fit(played.select(F.col("player_id").cast("string").alias("player")))
-    names = indexer.labels
-    place = {name: i for i, name in enumerate(names)}
-
-    @F.udf(VectorUDT())
-    def sides_of(players):
-        return Vectors.sparse(len(place), sorted({place[str(p.player_id)]: p.side for p in players}.items()))
-
-    # The penalty is taken relative to the observations' spread, so they are given with a spread of 1.
-    points = observed.select(sides_of("players").alias("features"), (F.col("difference") / spread).alias("label"), "hours")
-    model = LinearRegression(weightCol="hours", regParam=RATING_PENALTY / total.hours, standardization=False, tol=1e-12, maxIter=1000).fit(points)
-    ratings = played.sparkSession.createDataFrame([(int(n), float(c) * spread) for n, c in zip(names, model.coefficients, strict=True)], "player_id long, rating double")
-    return played.join(ratings, "player_id")
+    ratings = ridge_ratings(lineup_sums(on_ice).toArrow())
+    return played.join(on_ice.sparkSession.createDataFrame(ratings, "player_id long, rating double"), "player_id")

@@ -13,7 +13,7 @@ import pytest
 from helpers import collect, rows
 from python_models import expected_models
 from rinkflow import runs
-from rinkflow.plans.shifts import SHIFT_PAIRS_SQL, on_ice_goal_differential
+from rinkflow.plans.shifts import SHIFT_PAIRS_SQL, lineup_sums, on_ice_goal_differential
 
 
 def clock(text):
@@ -133,3 +133,15 @@ def test_adjusted_plus_minus(spark, which, medium_dir, odd_dir):
     got = {r.player_id: (r.seconds_on_ice, r.rating) for r in runs.adjusted_plus_minus(spark, data_dir).collect()}
     assert {p: s for p, (s, _) in got.items()} == seconds
     assert max(abs(got[n][1] - b) for n, b in zip(names, solved)) < 1e-6 < max(abs(solved))
+
+
+def test_lineups_are_summed_by_pair_whatever_the_number_of_stints(spark):
+    # Made-up game, many times over: home skaters 1 and 2, away skater 3, and a home goal when only 1 and 3 are on the ice.
+    goals = [(1, 15, 5)]
+    spells = [(g, p, 1, s, e, h, 5, goals) for g in range(30) for p, s, e, h in ((1, 0, 20, True), (2, 0, 10, True), (3, 5, 30, False))]
+    on_ice = spark.createDataFrame(spells, "game_id long, player_id long, period int, started int, ended int, home boolean, home_team_id int, goals array<struct<period int, second int, team int>>")
+    found = {(r.player_a, r.player_b): (r.seconds / 30, r.goals / 30) for r in lineup_sums(on_ice).collect()}
+    assert found == {
+        (1, 1): (20, 1), (2, 2): (10, 0), (3, 3): (25, -1), (1, 2): (10, 0), (1, 3): (-15, 0), (2, 3): (-5, 0),
+        (1, None): (20, 0), (2, None): (10, 0), (3, None): (-25, 0), (None, None): (30, 1),
+    }
