@@ -11,6 +11,7 @@ import pytest
 
 from rinkflow import jobs, runs
 from rinkflow.plans import graph, raw_audits
+from rinkflow.session import configure
 from rinkflow.sinks import lake
 from rinkflow.sources import feeds, tables
 
@@ -75,3 +76,10 @@ def test_the_path_inventory_holds_one_document_at_a_time():
         ("$", "object", 100, 100), ("$.id", "number", 100, 100), ("$.note", "string", 100, 100)
     }
     assert peak < batch.nbytes / 4
+
+
+def test_a_task_reads_few_documents_at_a_time(spark):
+    settings = [f"spark.sql.{s}" for s in ("parquet.columnarReaderBatchSize", "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes")]
+    fresh = configure(spark.newSession())
+    batch, read, shuffled = (int(fresh.conf.get(s).removesuffix("m")) for s in settings)
+    assert batch <= 512 and read <= 32 and shuffled <= 16
