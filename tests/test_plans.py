@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from rinkflow import runs
+from rinkflow import jobs, runs, upkeep
+from rinkflow.operators import ingest
 from rinkflow.plans import models as M
 from rinkflow.sources import tables as T
 
@@ -33,3 +34,13 @@ def test_loads_do_not_gather_documents_on_the_driver(spark, small_dir, name, key
     joins = re.findall(r"(\w+Join) \[([^]]*)\], \[[^]]*\], (Inner|LeftOuter)", plan)
     assert {k for kind, k, _ in joins if kind == "SortMergeJoin"} >= keys
     assert not {k for kind, k, _ in joins if kind == "BroadcastHashJoin"} & keys
+
+
+def test_a_refresh_does_not_gather_stored_documents_on_the_driver(spark, small_dir, monkeypatch):
+    store, plans = runs.fresh_store(spark, "refresh"), {}
+    jobs.raw_table(store).create(T.game_data(spark, small_dir))
+    stage = store.stage
+    monkeypatch.setattr(store, "stage", lambda name, df, *a, **k: (plans.setdefault(name, plan_of(df)), stage(name, df, *a, **k))[1])
+    dates = ingest.trigger_target_dates(T.trigger_log(spark, small_dir), 1)
+    upkeep.load_changes(store, dates, T.schedule_feed(spark, small_dir), T.pbp_feed(spark, small_dir))
+    assert re.findall(r"(\w+Join) [^\n]*LeftOuter", plans["changed_games"]) == ["SortMergeJoin"]
