@@ -22,14 +22,16 @@ So a new process that resumes a checkpoint over the same store goes on with them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rinkflow.functions import json as J
 from rinkflow.functions.dates import RAW_TABLE_LAG_DAYS
 from rinkflow.operators import ingest
 from rinkflow.jobs import fetch_feeds, upsert_raw_table
 from rinkflow.plans.goal_reports import goal_reports
+from rinkflow.sinks.files import SharedFolder
 from rinkflow.sinks.tables import TableStore
 from rinkflow.sources import feeds
 from rinkflow.sources.tables import SCHEMAS
@@ -143,6 +145,44 @@ def _upsert_by(store: TableStore, table: str, keys: list[str], updates: DataFram
         store.remove_old_versions(name, GRACE_SECONDS)
 
 
+def _moment() -> Column:
+    """When a response was fetched for which game."""
+    return F.struct("game_id", "fetched_at")
+
+
+def _with_same_moments(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """The batch's responses, and earlier ones fetched for the same games at the same moments.
+
+    Which of the responses of one moment counts depends on their whole texts, so
+    each batch is stored for the later ones. A replayed batch is stored twice,
+    which changes no choice.
+    """
+    folder = f"{store.root}/{name}"
+    stored = [f"{folder}/{v}" for v in SharedFolder(store.spark, folder).names()]
+    arrived = store.read_staged(store.stage(name, batch.where("status = 200")))
+    if not stored:
+        return arrived
+    first, last = arrived.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    earlier = store.spark.read.schema(arrived.schema).parquet(*stored).where(F.col("fetched_at").between(first, last))
+    moments = arrived.select(_moment().alias("moment")).distinct().hint("shuffle_hash")
+    same = earlier.withColumn("moment", _moment()).join(moments, "moment", "left_semi").drop("moment")
+    return arrived.unionByName(same)
+
+
+def _with_body_rank(reports: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace ``body_id`` by ``body_rank``, the place of the text among those of its moment.
+
+    Texts are only moved and compared where a moment has several; elsewhere the rank is NULL.
+    """
+    texts = responses.select(_moment().alias("moment"), F.sha1("body").alias("body_id"), "body")
+    several = texts.select("moment", "body_id").distinct().groupBy("moment").count().where("count > 1").select("moment")
+    # The hash table holds the moments, so that texts pass by it without being sorted.
+    compared = texts.join(several.hint("shuffle_hash"), "moment", "left_semi")
+    rank = F.dense_rank().over(Window.partitionBy("moment").orderBy("body"))
+    ranks = compared.select("moment", "body_id", rank.alias("body_rank")).distinct()
+    return reports.withColumn("moment", _moment()).join(ranks, ["moment", "body_id"], "left").drop("moment", "body_id")
+
+
 def live_score(feed: DataFrame) -> DataFrame:
     """Streaming aggregate: per game, the latest usable response's scoreboard."""
     df = feeds.with_document(feed).filter("usable")
@@ -169,27 +209,29 @@ def live_score_stream(store: TableStore, feed: DataFrame, checkpoint: str, avail
     return _run(writer, available_now)
 
 
-def goal_alerts(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: each goal as the earliest response that has it reports it.
+def goal_alerts(responses: DataFrame) -> DataFrame:
+    """Each goal as the earliest response that has it reports it.
 
     Of responses fetched at one moment the one with the greatest body counts.
     """
-    goals = goal_reports(feed).select("game_id", "fetched_at", "body", F.explode("goals").alias("goal"))
+    goals = goal_reports(responses).select("game_id", "fetched_at", F.sha1("body").alias("body_id"), F.explode("goals").alias("goal"))
     # The greatest of these is the earliest fetch, then the greatest body.
-    first = F.struct((-F.unix_micros("fetched_at")).alias("earliest"), "body", "fetched_at", "goal")
+    first = F.struct((-F.unix_micros("fetched_at")).alias("earliest"), "body_rank", "fetched_at", "goal")
     fields = ["period", "time_in_period", "team_id", "scorer_id", "away_score", "home_score"]
-    return goals.groupBy("game_id", F.col("goal.event_id").alias("event_id")).agg(F.max(first).alias("_f")).select(
+    return _with_body_rank(goals, responses).groupBy("game_id", F.col("goal.event_id").alias("event_id")).agg(F.max(first).alias("_f")).select(
         "game_id", "event_id", F.col("_f.fetched_at").alias("first_seen"), *(F.col(f"_f.goal.{c}").alias(c) for c in fields)
     )
 
 
 def goal_alerts_stream(store: TableStore, feed: DataFrame, checkpoint: str, available_now: bool = True):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by(store, "goal_alerts", ["game_id", "event_id"], batch)
+        alerts = goal_alerts(_with_same_moments(store, "goal_alerts_responses", batch))
+        if store.exists("goal_alerts"):
+            known = store.read("goal_alerts").select("game_id", "event_id", F.col("first_seen").alias("_known"))
+            alerts = alerts.join(known, ["game_id", "event_id"], "left").where("_known IS NULL OR first_seen <= _known").drop("_known")
+        _upsert_by(store, "goal_alerts", ["game_id", "event_id"], alerts)
 
-    writer = goal_alerts(feed).writeStream.outputMode("update").foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

@@ -4,11 +4,16 @@ batch answers over the whole feed."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import random
 import shutil
 import uuid
 from collections import Counter
 
+import pytest
+
 from helpers import collect, loads, rows
 from rinkflow import runs
 from rinkflow.session import scratch_path
@@ -76,3 +81,43 @@ def test_streams_in_reverse_order_with_restarts(spark, medium_dir, tmp_path):
 
     dedup = spark.read.parquet(f"{out}/table").collect()
     assert len(dedup) == len({(p["game_id"], p["fetched_at"], p["status"], p["body"]) for p in pbp})
+
+
+def made_up_response(seconds, away_score, padding="", player=7):
+    """A made-up response with four goals; the padding comes first in its text, so it decides which text is greater."""
+    goals = [
+        {"eventId": i, "typeDescKey": "goal", "details": {"scoringPlayerId": player, "awayScore": i}} for i in range(1, 5)
+    ]
+    body = json.dumps({"a": padding, "gameState": "LIVE", "awayTeam": {"score": away_score}, "plays": goals})
+    return 1, dt.datetime(2025, 1, 1, 0, 0, seconds), 200, body
+
+
+STREAMS = {"goal_alerts": ST.goal_alerts_stream}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_responses_of_one_moment_are_settled_by_their_text(spark, tmp_path, table):
+    store = runs.fresh_store(spark, "moments")
+    batches = [
+        [made_up_response(5, 1, "b", 11), made_up_response(5, 2, "c", 12), made_up_response(5, 1, "b", 11)],
+        [made_up_response(5, 3, "a", 13)],
+        [made_up_response(5, 4, "d", 14)],
+    ]
+    seen = []
+    for batch in batches:
+        spark.createDataFrame(batch, T.PBP_FEED).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        STREAMS[table](store, ST.read_stream(spark, str(tmp_path / "landing"), "pbp_feed", "*.parquet"), str(tmp_path / "checkpoint"))
+        column = "away_score" if table == "scoreboard" else "scorer_id"
+        seen.append({r[column] for r in store.read(table).collect()})
+    assert seen == ([{2}, {2}, {4}] if table == "scoreboard" else [{12}, {12}, {14}])
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_streams_hold_no_response_texts_in_their_state(spark, tmp_path, table):
+    noise = random.Random(1)
+    batch = [made_up_response(s, s, f"{noise.getrandbits(400_000):x}") for s in range(10)]
+    spark.createDataFrame(batch, T.PBP_FEED).write.parquet(str(tmp_path / "landing"))
+    STREAMS[table](
+        runs.fresh_store(spark, "state"), ST.read_stream(spark, str(tmp_path / "landing"), "pbp_feed", "*.parquet"), str(tmp_path / "checkpoint")
+    )
+    assert sum(p.stat().st_size for p in (tmp_path / "checkpoint").rglob("*") if p.is_file()) < 40_000
