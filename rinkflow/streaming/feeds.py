@@ -7,8 +7,8 @@ checkpoint that replays the last batch writes the same result:
 * ``incremental_ingest`` runs the raw-table load for each batch of
   triggers and upserts ``game_data`` (a later target date wins for a game,
   whatever order the triggers arrive in);
-* ``live_score_stream`` keeps the latest usable response per game in the
-  state store (``max`` over (fetched_at, body)) and upserts a scoreboard;
+* ``live_score_stream`` upserts a scoreboard from the latest usable response
+  per game;
 * ``goal_alerts_stream`` keeps the earliest response that reports each goal,
   so a response that arrives late but was fetched earlier still replaces it;
 * ``fetch_dedup_stream`` drops repeated responses with streaming
@@ -183,29 +183,33 @@ def _with_body_rank(reports: DataFrame, responses: DataFrame) -> DataFrame:
     return reports.withColumn("moment", _moment()).join(ranks, ["moment", "body_id"], "left").drop("moment", "body_id")
 
 
-def live_score(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: per game, the latest usable response's scoreboard."""
-    df = feeds.with_document(feed).filter("usable")
-    board = F.struct(
+def live_score(responses: DataFrame) -> DataFrame:
+    """Per game, the latest usable response's scoreboard."""
+    boards = feeds.with_document(responses).filter("usable").select(
+        "game_id",
         "fetched_at",
-        "body",
+        F.sha1("body").alias("body_id"),
         J.text("doc", "$.gameState").alias("game_state"),
         J.text("doc", "$.periodDescriptor.number").try_cast("int").alias("period"),
         J.text("doc", "$.awayTeam.score").try_cast("int").alias("away_score"),
         J.text("doc", "$.homeTeam.score").try_cast("int").alias("home_score"),
     )
-    return df.groupBy("game_id").agg(F.max(board).alias("_b")).select(
-        "game_id", "_b.fetched_at", "_b.game_state", "_b.period", "_b.away_score", "_b.home_score"
+    fields = ["game_state", "period", "away_score", "home_score"]
+    latest = F.max(F.struct("fetched_at", "body_rank", *fields)).alias("_b")
+    return _with_body_rank(boards, responses).groupBy("game_id").agg(latest).select(
+        "game_id", "_b.fetched_at", *(f"_b.{c}" for c in fields)
     )
 
 
 def live_score_stream(store: TableStore, feed: DataFrame, checkpoint: str, available_now: bool = True):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by(store, "scoreboard", ["game_id"], batch)
+        boards = live_score(_with_same_moments(store, "scoreboard_responses", batch))
+        if store.exists("scoreboard"):
+            shown = store.read("scoreboard").select("game_id", F.col("fetched_at").alias("_shown"))
+            boards = boards.join(shown, "game_id", "left").where("_shown IS NULL OR fetched_at >= _shown").drop("_shown")
+        _upsert_by(store, "scoreboard", ["game_id"], boards)
 
-    writer = live_score(feed).writeStream.outputMode("update").foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

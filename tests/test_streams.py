@@ -92,7 +92,7 @@ def made_up_response(seconds, away_score, padding="", player=7):
     return 1, dt.datetime(2025, 1, 1, 0, 0, seconds), 200, body
 
 
-STREAMS = {"goal_alerts": ST.goal_alerts_stream}
+STREAMS = {"scoreboard": ST.live_score_stream, "goal_alerts": ST.goal_alerts_stream}
 
 
 @pytest.mark.parametrize("table", STREAMS)
