@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by robust-pruned directed graphs.
 
-Distinct vectors are dealt into shards. In each shard, greedy searches over the
-graph so far propose a vector's neighbours; pruning keeps the nearest one, drops
+Distinct vectors are dealt into shards. In each shard, a vector's nearest ones and
+some random ones are proposed as its neighbours; pruning keeps the nearest one, drops
 those that are closer to it than to the vector by a factor, and goes on with
 the next. That leaves few edges, some of them long. A query walks each shard's graph
 with a beam, and the shards' finds are merged.
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from rinkflow.llm.vectors import distinct_vectors, matrix, query_blocks, ranked, usable
 from rinkflow.session import configure
 
-SHARD_ROWS = 4_000
+#: A walk takes little longer in a large shard than in a small one, so fewer shards mean less work for each query.
+SHARD_ROWS = 16_000
 DEGREE = 32
-BEAM = 64
-STARTS = 48
+BEAM = 128
+#: Vectors from which a walk may start, and how many of its beam it follows at a time.
+STARTS, STRIDE = 256, 16
 RELAX = 1.2
-BATCH = 400
+#: Nearest and random vectors among which a vector's neighbours are chosen.
+NEAR, RANDOM = 64, 16
+BATCH = 256
 
 SHARD_SCHEMA = "dims int, shard long, copies array<array<long>>, data binary, graph binary"
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
@@ -42,91 +46,105 @@ def beam_search(data: np.ndarray, graph: np.ndarray, queries: np.ndarray, width:
     Searches start from the nearest of STARTS vectors spread over the shard, so
     that clusters without edges between them are all in reach.
     """
-    n = len(queries)
     starts = np.unique(np.linspace(0, len(data) - 1, STARTS).astype(int))
-    beam = np.full((n, width), -1)
+    return np.concatenate([_walk(data, graph, queries[at : at + BATCH], width, starts) for at in range(0, len(queries), BATCH)])
+
+
+def _walk(data: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
+    n = len(queries)
+    beam = np.full((n, max(width, len(starts))), -1)
     beam[:, : len(starts)] = starts
     far = squared(data, beam, queries)
-    order = np.argsort(far, 1)
+    order = np.argsort(far, 1)[:, :width]
     beam, far = np.take_along_axis(beam, order, 1), np.take_along_axis(far, order, 1)
-    done = np.zeros((n, width), bool)
-    seen = np.zeros((n, len(data)), bool)
-    seen[:, starts] = True
+    done = beam < 0
+    # The place at which a vector was met first, from 1.
+    met = np.zeros((n, len(data)), np.int16)
+    met[:, starts] = -1
     while True:
-        waiting = ~done & (beam >= 0)
-        rows = np.flatnonzero(waiting.any(1))
+        rows = np.flatnonzero(~done.all(1))
         if not len(rows):
             return beam
-        place = waiting[rows].argmax(1)
-        done[rows, place] = True
-        near = graph[beam[rows, place]]
-        near = np.where((near >= 0) & ~seen[rows[:, None], near], near, -1)
-        row, column = np.nonzero(near >= 0)
-        seen[rows[row], near[row, column]] = True
-        ids = np.concatenate([beam[rows], near], 1)
-        gaps = np.concatenate([far[rows], squared(data, near, queries[rows])], 1)
-        flags = np.concatenate([done[rows], np.zeros(near.shape, bool)], 1)
+        place = np.argsort(done[rows], 1, kind="stable")[:, :STRIDE]
+        near = graph[beam[rows[:, None], place]]
+        near[done[rows[:, None], place]] = -1
+        done[rows[:, None], place] = True
+        near = near.reshape(len(rows), -1)
+        row, column = np.nonzero((near >= 0) & (met[rows[:, None], near] == 0))
+        ids = near[row, column]
+        met[rows[row], ids] = column + 1
+        first = met[rows[row], ids] == column + 1
+        row, ids = row[first], ids[first]
+        gap = data[ids] - queries[rows[row]]
+        counts = np.bincount(row, minlength=len(rows))
+        column = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        found, gaps = np.full((len(rows), counts.max()), -1), np.full((len(rows), counts.max()), np.inf, far.dtype)
+        found[row, column], gaps[row, column] = ids, np.einsum("ij,ij->i", gap, gap)
+        ids, gaps = np.concatenate([beam[rows], found], 1), np.concatenate([far[rows], gaps], 1)
+        flags = np.concatenate([done[rows], found < 0], 1)
         order = np.argsort(gaps, 1, kind="stable")[:, :width]
         beam[rows], far[rows], done[rows] = (np.take_along_axis(x, order, 1) for x in (ids, gaps, flags))
 
 
+def nearest_others(data: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The NEAR nearest other vectors of each point, in no order; all, if there are fewer."""
+    gaps = np.einsum("ij,ij->i", data, data) - 2 * (data[points] @ data.T)
+    gaps[np.arange(len(points)), points] = np.inf
+    few = min(NEAR, len(data) - 1)
+    return np.argpartition(gaps, few - 1, 1)[:, :few]
+
+
 def prune(data: np.ndarray, points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Up to DEGREE diverse neighbours for each point out of its row of candidates."""
     far = squared(data, np.where(candidates == points[:, None], -1, candidates), data[points])
-    kept = np.full((len(points), DEGREE), -1)
-    every = np.arange(len(points))
+    near = data[candidates] - data[points][:, None]
+    norms = np.einsum("ijk,ijk->ij", near, near)
+    between = RELAX**2 * (norms[:, :, None] + norms[:, None, :] - 2 * (near @ near.transpose(0, 2, 1)))
+    kept, every = np.full((len(points), DEGREE), -1), np.arange(len(points))
     for i in range(DEGREE):
         nearest = far.argmin(1)
         some = np.isfinite(far[every, nearest])
         if not some.any():
             break
-        chosen = np.where(some, candidates[every, nearest], -1)
-        kept[:, i] = chosen
-        between = squared(data, candidates, data[chosen])
-        far[(RELAX**2 * between <= far) | ~some[:, None]] = np.inf
+        kept[:, i] = np.where(some, candidates[every, nearest], -1)
+        far[between[every, nearest] <= far] = np.inf
         far[every, nearest] = np.inf
     return kept
 
 
-def once(ids: np.ndarray) -> np.ndarray:
-    """Each row's distinct ids, then -1."""
-    ids = -np.sort(-ids, 1)
-    ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
-    return -np.sort(-ids, 1)
-
-
 def build_graph(data: np.ndarray) -> np.ndarray:
     """Up to DEGREE neighbours of each vector; -1 where there are fewer."""
     n, random = len(data), np.random.default_rng(7)
-    graph = np.full((n, DEGREE), -1)
-    if n > 1:
-        graph[:, : DEGREE // 2] = once(random.integers(0, n, (n, DEGREE // 2)))
-    order = random.permutation(n)
+    graph = np.full((n, DEGREE), -1, np.int32)
+    if n == 1:
+        return graph
+    # Distances are summed from products, which needs small numbers around zero.
+    data = data - data.mean(0)
+    data = (data / (np.abs(data).max() or 1)).astype(np.float32)
+    for at in range(0, n, BATCH):
+        points = np.arange(at, min(at + BATCH, n))
+        candidates = np.concatenate([nearest_others(data, points), random.integers(0, n, (len(points), RANDOM))], 1)
+        graph[points] = prune(data, points, candidates)
+    # Edges are walked both ways where there is room: a vector that is nobody's neighbour could not be found.
+    source, target = np.repeat(np.arange(n), DEGREE), graph.ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    order = np.lexsort((random.random(len(target)), target))
+    source, target = source[order], target[order]
+    counts = np.bincount(target, minlength=n)
+    column = np.arange(len(target)) - np.repeat(np.cumsum(counts) - counts, counts)
+    back = np.full((n, 2 * DEGREE), -1, np.int32)
+    back[target[column < 2 * DEGREE], column[column < 2 * DEGREE]] = source[column < 2 * DEGREE]
     for at in range(0, n, BATCH):
-        points = order[at : at + BATCH]
-        found = beam_search(data, graph, data[points], BEAM)
-        graph[points] = prune(data, points, np.concatenate([found, graph[points]], 1))
-        source, target = np.repeat(points, DEGREE), graph[points].ravel()
-        source, target = source[target >= 0], target[target >= 0]
-        sort = np.argsort(target, kind="stable")
-        source, target = source[sort], target[sort]
-        ends, first, counts = np.unique(target, return_index=True, return_counts=True)
-        if len(ends):
-            back = np.full((len(ends), counts.max()), -1)
-            back[np.repeat(np.arange(len(ends)), counts), np.arange(len(target)) - np.repeat(first, counts)] = source
-            joined = once(np.concatenate([graph[ends], back], 1))
-            full = (joined >= 0).sum(1) > DEGREE
-            graph[ends[~full]] = joined[~full, :DEGREE]
-            for few in np.array_split(np.flatnonzero(full), full.sum() // BATCH + 1):
-                graph[ends[few]] = prune(data, ends[few], joined[few])
-    return graph.astype(np.int32)
+        points = np.arange(at, min(at + BATCH, n))
+        graph[points] = prune(data, points, np.concatenate([graph[points], back[points]], 1))
+    return graph
 
 
 def build_index(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
     """Shards of (vec_id, vector) rows, each with its vectors, the ids of their copies, and a graph; and how many shards each length has at most."""
     def build(key: tuple, table: pa.Table) -> pa.Table:
         data = matrix(table["vector"], np.float64)
-        graph = build_graph(data.astype(np.float32))
+        graph = build_graph(data)
         return pa.table({
             "dims": pa.array([data.shape[1]], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int64()),
             "copies": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
@@ -134,7 +152,7 @@ def build_index(vectors: DataFrame, k: int) -> tuple[DataFrame, int]:
         })
 
     distinct = distinct_vectors(vectors, k)
-    shards = max(1, vectors.count() // SHARD_ROWS)
+    shards = max(1, -(-vectors.count() // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("vector"), F.lit(shards))
     return distinct.withColumn("dims", F.size("vector")).withColumn("shard", shard).groupBy("dims", "shard").applyInArrow(build, SHARD_SCHEMA), shards
 

@@ -56,6 +56,16 @@ def test_several_shards_keep_their_recall(spark, monkeypatch):
     assert hits >= 0.95 * 400
 
 
+def test_large_shards_keep_their_recall(spark):
+    data = np.random.default_rng(8).normal(size=(12_000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data[:, :2])], "vec_id long, vector array<double>")
+    assert neighbour_graph.build_index(table, 10)[1] == 1
+    queries = data[::100]
+    found = neighbour_graph.beam_search(data, neighbour_graph.build_graph(data), queries, neighbour_graph.BEAM)[:, :10]
+    best = np.argsort(((data[None] - queries[:, None]) ** 2).sum(2), 1)[:, :10]
+    assert sum(len(set(f) & set(b)) for f, b in zip(found.tolist(), best.tolist(), strict=True)) >= 0.95 * best.size
+
+
 def test_products_are_exact(spark, vectors):
     whole = (vectors * 100).astype(int)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)] + [(9001, None), (9002, [])], "vec_id long, vector array<long>")
