@@ -14,6 +14,7 @@ The driver holds only the contexts of depth 0 and 1: at most 256 x 255 rows.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,17 +107,18 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def tally(keys: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each occurs where ``trains`` is true."""
-    coded = pa.array(keys).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    found = coded.dictionary.to_numpy()
-    return found, np.bincount(codes[trains], minlength=len(found))
+    """Distinct keys in order, and how often each occurs where ``trains`` is true."""
+    (counted, counts), others = np.unique(keys[trains], return_counts=True), np.unique(keys[~trains])
+    return merged(np.append(counted, others), np.append(counts, np.zeros(len(others), np.int64)))
 
 
-def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each key; every key is among the sorted ``known``."""
-    coded = pa.array(keys).dictionary_encode()
-    return values[np.searchsorted(known, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+def by_part(kind: int, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted keys by the part that owns them, and the part of each in that order."""
+    owner = keys >> np.uint64(8 * (DEPTH - 1)) if kind == STRINGS else keys
+    # Numbers of 16 bits, which MOST_PARTS allows, are sorted in one pass.
+    part = (mix(owner) % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    return order, part[order].astype(np.int64)
 
 
 def block_keys(texts: pa.ChunkedArray, trains: np.ndarray, parts: int) -> dict[int, tuple[np.ndarray, ...]]:
@@ -124,18 +126,32 @@ def block_keys(texts: pa.ChunkedArray, trains: np.ndarray, parts: int) -> dict[i
     found, known = {STRINGS: [], WORDS: []}, WordHashes()
     for first, some in chunks(texts):
         words = [words_of(t) for t in some]
-        for kind, (keys, counts) in ((STRINGS, byte_strings(words)), (WORDS, text_words(words, known))):
-            found[kind].append(tally(keys, np.repeat(trains[first : first + len(some)], counts)))
+        for kind, (keys, sizes) in ((STRINGS, byte_strings(words)), (WORDS, text_words(words, known))):
+            found[kind].append(tally(keys, np.repeat(trains[first : first + len(some)], sizes)))
     sorted_ = {}
     for kind, lists in found.items():
         keys, counts = merged(np.concatenate([k for k, _ in lists]), np.concatenate([c for _, c in lists]))
-        owner = keys >> np.uint64(8 * (DEPTH - 1)) if kind == STRINGS else keys
-        part = (mix(owner) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        sorted_[kind] = keys[order], counts[order], part[order]
+        order, part = by_part(kind, keys, parts)
+        sorted_[kind] = keys[order], counts[order], part
     return sorted_
 
 
+def spread(kind: int, coded: list[pa.DictionaryArray], answers: np.ndarray, parts: int) -> Iterator[np.ndarray]:
+    """The answer to each key of each array, from those to a block's distinct keys in the order of ``block_keys``."""
+    keys = np.concatenate([c.dictionary.to_numpy() for c in coded])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(first) - 1
+    values = np.empty_like(answers)
+    values[by_part(kind, keys[first], parts)[0]] = answers
+    start = 0
+    for c in coded:
+        yield values[place[start : start + len(c.dictionary)]][c.indices.to_numpy()]
+        start += len(c.dictionary)
+
+
 class Subtree:
     """The context tree from depth 2 on, over distinct byte strings grouped by their two latest bytes."""
 
@@ -283,20 +299,19 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
         values: dict = {STRINGS: [], WORDS: []}
         for kind, _, packed in sorted(zip(*(answers[c].to_pylist() for c in ("kind", "part", "answer")), strict=True)):
             values[kind].append(unpack(packed)[0].to_numpy())
-        sorted_ = {}
-        for kind, (keys, _, _) in block_keys(table["text"], np.zeros(len(table), bool), parts).items():
-            order = np.argsort(keys)
-            sorted_[kind] = keys[order], np.concatenate(values[kind])[order]
-        out, known = [], WordHashes()
+        coded, sizes, known = {STRINGS: [], WORDS: []}, {STRINGS: [], WORDS: []}, WordHashes()
         for _, texts in chunks(table["text"]):
             split = [words_of(t) for t in texts]
-            keys, sizes = byte_strings(split)
-            scores = np.add.reduceat(look_up(keys, *sorted_[STRINGS]).astype(float), np.cumsum(sizes) - sizes)
-            keys, sizes = text_words(split, known)
-            seen = look_up(keys, *sorted_[WORDS])
-            starts = np.cumsum(sizes) - sizes
+            for kind, (keys, counts) in ((STRINGS, byte_strings(split)), (WORDS, text_words(split, known))):
+                coded[kind].append(pa.array(keys).dictionary_encode())
+                sizes[kind].append(counts)
+        chances, seen_counts = (spread(kind, coded[kind], np.concatenate(values[kind]), parts) for kind in (STRINGS, WORDS))
+        out = []
+        for chance, length, seen, n in zip(chances, sizes[STRINGS], seen_counts, sizes[WORDS], strict=True):
+            scores = np.add.reduceat(chance.astype(float), np.cumsum(length) - length)
+            starts = np.cumsum(n) - n
             base = np.add.reduceat(np.log10((seen + 0.1) / (tokens + 0.1 * (words + 1))), starts)
-            out.append((sizes, np.add.reduceat((seen > 0).astype(np.int64), starts), base, scores))
+            out.append((n, np.add.reduceat((seen > 0).astype(np.int64), starts), base, scores))
         n_tokens, n_known, base, scores = (np.concatenate(c) for c in zip(*out, strict=True))
         ids = table["doc_id"]
         held = pa.array([is_held_out(d, folds) for d in ids.to_pylist()])

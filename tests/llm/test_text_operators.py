@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -142,6 +143,18 @@ def test_line_dedup_keeps_every_odd_row(docs):
     assert Counter(r.doc_id for r in line_dedup.dedup_lines(docs).collect()) == Counter(r[0] for r in odd_documents())
 
 
+@pytest.mark.parametrize("kind", [context_tree.STRINGS, context_tree.WORDS])
+def test_answers_return_to_every_place_of_their_key(kind):
+    random_ = np.random.default_rng(4)
+    texts = [random_.integers(0, 300, n).astype(np.uint64) << np.uint64(44) for n in (900, 1, 500)]
+    distinct = np.unique(np.concatenate(texts))
+    order, part = context_tree.by_part(kind, distinct, 7)
+    assert (np.diff(part) >= 0).all() and len(set(part.tolist())) > 1
+    coded = [pa.array(t).dictionary_encode() for t in texts]
+    for text, answers in zip(texts, context_tree.spread(kind, coded, distinct[order] + np.uint64(1), 7), strict=True):
+        assert np.array_equal(answers, text + np.uint64(1))
+
+
 def test_context_tree_probabilities_add_up_and_beat_word_counts(spark):
     keys, counts = context_tree.tally(*(lambda k: (k, np.ones(len(k), bool)))(context_tree.byte_strings([[b"abab", b"abba"] * 50])[0]))
     order = np.argsort(keys)
