@@ -181,22 +181,25 @@ def encode(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame
 
     def put_together(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids = {p: _id_lists(a) for p, a in zip(answers["part"].to_pylist(), answers["ids"].to_pylist(), strict=True)}
-        held = [(split_words(texts)) for _, texts in chunks(table["text"])]
-        coded = [(words.dictionary_encode(), counts) for words, counts in held]
+        # One run of texts at a time: only places in its list of distinct words are kept.
+        coded = [(words.dictionary_encode(), counts) for words, counts in (split_words(texts) for _, texts in chunks(table["text"]))]
         words, _ = _distinct([c.dictionary for c, _ in coded], parts)
         of_word = pa.concat_arrays([ids[p] for p in sorted(ids)]) if ids else pa.array([], pa.list_(pa.uint32()))
-        texts, sizes = [], []
+        texts, decodes, sizes = [], [], []
         for codes, counts in coded:
             own = of_word.take(pc.index_in(codes.dictionary, value_set=words)).take(codes.indices)
             flat, ends = own.flatten().to_numpy(), np.append(0, own.offsets.to_numpy()[1:] - own.offsets[0].as_py())
             bounds = ends[np.append(0, np.cumsum(counts))]
             data = flat.astype("<u4").tobytes()
-            texts += [data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            sizes += np.diff(bounds).tolist()
-        columns = {"doc_id": table["doc_id"], "ids": pa.array(texts, pa.binary()), "n_tokens": pa.array(sizes, pa.int64())}
+            some = [data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            texts.append(pa.array(some, pa.binary()))
+            sizes.append(pa.array(np.diff(bounds), pa.int64()))
+            if decoded:
+                # Here rather than in a step of its own, which would take a second process for each task.
+                decodes.append(pa.array([decoded_text(t, ranks.value) for t in some], pa.binary()))
+        columns = {"doc_id": table["doc_id"], "ids": pa.chunked_array(texts, pa.binary()), "n_tokens": pa.chunked_array(sizes, pa.int64())}
         if decoded:
-            # Here rather than in a step of its own, which would take a second process for each task.
-            columns["decoded"] = pa.array([decoded_text(t, ranks.value) for t in texts], pa.binary())
+            columns["decoded"] = pa.chunked_array(decodes, pa.binary())
         return pa.table(columns)
 
     words = docs.groupBy("block").applyInArrow(list_words, WORDS_SCHEMA)
